@@ -71,3 +71,16 @@ def safe_cast(col: Column, target: T.DataType, source: T.DataType, lenient: bool
 def to_money(col: Column, source: T.DataType) -> Column:
     """Dollars or miles as ``decimal(18,3)``, rounding half away from zero."""
     return strict_cast(col, MONEY, source)
+
+
+def whole_number_or_null(col: Column, target: T.DataType = T.IntegerType()) -> Column:
+    """Like :func:`whole_number_int`, but text that is not a whole number gives NULL.
+
+    Used where a value only serves to match a key, so an unreadable value
+    simply finds no match.
+    """
+    text = F.trim(col)
+    direct = text.try_cast(target)
+    return F.when(direct.isNotNull(), direct).when(
+        text.rlike(_WHOLE_NUMBER), F.regexp_extract(text, r"^([+-]?[0-9]+)", 1).try_cast(target)
+    ).cast(target)

@@ -9,12 +9,19 @@ run with; the underlying plan functions take them as arguments.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tripworks.operators.ordering import preview
+from tripworks.operators.relational import project
+from tripworks.plans import checks, reports, rides
 from tripworks.plans import warehouse as wh
+from tripworks.plans.checks import BuiltWarehouse
 from tripworks.session import configure, new_run_dir
+from tripworks.sinks.layout import read_partitioned, read_partitioned_range, write_partitioned_clustered
 from tripworks.sinks.tables import Warehouse
-from tripworks.sources.tables import read_feed, read_table
+from tripworks.sources.tables import read_feed, read_table, table_path
 
 # Names of the stored warehouse tables and views.
 STG_GREEN = "stg_green_tripdata"
@@ -106,3 +113,235 @@ def monthly_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = warehouse_inputs(spark, data_dir)
     revenue = wh.monthly_zone_revenue(wh.fact_from_raw(inputs))
     return open_warehouse(spark, "monthly-revenue").replace(revenue, FCT_REVENUE)
+
+
+# --- full build and data tests ----------------------------------------------
+
+def build_models(spark: SparkSession, data_dir: str, label: str = "warehouse") -> tuple[Warehouse, BuiltWarehouse]:
+    """Build every warehouse model in dependency order and store the reused ones.
+
+    Staging models are views; the unioned, enriched, zone, fact, vendor and
+    revenue models are stored tables, each computed once from the stored
+    model before it.
+    """
+    inputs = warehouse_inputs(spark, data_dir)
+    w = open_warehouse(spark, label)
+    stg_green = w.view(wh.stage_green(inputs.green), STG_GREEN)
+    stg_yellow = w.view(wh.stage_yellow(inputs.yellow), STG_YELLOW)
+    unioned = w.replace(wh.trips_unioned(spark.table(STG_GREEN), spark.table(STG_YELLOW)), INT_UNIONED)
+    enriched = w.replace(wh.trips_enriched(unioned, inputs.payment_codes), INT_TRIPS)
+    zones = w.replace(wh.dim_zones(inputs.zones), DIM_ZONES)
+    fact = w.replace(wh.fact_trips(enriched, zones), FCT_TRIPS)
+    vendors = w.replace(wh.dim_vendors(fact), DIM_VENDORS)
+    revenue = w.replace(wh.monthly_zone_revenue(fact), FCT_REVENUE)
+    built = BuiltWarehouse(
+        stg_green=stg_green, stg_yellow=stg_yellow, int_trips=enriched, fct_trips=fact,
+        dim_zones=zones, dim_vendors=vendors, revenue=revenue, payment_codes=inputs.payment_codes,
+    )
+    return w, built
+
+
+def build_trip_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full build, then the default data tests (stored as ``data_test_results``).
+
+    Failing tests are reported, not raised, and never remove built tables.
+    Returns the monthly revenue rows.
+    """
+    w, built = build_models(spark, data_dir)
+    w.replace(checks.run_checks(built, expensive=False), "data_test_results")
+    return built.revenue
+
+
+def run_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every data test over a fresh build, with its failing count and status."""
+    _, built = build_models(spark, data_dir, "quality")
+    return checks.run_checks(built, expensive=False)
+
+
+def _built(spark: SparkSession, data_dir: str) -> BuiltWarehouse:
+    return build_models(spark, data_dir, "checks")[1]
+
+
+def staging_not_null_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs = warehouse_inputs(spark, data_dir)
+    return checks.not_null_counts(
+        {"stg_green_tripdata": wh.stage_green(inputs.green), "stg_yellow_tripdata": wh.stage_yellow(inputs.yellow)},
+        checks.STAGING_REQUIRED,
+    )
+
+
+def trip_not_null_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.trip_not_null_checks(_built(spark, data_dir))
+
+
+def duplicate_trip_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The expensive trip_id uniqueness tests, switched on."""
+    return checks.duplicate_trip_ids(_built(spark, data_dir), expensive=True)
+
+
+def unexpected_service_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.unexpected_service_types(_built(spark, data_dir))
+
+
+def fact_orphan_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.fact_orphan_locations(_built(spark, data_dir))
+
+
+def revenue_key_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.revenue_key_duplicates(_built(spark, data_dir))
+
+
+def dimension_key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.dimension_key_checks(_built(spark, data_dir))
+
+
+def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.revenue_reconciliation(_built(spark, data_dir))
+
+
+FRESHNESS_AS_OF = dt.datetime(2021, 1, 2)
+
+
+def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Freshness of both raw feeds at 2021-01-02 00:00 (warn after 24 h, error after 48 h)."""
+    configure(spark)
+    return checks.source_freshness(
+        {
+            "green_tripdata": (read_feed(spark, data_dir, "green"), "lpep_pickup_datetime"),
+            "yellow_tripdata": (read_feed(spark, data_dir, "yellow"), "tpep_pickup_datetime"),
+        },
+        FRESHNESS_AS_OF,
+    )
+
+
+# --- named reports -------------------------------------------------------------
+
+def _green(spark: SparkSession, data_dir: str) -> DataFrame:
+    configure(spark)
+    return read_feed(spark, data_dir, "green")
+
+
+def _yellow(spark: SparkSession, data_dir: str) -> DataFrame:
+    configure(spark)
+    return read_feed(spark, data_dir, "yellow")
+
+
+def short_trip_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Green trips picked up in November 2019 with at most one mile."""
+    return reports.short_trip_count(_green(spark, data_dir), dt.datetime(2019, 11, 1), dt.datetime(2019, 12, 1), 1.0)
+
+
+def longest_trip_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.longest_trip_day(_green(spark, data_dir), 100.0)
+
+
+def top_pickup_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Green pickup zone with the largest total amount on 2019-11-18."""
+    return reports.top_pickup_zone(_green(spark, data_dir), read_table(spark, data_dir, "taxi_zones"), dt.date(2019, 11, 18))
+
+
+def top_tip_dropoff_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Largest single tip by dropoff zone for November 2019 green pickups in location 74's zone."""
+    return reports.top_tip_dropoff_zone(
+        _green(spark, data_dir), read_table(spark, data_dir, "taxi_zones"),
+        dt.datetime(2019, 11, 1), dt.datetime(2019, 12, 1), pickup_location_id=74,
+    )
+
+
+def _stored_yellow_copy(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
+    """A native (stored) copy of the yellow feed, as ``taxi.yellow_tripdata``."""
+    return open_warehouse(spark, label, "taxi").replace(_yellow(spark, data_dir), "yellow_tripdata")
+
+
+def _agree(external: DataFrame, native: DataFrame) -> DataFrame:
+    """Return ``native``'s one-row answer after checking it equals ``external``'s."""
+    a, b = external.first(), native.first()
+    if a != b:
+        raise AssertionError(f"external read gives {a}, stored table gives {b}")
+    return native
+
+
+def record_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yellow row count over the landed files and over a stored copy; both must agree."""
+    native = _stored_yellow_copy(spark, data_dir, "record-count")
+    return _agree(reports.record_count(_yellow(spark, data_dir)), reports.record_count(native))
+
+
+def distinct_pickup_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    native = _stored_yellow_copy(spark, data_dir, "distinct-pickups")
+    return _agree(reports.distinct_pickup_locations(_yellow(spark, data_dir)), reports.distinct_pickup_locations(native))
+
+
+def approx_distinct_pickup_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.approx_distinct_pickup_locations(_yellow(spark, data_dir))
+
+
+def _yellow_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed yellow feed registered as the catalog table ``taxi.yellow_trips``."""
+    configure(spark)
+    w = Warehouse(spark, new_run_dir(spark, "yellow-table"), "taxi")
+    return w.register("yellow_trips", table_path(data_dir, "yellow_trips"))
+
+
+def pickup_location_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return project(_yellow_table(spark, data_dir), ["PULocationID"])
+
+
+def pickup_dropoff_location_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return project(_yellow_table(spark, data_dir), ["PULocationID", "DOLocationID"])
+
+
+def zero_fare_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.zero_fare_count(_yellow(spark, data_dir))
+
+
+VENDOR_RANGE = (dt.datetime(2019, 3, 1), dt.datetime(2019, 3, 16))
+
+
+def vendors_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct yellow vendor text for dropoffs in [2019-03-01, 2019-03-16)."""
+    return reports.vendors_in_range(_yellow(spark, data_dir), *VENDOR_RANGE)
+
+
+def _partitioned_yellow(spark: SparkSession, data_dir: str, label: str) -> str:
+    path = f"{new_run_dir(spark, label)}/yellow_tripdata_partitioned"
+    write_partitioned_clustered(_yellow(spark, data_dir), path, "tpep_dropoff_datetime", ["VendorID"])
+    return path
+
+
+def partition_trips_by_dropoff_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yellow trips rewritten partitioned by dropoff date and clustered by vendor, read back."""
+    return read_partitioned(spark, _partitioned_yellow(spark, data_dir, "partitioned"))
+
+
+def vendors_in_range_pruned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``vendors_in_range`` answered from the dropoff-partitioned layout, reading only
+    the partitions of 2019-03-01 to 2019-03-15."""
+    path = _partitioned_yellow(spark, data_dir, "pruned")
+    rows = read_partitioned_range(spark, path, "tpep_dropoff_datetime", *VENDOR_RANGE)
+    return rows.select("VendorID").distinct()
+
+
+def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return preview(_yellow(spark, data_dir), 20)
+
+
+# --- ride feed -------------------------------------------------------------------
+
+def load_api_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ride feed pages -> flat rides, replacing the ``rides`` table."""
+    configure(spark)
+    rides_df = rides.rides_from_pages(read_table(spark, data_dir, "ride_pages"))
+    return open_warehouse(spark, "rides", "taxi_rides").replace(rides_df, "rides")
+
+
+def ride_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rides.ride_date_range(load_api_rides(spark, data_dir))
+
+
+def credit_card_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rides.credit_card_share(load_api_rides(spark, data_dir))
+
+
+def total_tips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rides.total_tips(load_api_rides(spark, data_dir))
