@@ -12,15 +12,17 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripworks.operators.ordering import preview
-from tripworks.operators.relational import project
-from tripworks.plans import checks, reports, rides
+from tripworks.operators.relational import filter_time_range, project
+from tripworks.plans import checks, incremental, loader, reports, rides
 from tripworks.plans import warehouse as wh
 from tripworks.plans.checks import BuiltWarehouse
 from tripworks.session import configure, new_run_dir
 from tripworks.sinks.layout import read_partitioned, read_partitioned_range, write_partitioned_clustered
 from tripworks.sinks.tables import Warehouse
+from tripworks.sources import files
 from tripworks.sources.tables import read_feed, read_table, table_path
 
 # Names of the stored warehouse tables and views.
@@ -345,3 +347,89 @@ def credit_card_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def total_tips(spark: SparkSession, data_dir: str) -> DataFrame:
     return rides.total_tips(load_api_rides(spark, data_dir))
+
+
+# --- monthly loader -----------------------------------------------------------
+
+def yellow_row_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw yellow row with its loader fingerprint ``unique_row_id``."""
+    return loader.fingerprint_rows(_yellow(spark, data_dir), "yellow")
+
+
+def green_row_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw green row with its loader fingerprint ``unique_row_id``."""
+    return loader.fingerprint_rows(_green(spark, data_dir), "green")
+
+
+def _load_all_months_twice(spark: SparkSession, data_dir: str, service: str) -> DataFrame:
+    configure(spark)
+    raw = read_feed(spark, data_dir, service)
+    monthly = loader.MonthlyLoader(spark, service, new_run_dir(spark, f"load-{service}"))
+    names = loader.file_names(raw)
+    loader.load_months(monthly, raw, names)
+    loader.load_months(monthly, raw, names)
+    return monthly.target()
+
+
+def load_yellow_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every yellow monthly file in name order, then load them all again;
+    the second pass adds nothing.  Returns the loaded table."""
+    return _load_all_months_twice(spark, data_dir, "yellow")
+
+
+def load_green_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As :func:`load_yellow_months`, for the green feed."""
+    return _load_all_months_twice(spark, data_dir, "green")
+
+
+def count_rows_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per green 2020 monthly file (0 for an empty month) plus the year's total."""
+    return reports.monthly_file_row_counts(_green(spark, data_dir), "green", 2020)
+
+
+def select_monthly_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yellow files of January to March 2020, tagged with their file month."""
+    return files.select_monthly_files(_yellow(spark, data_dir), "yellow", [2020], [1, 2, 3])
+
+
+# --- incremental fact ----------------------------------------------------------
+
+def _fact_of_files(inputs: wh.WarehouseInputs, keep) -> DataFrame:
+    return wh.fact_from_raw(wh.WarehouseInputs(
+        green=inputs.green.where(keep), yellow=inputs.yellow.where(keep),
+        payment_codes=inputs.payment_codes, zones=inputs.zones,
+    ))
+
+
+def _file_month(col: str = "source_file"):
+    return files.file_month(F.col(col))
+
+
+def refresh_fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First run over the 2019 files, then an incremental run over all files."""
+    inputs = warehouse_inputs(spark, data_dir)
+    w = open_warehouse(spark, "refresh-fact")
+    first = _fact_of_files(inputs, F.year(_file_month()) == 2019)
+    incremental.refresh_fact(w, FCT_TRIPS, first)
+    return incremental.refresh_fact(w, FCT_TRIPS, wh.fact_from_raw(inputs))
+
+
+def upsert_fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact of files 2019-01..06, merged with the full fact's June-July 2019 pickups."""
+    inputs = warehouse_inputs(spark, data_dir)
+    w = open_warehouse(spark, "upsert-fact")
+    target = _fact_of_files(inputs, _file_month() <= F.lit(dt.date(2019, 6, 1)))
+    w.replace(target, FCT_TRIPS)
+    batch = filter_time_range(wh.fact_from_raw(inputs), "pickup_datetime", dt.datetime(2019, 6, 1), dt.datetime(2019, 8, 1))
+    return incremental.upsert_fact(w, FCT_TRIPS, batch)
+
+
+def fact_add_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As :func:`upsert_fact_trips`, with the stored fact lacking the duration and
+    payment label; the merge appends those two columns."""
+    inputs = warehouse_inputs(spark, data_dir)
+    w = open_warehouse(spark, "fact-add-columns")
+    target = _fact_of_files(inputs, _file_month() <= F.lit(dt.date(2019, 6, 1)))
+    w.replace(target.drop("trip_duration_minutes", "payment_type_description"), FCT_TRIPS)
+    batch = filter_time_range(wh.fact_from_raw(inputs), "pickup_datetime", dt.datetime(2019, 6, 1), dt.datetime(2019, 8, 1))
+    return incremental.upsert_fact(w, FCT_TRIPS, batch)

@@ -112,3 +112,18 @@ def vendors_in_range(trips: DataFrame, start: Any, end: Any, ts: str = "tpep_dro
 
 def count_matching(df: DataFrame, predicate: F.Column, name: str) -> DataFrame:
     return df.agg(F.count_if(predicate).cast(T.LongType()).alias(name))
+
+
+def monthly_file_row_counts(raw: DataFrame, service: str, year: int, source_file: str = "source_file") -> DataFrame:
+    """(month, rows) for the twelve monthly files of ``year``, 0 for a file with no
+    rows, then a total row with month NULL.  Rows count by file, not by pickup."""
+    months = raw.sparkSession.range(1, 13).select(F.col("id").cast(T.IntegerType()).alias("month"))
+    prefix = f"{service}_tripdata_{year:04d}-"
+    counted = (
+        raw.where(F.col(source_file).startswith(prefix))
+        .groupBy(F.regexp_extract(F.col(source_file), r"-([0-9]{2})\.", 1).cast(T.IntegerType()).alias("month"))
+        .agg(F.count(F.lit(1)).cast(T.LongType()).alias("rows"))
+    )
+    per_month = months.join(counted, "month", "left").select("month", F.coalesce("rows", F.lit(0)).cast(T.LongType()).alias("rows"))
+    total = per_month.agg(F.lit(None).cast(T.IntegerType()).alias("month"), F.sum("rows").cast(T.LongType()).alias("rows"))
+    return per_month.unionByName(total)
