@@ -10,19 +10,22 @@ run with; the underlying plan functions take them as arguments.
 from __future__ import annotations
 
 import datetime as dt
+import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripworks.operators.ordering import preview
 from tripworks.operators.relational import filter_time_range, project
-from tripworks.plans import checks, incremental, loader, reports, rides
+from tripworks.plans import checks, incremental, loader, raw_tables, reports, rides
 from tripworks.plans import warehouse as wh
 from tripworks.plans.checks import BuiltWarehouse
 from tripworks.session import configure, new_run_dir
+from tripworks.sinks import jdbc
 from tripworks.sinks.layout import read_partitioned, read_partitioned_range, write_partitioned_clustered
 from tripworks.sinks.tables import Warehouse
-from tripworks.sources import files
+from tripworks.sources import catalog, files
 from tripworks.sources.tables import read_feed, read_table, table_path
 
 # Names of the stored warehouse tables and views.
@@ -433,3 +436,66 @@ def fact_add_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     w.replace(target.drop("trip_duration_minutes", "payment_type_description"), FCT_TRIPS)
     batch = filter_time_range(wh.fact_from_raw(inputs), "pickup_datetime", dt.datetime(2019, 6, 1), dt.datetime(2019, 8, 1))
     return incremental.upsert_fact(w, FCT_TRIPS, batch)
+
+
+# --- ad-hoc SQL -------------------------------------------------------------------
+
+# Default ad-hoc question: trips, revenue and tips per borough and service for 2019-2020 pickups.
+ADHOC_SQL = """
+SELECT z.borough, t.service, count(*) AS trips,
+       round(sum(t.total_amount), 2) AS total_amount, round(avg(t.tip_amount), 4) AS avg_tip
+FROM (
+  SELECT 'yellow' AS service, PULocationID, tpep_pickup_datetime AS pickup, total_amount, tip_amount FROM yellow_trips
+  UNION ALL
+  SELECT 'green', PULocationID, lpep_pickup_datetime, total_amount, tip_amount FROM green_trips
+) t
+JOIN taxi_zones z ON try_cast(t.PULocationID AS INT) = z.locationid
+WHERE t.pickup >= TIMESTAMP_NTZ'2019-01-01 00:00:00' AND t.pickup < TIMESTAMP_NTZ'2021-01-01 00:00:00'
+GROUP BY z.borough, t.service
+"""
+
+
+def adhoc_sql(spark: SparkSession, data_dir: str, text: str = ADHOC_SQL) -> DataFrame:
+    """Register the trip tables as views (``taxi.<name>`` and ``<name>``) and run SQL text."""
+    configure(spark)
+    tables = {n: read_table(spark, data_dir, n) for n in ("yellow_trips", "green_trips", "taxi_zones", "payment_codes")}
+    catalog.register_tables(spark, tables)
+    spark.sql("CREATE SCHEMA IF NOT EXISTS taxi")
+    for n in tables:
+        spark.sql(f"CREATE OR REPLACE VIEW taxi.{n} AS SELECT * FROM parquet.`{table_path(data_dir, n)}`")
+    return catalog.run_sql(spark, text)
+
+
+# --- raw tables and database copies ---------------------------------------------
+
+RAW_YEARS = [2019, 2020]
+
+
+def build_raw_trip_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Convert every 2019-2020 monthly file of both services to Parquet, then
+    replace ``prod.green_tripdata`` and ``prod.yellow_tripdata``.  Returns the
+    files converted by this run."""
+    configure(spark)
+    root = new_run_dir(spark, "raw-tables")
+    w = Warehouse(spark, root, "prod")
+    feeds = {"green": read_feed(spark, data_dir, "green"), "yellow": read_feed(spark, data_dir, "yellow")}
+    return raw_tables.build_raw_tables(spark, feeds, f"{root}/converted", w, RAW_YEARS)
+
+
+def load_trips_to_database(spark: SparkSession, data_dir: str, url: str | None = None,
+                           file: str = "green_tripdata_2019-11.csv.gz") -> DataFrame:
+    """Copy one month of green trips and the zone lookup into database tables
+    (10,000-row insert batches), then count both tables back from the database.
+
+    Without ``url`` an embedded in-memory Derby database is used; it lives in
+    the Spark JVM and opens no port.
+    """
+    configure(spark)
+    url = url or f"jdbc:derby:memory:tripworks_{uuid.uuid4().hex[:8]};create=true"
+    table = re.sub(r"[^A-Za-z0-9_]", "_", file.removesuffix(".csv.gz"))
+    month = _green(spark, data_dir).where(F.col("source_file") == file)
+    zones = read_table(spark, data_dir, "taxi_zones")
+    jdbc.write_jdbc(month, url, table, batch=10_000)
+    jdbc.write_jdbc(zones, url, "taxi_zone_lookup", batch=10_000)
+    counts = [(table, jdbc.count_table(spark, url, table)), ("taxi_zone_lookup", jdbc.count_table(spark, url, "taxi_zone_lookup"))]
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")

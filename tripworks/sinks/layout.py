@@ -31,7 +31,8 @@ def write_partitioned_clustered(
     n = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     laid = dated.repartitionByRange(n, F.col(partition_col).asc_nulls_last(), *[F.col(c).asc_nulls_last() for c in cluster_by])
     laid = laid.sortWithinPartitions(partition_col, *cluster_by)
-    (laid.write.mode("overwrite").option("maxRecordsPerFile", target_rows_per_task)
+    (laid.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .option("maxRecordsPerFile", target_rows_per_task)
      .partitionBy(partition_col).parquet(path))
 
 

@@ -77,16 +77,23 @@ def scan_parquet_by_name(spark: SparkSession, paths: Sequence[str]) -> DataFrame
     Files are grouped by schema (one footer read each); every group is one
     scan, cast to the unified types (the wider number, or text if either side
     is text) and unioned by name.  A column missing from a group reads NULL.
-    Column order follows first appearance across the files in the given order.
+    Columns keep the order they have in the files; a column missing from some
+    files is placed after the column it follows where it does appear.
     """
     groups: dict[str, tuple[T.StructType, list[str]]] = {}
     for p in paths:
         schema = spark.read.parquet(p).schema
         groups.setdefault(schema.json(), (schema, []))[1].append(p)
-    unified: dict[str, T.DataType] = {}
+    types: dict[str, T.DataType] = {}
+    order: list[str] = []
     for schema, _ in groups.values():
+        prev = None
         for f in schema.fields:
-            unified[f.name] = _wider(unified[f.name], f.dataType) if f.name in unified else f.dataType
+            types[f.name] = _wider(types[f.name], f.dataType) if f.name in types else f.dataType
+            if f.name not in order:
+                order.insert(order.index(prev) + 1 if prev is not None else 0, f.name)
+            prev = f.name
+    unified = {n: types[n] for n in order}
     frames = []
     for schema, files in groups.values():
         df = spark.read.schema(schema).parquet(*files)
