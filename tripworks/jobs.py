@@ -282,10 +282,13 @@ def approx_distinct_pickup_locations(spark: SparkSession, data_dir: str) -> Data
 
 
 def _yellow_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed yellow feed registered as the catalog table ``taxi.yellow_trips``."""
+    """The landed yellow files registered as the catalog table ``taxi.yellow_tripdata``.
+
+    Registering points the table at the files in place; no rows are copied.
+    """
     configure(spark)
     w = Warehouse(spark, new_run_dir(spark, "yellow-table"), "taxi")
-    return w.register("yellow_trips", table_path(data_dir, "yellow_trips"))
+    return w.register("yellow_tripdata", table_path(data_dir, "yellow_trips"))
 
 
 def pickup_location_ids(spark: SparkSession, data_dir: str) -> DataFrame:
