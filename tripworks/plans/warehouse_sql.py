@@ -1,25 +1,43 @@
 """Reference SQL (DuckDB dialect) for the warehouse models.
 
 These statements state independently what the Spark models compute, over
-the landed tables registered as views under their own names.  Tests run them
-in DuckDB and compare the results with the Spark jobs.
+the landed tables registered as views under their own names
+(``yellow_trips``, ``green_trips``, ``taxi_zones``, ``payment_codes``).
+Tests run them in DuckDB and compare the results with the Spark jobs.
 """
 
-# Staged, unioned, deduplicated and enriched trips, then the fact.
-TRIP_FACT_CTES = """
-WITH stg_green AS (
-  SELECT CAST(VendorID AS INTEGER) AS vendor_id, CAST(RatecodeID AS INTEGER) AS rate_code_id,
+# Text of a timestamp inside a hashed key: seconds, plus six fractional digits
+# only when the time has a fraction.
+TS_TEXT = (
+    "(strftime({c}, '%Y-%m-%d %H:%M:%S') || CASE WHEN microsecond({c}) % 1000000 <> 0 "
+    "THEN '.' || lpad(CAST(microsecond({c}) % 1000000 AS VARCHAR), 6, '0') ELSE '' END)"
+)
+
+# Lenient integer rule: only a plain integer literal converts, anything else is NULL.
+PLAIN_INT = "CASE WHEN regexp_full_match(trim(CAST({c} AS VARCHAR)), '[+-]?[0-9]+') THEN TRY_CAST(trim(CAST({c} AS VARCHAR)) AS INTEGER) END"
+
+
+def _stage_green(name: str, raw_filter: str, lenient: bool = False) -> str:
+    def code(c: str) -> str:
+        return PLAIN_INT.format(c=c) if lenient else f"CAST({c} AS INTEGER)"
+
+    return f"""{name} AS (
+  SELECT {code('VendorID')} AS vendor_id, CAST(RatecodeID AS INTEGER) AS rate_code_id,
          CAST(PULocationID AS INTEGER) AS pickup_location_id, CAST(DOLocationID AS INTEGER) AS dropoff_location_id,
          lpep_pickup_datetime AS pickup_datetime, lpep_dropoff_datetime AS dropoff_datetime,
          store_and_fwd_flag, CAST(passenger_count AS INTEGER) AS passenger_count,
-         CAST(trip_distance AS DECIMAL(18,3)) AS trip_distance, CAST(trip_type AS INTEGER) AS trip_type,
+         CAST(trip_distance AS DECIMAL(18,3)) AS trip_distance, {code('trip_type')} AS trip_type,
          CAST(fare_amount AS DECIMAL(18,3)) AS fare_amount, CAST(extra AS DECIMAL(18,3)) AS extra,
          CAST(mta_tax AS DECIMAL(18,3)) AS mta_tax, CAST(tip_amount AS DECIMAL(18,3)) AS tip_amount,
          CAST(tolls_amount AS DECIMAL(18,3)) AS tolls_amount, CAST(ehail_fee AS DECIMAL(18,3)) AS ehail_fee,
          CAST(improvement_surcharge AS DECIMAL(18,3)) AS improvement_surcharge,
-         CAST(total_amount AS DECIMAL(18,3)) AS total_amount, CAST(payment_type AS INTEGER) AS payment_type
-  FROM green_trips WHERE VendorID IS NOT NULL
-), stg_yellow AS (
+         CAST(total_amount AS DECIMAL(18,3)) AS total_amount, {code('payment_type')} AS payment_type
+  FROM green_trips WHERE VendorID IS NOT NULL AND ({raw_filter})
+)"""
+
+
+def _stage_yellow(name: str, raw_filter: str) -> str:
+    return f"""{name} AS (
   SELECT CAST(VendorID AS INTEGER) AS vendor_id, CAST(RatecodeID AS INTEGER) AS rate_code_id,
          CAST(PULocationID AS INTEGER) AS pickup_location_id, CAST(DOLocationID AS INTEGER) AS dropoff_location_id,
          tpep_pickup_datetime AS pickup_datetime, tpep_dropoff_datetime AS dropoff_datetime,
@@ -30,18 +48,27 @@ WITH stg_green AS (
          CAST(tolls_amount AS DECIMAL(18,3)) AS tolls_amount,
          CAST(improvement_surcharge AS DECIMAL(18,3)) AS improvement_surcharge,
          CAST(total_amount AS DECIMAL(18,3)) AS total_amount, CAST(payment_type AS INTEGER) AS payment_type
-  FROM yellow_trips WHERE VendorID IS NOT NULL
-), unioned AS (
+  FROM yellow_trips WHERE VendorID IS NOT NULL AND ({raw_filter})
+)"""
+
+
+def trip_ctes(suffix: str = "", raw_filter: str = "TRUE") -> str:
+    """CTEs ``stg_green``, ``stg_yellow``, ``unioned``, ``ranked``, ``enriched`` and
+    ``fact`` (each name followed by ``suffix``) over the raw rows passing ``raw_filter``."""
+    s = suffix
+    nul = "'_dbt_utils_surrogate_key_null_'"
+    return _stage_green(f"stg_green{s}", raw_filter) + ",\n" + _stage_yellow(f"stg_yellow{s}", raw_filter) + f""",
+unioned{s} AS (
   SELECT vendor_id, rate_code_id, pickup_location_id, dropoff_location_id, pickup_datetime, dropoff_datetime,
          store_and_fwd_flag, passenger_count, trip_distance, trip_type, fare_amount, extra, mta_tax, tip_amount,
          tolls_amount, ehail_fee, improvement_surcharge, total_amount, payment_type, 'Green' AS service_type
-  FROM stg_green
+  FROM stg_green{s}
   UNION ALL
   SELECT vendor_id, rate_code_id, pickup_location_id, dropoff_location_id, pickup_datetime, dropoff_datetime,
          store_and_fwd_flag, passenger_count, trip_distance, 1, fare_amount, extra, mta_tax, tip_amount,
          tolls_amount, CAST(0 AS DECIMAL(18,3)), improvement_surcharge, total_amount, payment_type, 'Yellow'
-  FROM stg_yellow
-), ranked AS (
+  FROM stg_yellow{s}
+), ranked{s} AS (
   SELECT *, ROW_NUMBER() OVER (
     PARTITION BY vendor_id, pickup_datetime, pickup_location_id, service_type
     ORDER BY dropoff_datetime ASC NULLS LAST, rate_code_id ASC NULLS LAST, dropoff_location_id ASC NULLS LAST,
@@ -49,20 +76,20 @@ WITH stg_green AS (
              trip_distance ASC NULLS LAST, trip_type ASC NULLS LAST, fare_amount ASC NULLS LAST, extra ASC NULLS LAST,
              mta_tax ASC NULLS LAST, tip_amount ASC NULLS LAST, tolls_amount ASC NULLS LAST, ehail_fee ASC NULLS LAST,
              improvement_surcharge ASC NULLS LAST, total_amount ASC NULLS LAST, payment_type ASC NULLS LAST) AS rn
-  FROM unioned
-), enriched AS (
+  FROM unioned{s}
+), enriched{s} AS (
   SELECT md5(concat_ws('-',
-           coalesce(CAST(vendor_id AS VARCHAR), '_dbt_utils_surrogate_key_null_'),
-           coalesce(CAST(pickup_datetime AS VARCHAR), '_dbt_utils_surrogate_key_null_'),
-           coalesce(CAST(pickup_location_id AS VARCHAR), '_dbt_utils_surrogate_key_null_'),
-           coalesce(service_type, '_dbt_utils_surrogate_key_null_'))) AS trip_id,
+           coalesce(CAST(vendor_id AS VARCHAR), {nul}),
+           coalesce({TS_TEXT.format(c='pickup_datetime')}, {nul}),
+           coalesce(CAST(pickup_location_id AS VARCHAR), {nul}),
+           coalesce(service_type, {nul}))) AS trip_id,
          vendor_id, service_type, rate_code_id, pickup_location_id, dropoff_location_id, pickup_datetime,
          dropoff_datetime, store_and_fwd_flag, passenger_count, trip_distance, trip_type, fare_amount, extra,
          mta_tax, tip_amount, tolls_amount, ehail_fee, improvement_surcharge, total_amount,
          coalesce(r.payment_type, 0) AS payment_type, coalesce(p.description, 'Unknown') AS payment_type_description
-  FROM ranked r LEFT JOIN payment_codes p ON coalesce(r.payment_type, 0) = p.payment_type
+  FROM ranked{s} r LEFT JOIN payment_codes p ON coalesce(r.payment_type, 0) = p.payment_type
   WHERE rn = 1
-), fact AS (
+), fact{s} AS (
   SELECT e.trip_id, e.vendor_id, e.service_type, e.rate_code_id,
          e.pickup_location_id, pz.borough AS pickup_borough, pz.zone AS pickup_zone,
          e.dropoff_location_id, dz.borough AS dropoff_borough, dz.zone AS dropoff_zone,
@@ -70,15 +97,15 @@ WITH stg_green AS (
          e.trip_type, date_diff('minute', e.pickup_datetime, e.dropoff_datetime) AS trip_duration_minutes,
          e.fare_amount, e.extra, e.mta_tax, e.tip_amount, e.tolls_amount, e.ehail_fee, e.improvement_surcharge,
          e.total_amount, e.payment_type, e.payment_type_description
-  FROM enriched e
+  FROM enriched{s} e
   LEFT JOIN taxi_zones pz ON e.pickup_location_id = pz.locationid
   LEFT JOIN taxi_zones dz ON e.dropoff_location_id = dz.locationid
-)
-"""
+)"""
 
-FACT_TRIPS_SQL = TRIP_FACT_CTES + "SELECT * FROM fact"
 
-MONTHLY_ZONE_REVENUE_SQL = TRIP_FACT_CTES + """
+def revenue_select(fact: str) -> str:
+    """Monthly revenue per zone name, month and service over the CTE ``fact``."""
+    return f"""
 SELECT coalesce(pickup_zone, 'Unknown Zone') AS pickup_zone,
        CAST(date_trunc('month', pickup_datetime) AS DATE) AS revenue_month,
        service_type,
@@ -93,10 +120,34 @@ SELECT coalesce(pickup_zone, 'Unknown Zone') AS pickup_zone,
        count(*) AS total_monthly_trips,
        CAST(sum(passenger_count) AS DOUBLE) / count(passenger_count) AS avg_monthly_passenger_count,
        CAST(sum(trip_distance) AS DOUBLE) / count(trip_distance) AS avg_monthly_trip_distance
-FROM fact
-GROUP BY fact.pickup_zone, CAST(date_trunc('month', pickup_datetime) AS DATE), service_type
+FROM {fact}
+GROUP BY {fact}.pickup_zone, CAST(date_trunc('month', pickup_datetime) AS DATE), service_type
+"""
+
+
+# Staged, unioned, deduplicated and enriched trips, then the fact, over all raw rows.
+TRIP_FACT_CTES = "WITH " + trip_ctes()
+
+STAGE_GREEN_TRIPS_SQL = TRIP_FACT_CTES + "\nSELECT * FROM stg_green"
+
+STAGE_YELLOW_TRIPS_SQL = TRIP_FACT_CTES + "\nSELECT * FROM stg_yellow"
+
+STAGE_YELLOW_TRIPS_DEV_SQL = TRIP_FACT_CTES + """
+SELECT * FROM stg_yellow
+WHERE pickup_datetime >= TIMESTAMP '2019-01-01 00:00:00' AND pickup_datetime < TIMESTAMP '2019-02-01 00:00:00'
 """
 
+STAGE_GREEN_TRIPS_LENIENT_SQL = "WITH " + _stage_green("stg_green_lenient", "TRUE", lenient=True) + \
+    "\nSELECT * FROM stg_green_lenient"
+
+TRIPS_UNIONED_SQL = TRIP_FACT_CTES + "\nSELECT * FROM unioned"
+
+TRIPS_ENRICHED_SQL = TRIP_FACT_CTES + "\nSELECT * FROM enriched"
+
+FACT_TRIPS_SQL = TRIP_FACT_CTES + "\nSELECT * FROM fact"
+
+MONTHLY_ZONE_REVENUE_SQL = TRIP_FACT_CTES + revenue_select("fact")
+
 DIM_VENDORS_SQL = TRIP_FACT_CTES + """
 SELECT DISTINCT vendor_id,
        CASE vendor_id WHEN 1 THEN 'Creative Mobile Technologies' WHEN 2 THEN 'VeriFone Inc.'
@@ -107,3 +158,40 @@ FROM fact
 DIM_ZONES_SQL = """
 SELECT CAST(locationid AS INTEGER) AS location_id, borough, zone, service_zone FROM taxi_zones
 """
+
+# Month named by a raw row's source file (``<service>_tripdata_YYYY-MM.csv.gz``).
+FILE_MONTH = "CAST(strptime(regexp_extract(source_file, '_(\\d{4}-\\d{2})\\.', 1) || '-01', '%Y-%m-%d') AS DATE)"
+
+# Incremental fact refresh: a first run over the 2019 files, then every later
+# pickup of the full fact, merged on trip_id.
+REFRESH_FACT_TRIPS_SQL = "WITH " + trip_ctes("_first", f"year({FILE_MONTH}) = 2019") + ",\n" + trip_ctes("_all") + """,
+later AS (SELECT * FROM fact_all WHERE pickup_datetime > (SELECT max(pickup_datetime) FROM fact_first))
+SELECT * FROM fact_first WHERE trip_id NOT IN (SELECT trip_id FROM later)
+UNION ALL
+SELECT * FROM later
+"""
+
+_UPSERT_CTES = "WITH " + trip_ctes("_t", f"{FILE_MONTH} <= DATE '2019-06-01'") + ",\n" + trip_ctes("_all") + """,
+batch AS (SELECT * FROM fact_all
+          WHERE pickup_datetime >= TIMESTAMP '2019-06-01 00:00:00' AND pickup_datetime < TIMESTAMP '2019-08-01 00:00:00')
+"""
+
+# Upsert of the June-July 2019 pickups into the fact of files 2019-01..06.
+UPSERT_FACT_TRIPS_SQL = _UPSERT_CTES + """
+SELECT * FROM fact_t WHERE trip_id NOT IN (SELECT trip_id FROM batch)
+UNION ALL
+SELECT * FROM batch
+"""
+
+# As the upsert, with the stored fact lacking the duration and payment label:
+# those two columns move to the end and read NULL on the kept stored rows.
+_FACT_HEAD = """trip_id, vendor_id, service_type, rate_code_id, pickup_location_id, pickup_borough, pickup_zone,
+       dropoff_location_id, dropoff_borough, dropoff_zone, pickup_datetime, dropoff_datetime, store_and_fwd_flag,
+       passenger_count, trip_distance, trip_type, fare_amount, extra, mta_tax, tip_amount, tolls_amount, ehail_fee,
+       improvement_surcharge, total_amount, payment_type"""
+FACT_ADD_COLUMNS_SQL = _UPSERT_CTES + f"""
+SELECT {_FACT_HEAD}, CAST(NULL AS BIGINT) AS trip_duration_minutes, CAST(NULL AS VARCHAR) AS payment_type_description
+FROM fact_t WHERE trip_id NOT IN (SELECT trip_id FROM batch)
+UNION ALL
+SELECT {_FACT_HEAD}, trip_duration_minutes, payment_type_description FROM batch
+"""

@@ -5,13 +5,23 @@ registers them in the session catalog as ``<schema>.<name>``, so SQL users
 and later jobs find them by name.  Writes replace a table in one job;
 Parquet offers no row-level update, so merges write a new version to a new
 folder and repoint the table (see ``tripworks.sinks.merge``).
+
+Which version is current is recorded under the warehouse's own root, in an
+append-only version log per table: one small file per version, written after
+the version's data has committed.  The newest entry wins, so a crash between
+the data write and the log append leaves the previous version current, and
+two warehouses with different roots never see each other's tables even when
+they publish the same catalog names.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _quote(name: str) -> str:
@@ -36,18 +46,38 @@ class Warehouse:
     def new_version_path(self, name: str) -> str:
         return f"{self.root}/{self.schema}/{name}__v{uuid.uuid4().hex[:10]}"
 
+    def _log(self, name: str) -> str:
+        return f"{self.root}/{self.schema}/_versions/{name}"
+
+    def current_path(self, name: str) -> str | None:
+        """Folder of the newest committed version of ``name``, or None."""
+        try:
+            log = self.spark.read.schema("version string, path string").json(self._log(name))
+            row = log.agg(F.max_by("path", "version")).first()
+        except AnalysisException:
+            return None
+        return row[0] if row else None
+
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(self.qualified(name))
+        return self.current_path(name) is not None
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.table(self.qualified(name))
+        path = self.current_path(name)
+        if path is None:
+            raise LookupError(f"no table {self.qualified(name)} under {self.root}")
+        return self.spark.read.parquet(path)
+
+    def _commit(self, name: str, path: str) -> None:
+        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        entry = self.spark.createDataFrame([(version, path)], "version string, path string")
+        entry.coalesce(1).write.mode("append").json(self._log(name))
 
     def register(self, name: str, path: str) -> DataFrame:
         """Point table ``name`` at the Parquet folder ``path``."""
         q = _quote(self.qualified(name))
         self.spark.sql(f"DROP TABLE IF EXISTS {q}")
         self.spark.sql(f"CREATE TABLE {q} USING parquet LOCATION '{path}'")
-        return self.table(name)
+        return self.spark.table(self.qualified(name))
 
     def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Full refresh: write ``df`` as the new content of ``name`` and return the stored table."""
@@ -56,6 +86,7 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
+        self._commit(name, path)
         return self.register(name, path)
 
     def view(self, df: DataFrame, name: str) -> DataFrame:
