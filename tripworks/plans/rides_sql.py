@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB dialect) for the ride feed over the ``ride_pages``
 view: the feed ends at the first page that is absent or holds ``[]``, and a
-page stored twice counts once."""
+page stored twice counts once (when the two copies differ, the smaller body
+text is kept)."""
 
 _RECORD = (
     '[{"vendor_name": "VARCHAR", "Trip_Pickup_DateTime": "VARCHAR", "Trip_Dropoff_DateTime": "VARCHAR", '
@@ -9,7 +10,7 @@ _RECORD = (
 )
 
 RIDES_CTES = f"""
-WITH pages AS (SELECT DISTINCT page, body FROM ride_pages),
+WITH pages AS (SELECT page, min(body) AS body FROM ride_pages GROUP BY page),
 stops AS (
   SELECT page AS stop FROM pages WHERE regexp_replace(body, '\\s', '', 'g') = '[]'
   UNION ALL
