@@ -7,7 +7,7 @@
     raw yellow -> stage_yellow -+          payment codes ^        zones ^          +-> monthly_zone_revenue
 
 Each model is a pure function of DataFrames.  Built as one lazy plan, the
-chain has two shuffles (the dedupe window and the revenue aggregate); the
+chain has two shuffles (the dedupe aggregate and the revenue aggregate); the
 lookups are broadcast after a size check.  ``build_warehouse`` stores the
 reused models so the dimensions, the report and the checks read the fact
 once instead of recomputing it.
@@ -131,10 +131,12 @@ def trips_enriched(unioned: DataFrame, payment_codes: DataFrame) -> DataFrame:
 
     The trip key is (vendor, pickup second, pickup zone, service).  The row
     with the earliest dropoff wins, a NULL dropoff last; remaining ties are
-    settled on the other columns so the choice is stable across runs.  A NULL
+    settled on the other columns so the choice is stable across runs.  The
+    dedupe is a grouped aggregation with map-side partial combine, so a hot
+    key or a block of repeated rows never gathers in one task.  A NULL
     payment code becomes 0 and an unlisted code is labelled 'Unknown'.
     """
-    deduped = dedupe_first(unioned, TRIP_KEY, [F.col("dropoff_datetime").asc_nulls_last()])
+    deduped = dedupe_first(unioned, TRIP_KEY, ["dropoff_datetime"])
     keyed = deduped.withColumn("trip_id", surrogate_key(deduped, TRIP_KEY))
     labelled = lookup_with_default(
         keyed, payment_codes, "payment_type", "payment_type", "description",
