@@ -42,5 +42,10 @@ def dedupe_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], ti
     # (is NULL, value) per column sorts NULLs after every value.
     rank = F.struct(*[F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v")).alias(f"o{i}")
                       for i, c in enumerate(order)])
+    if set(others) <= set(order):
+        # The ordering already carries every non-key column, so the least
+        # ordering value is the row itself: one copy per buffer, not two.
+        best = df.groupBy(*keys).agg(F.min(rank).alias("__best"))
+        return best.select(*[c if c in keys else F.col(f"__best.o{order.index(c)}.v").alias(c) for c in df.columns])
     best = df.groupBy(*keys).agg(F.min_by(F.struct(*others), rank).alias("__best"))
     return best.select(*keys, "__best.*").select(*df.columns)
