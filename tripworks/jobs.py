@@ -26,6 +26,7 @@ from tripworks.sinks import jdbc
 from tripworks.sinks.layout import read_partitioned, read_partitioned_range, write_partitioned_clustered
 from tripworks.sinks.tables import Warehouse
 from tripworks.sources import catalog, files
+from tripworks.sources.pages import fetch_pages
 from tripworks.sources.tables import read_feed, read_table, table_path
 
 # Names of the stored warehouse tables and views.
@@ -343,6 +344,20 @@ def load_api_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_warehouse(spark, "rides", "taxi_rides").replace(rides_df, "rides")
 
 
+def fetch_api_rides(spark: SparkSession, url: str, token: str | None = None, page_param: str = "page",
+                    base_page: int = 1) -> DataFrame:
+    """Fetch the paged ride feed from ``url`` on the executors -> flat rides, replacing ``rides``.
+
+    ``url`` carries a ``{page}`` slot or gets ``page_param=N`` added; a
+    bearer ``token`` is sent when given.  The fetched pages are kept in the
+    run folder, next to the rides table.
+    """
+    configure(spark)
+    w = open_warehouse(spark, "rides-fetched", "taxi_rides")
+    fetched = fetch_pages(spark, url, f"{w.root}/pages", page_param=page_param, base_page=base_page, token=token)
+    return w.replace(rides.rides_from_pages(fetched), "rides")
+
+
 def ride_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return rides.ride_date_range(load_api_rides(spark, data_dir))
 
