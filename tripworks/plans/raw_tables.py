@@ -1,6 +1,6 @@
 """Convert landed monthly trip files to columnar storage and build the raw tables.
 
-Each monthly file becomes one Parquet partition (``file_month=YYYY-MM-01``)
+Each monthly file becomes one Parquet partition folder (``file_month=YYYY-MM-01``)
 under ``<root>/<service>``.  Months whose partition already exists are
 skipped, so a rerun converts only newly landed months; a month missing from
 both the landing feed and the output fails the job.  The raw table of each
@@ -54,7 +54,10 @@ def convert_months(spark: SparkSession, feed: DataFrame, service: str, out: str,
     if missing:
         raise MissingFileError(f"{service}: no file for months {[m.isoformat()[:7] for m in missing]}")
     if todo:
-        (todo_rows.repartition("file_month").write.mode("overwrite")
+        # No shuffle before the write: a month's rows arrive spread over many
+        # scan tasks and each task writes its share into the month's folder,
+        # so a large month never lands in a single task.
+        (todo_rows.write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("file_month").parquet(out))
     rows = [(service, m, int(landed[m])) for m in todo]
     return spark.createDataFrame(rows, "service string, file_month date, row_count bigint")
