@@ -24,6 +24,7 @@ CASES = {
     "monthly_zone_revenue": (jobs.monthly_zone_revenue, warehouse_sql.MONTHLY_ZONE_REVENUE_SQL),
     "build_trip_warehouse": (jobs.build_trip_warehouse, warehouse_sql.MONTHLY_ZONE_REVENUE_SQL),
     "refresh_fact_trips": (jobs.refresh_fact_trips, warehouse_sql.REFRESH_FACT_TRIPS_SQL),
+    "late_arriving_trips": (jobs.late_arriving_trips, warehouse_sql.LATE_ARRIVING_TRIPS_SQL),
     "upsert_fact_trips": (jobs.upsert_fact_trips, warehouse_sql.UPSERT_FACT_TRIPS_SQL),
     "fact_add_columns": (jobs.fact_add_columns, warehouse_sql.FACT_ADD_COLUMNS_SQL),
     "staging_not_null_checks": (jobs.staging_not_null_checks, checks_sql.STAGING_NOT_NULL_CHECKS_SQL),
@@ -60,7 +61,8 @@ CASES = {
 }
 
 # The full warehouse chain is also checked on the plain small tables.
-SMALL = ["trips_enriched", "fact_trips", "monthly_zone_revenue", "load_api_rides", "yellow_row_fingerprints"]
+SMALL = ["trips_enriched", "fact_trips", "monthly_zone_revenue", "load_api_rides", "yellow_row_fingerprints",
+         "late_arriving_trips"]
 
 
 @pytest.mark.parametrize("name", list(CASES))

@@ -435,6 +435,21 @@ def refresh_fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.refresh_fact(w, FCT_TRIPS, wh.fact_from_raw(inputs))
 
 
+def late_arriving_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips the incremental refresh skips, per service and pickup month.
+
+    The stored fact holds the 2019 files; the refresh batch is the fact of
+    all files.  Batch trips absent from the stored fact and picked up no
+    later than its latest pickup (or with no pickup time) never arrive
+    through a refresh; this reports their count and total amount, with the
+    mark that excluded them.
+    """
+    inputs = warehouse_inputs(spark, data_dir)
+    w = open_warehouse(spark, "late-trips")
+    stored = incremental.refresh_fact(w, FCT_TRIPS, _fact_of_files(inputs, F.year(_file_month()) == 2019))
+    return incremental.skipped_summary(stored, wh.fact_from_raw(inputs))
+
+
 def upsert_fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact of files 2019-01..06, merged with the full fact's June-July 2019 pickups."""
     inputs = warehouse_inputs(spark, data_dir)

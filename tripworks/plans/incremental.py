@@ -5,6 +5,8 @@
   is strict and shared by both services: late or equal pickups wait for a
   full rebuild, and one far-future pickup blocks later loads.  A missing or
   empty table counts as a first run and is built whole.
+- :func:`skipped_by_refresh` and :func:`skipped_summary` show the rows a
+  refresh leaves out, so the size of that gap can be watched.
 - :func:`upsert_fact` merges any batch on ``trip_id``: matches are replaced,
   the rest inserted, and batch columns the table lacks are appended.
 
@@ -14,6 +16,11 @@ Both write the merged table to a new folder and repoint the table name.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tripworks.functions.timefns import month_start
+from tripworks.operators.joins import anti_join
 
 from tripworks.operators.relational import after_high_water_mark
 from tripworks.sinks.merge import merge_upsert
@@ -38,3 +45,43 @@ def refresh_fact(w: Warehouse, name: str, fact: DataFrame, ts: str = "pickup_dat
         return w.replace(fact, name)
     delta = after_high_water_mark(fact, current, ts)
     return w.replace(merge_upsert(current, delta, key), name)
+
+
+
+def _mark(current: DataFrame, ts: str) -> F.Column | None:
+    """The stored table's latest ``ts`` as a typed literal, or None when it has none."""
+    mark = current.agg(F.max(ts)).first()[0]
+    return None if mark is None else F.lit(mark).cast(current.schema[ts].dataType)
+
+
+def skipped_by_refresh(current: DataFrame, fact: DataFrame, ts: str = "pickup_datetime",
+                       key: str = FACT_KEY) -> DataFrame:
+    """Rows of ``fact`` that :func:`refresh_fact` would leave out of ``current``.
+
+    A refresh keeps only rows later than the stored table's latest ``ts``, so
+    a row that is absent from the table (by ``key``) and not later than that
+    mark, or has no ``ts`` at all, never arrives.  The mark is one scalar
+    aggregate; the absence test is an anti-join on ``key``.  An empty table
+    has no mark and skips nothing.
+    """
+    mark = _mark(current, ts)
+    if mark is None:
+        return fact.limit(0)
+    return anti_join(fact.where(F.col(ts).isNull() | (F.col(ts) <= mark)), current.select(key), key)
+
+
+def skipped_summary(current: DataFrame, fact: DataFrame, ts: str = "pickup_datetime",
+                    key: str = FACT_KEY) -> DataFrame:
+    """Per service and pickup month: trips and revenue a refresh skips, with the mark.
+
+    The grouping is partial per task before the shuffle, so the result is
+    one small row per (service, month) whatever the batch size.
+    """
+    mark = _mark(current, ts)
+    skipped = skipped_by_refresh(current, fact, ts, key)
+    summary = skipped.groupBy("service_type", month_start(F.col(ts)).alias("pickup_month")).agg(
+        F.count(F.lit(1)).cast(T.LongType()).alias("late_trips"),
+        F.sum("total_amount").cast(T.DecimalType(38, 3)).alias("late_total_amount"),
+    )
+    high = mark if mark is not None else F.lit(None).cast(current.schema[ts].dataType)
+    return summary.withColumn("high_water_mark", high)

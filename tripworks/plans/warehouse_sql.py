@@ -171,6 +171,23 @@ UNION ALL
 SELECT * FROM later
 """
 
+# Trips of the full fact that a refresh over the 2019 fact leaves out: absent
+# by trip_id and not later than the stored latest pickup (or without one).
+LATE_ARRIVING_TRIPS_SQL = "WITH " + trip_ctes("_first", f"year({FILE_MONTH}) = 2019") + ",\n" + trip_ctes("_all") + """,
+mark AS (SELECT max(pickup_datetime) AS m FROM fact_first),
+skipped AS (
+  SELECT a.* FROM fact_all a
+  WHERE (SELECT m FROM mark) IS NOT NULL
+    AND (a.pickup_datetime IS NULL OR a.pickup_datetime <= (SELECT m FROM mark))
+    AND NOT EXISTS (SELECT 1 FROM fact_first f WHERE f.trip_id = a.trip_id)
+)
+SELECT service_type, CAST(date_trunc('month', pickup_datetime) AS DATE) AS pickup_month,
+       count(*) AS late_trips, CAST(sum(total_amount) AS DECIMAL(38,3)) AS late_total_amount,
+       (SELECT m FROM mark) AS high_water_mark
+FROM skipped
+GROUP BY 1, 2
+"""
+
 _UPSERT_CTES = "WITH " + trip_ctes("_t", f"{FILE_MONTH} <= DATE '2019-06-01'") + ",\n" + trip_ctes("_all") + """,
 batch AS (SELECT * FROM fact_all
           WHERE pickup_datetime >= TIMESTAMP '2019-06-01 00:00:00' AND pickup_datetime < TIMESTAMP '2019-08-01 00:00:00')
