@@ -22,6 +22,7 @@ CASES = {
     "fact_trips": (jobs.fact_trips, warehouse_sql.FACT_TRIPS_SQL),
     "dim_vendors": (jobs.dim_vendors, warehouse_sql.DIM_VENDORS_SQL),
     "monthly_zone_revenue": (jobs.monthly_zone_revenue, warehouse_sql.MONTHLY_ZONE_REVENUE_SQL),
+    "borough_monthly_revenue": (jobs.borough_monthly_revenue, warehouse_sql.BOROUGH_MONTHLY_REVENUE_SQL),
     "build_trip_warehouse": (jobs.build_trip_warehouse, warehouse_sql.MONTHLY_ZONE_REVENUE_SQL),
     "refresh_fact_trips": (jobs.refresh_fact_trips, warehouse_sql.REFRESH_FACT_TRIPS_SQL),
     "late_arriving_trips": (jobs.late_arriving_trips, warehouse_sql.LATE_ARRIVING_TRIPS_SQL),
@@ -62,7 +63,7 @@ CASES = {
 
 # The full warehouse chain is also checked on the plain small tables.
 SMALL = ["trips_enriched", "fact_trips", "monthly_zone_revenue", "load_api_rides", "yellow_row_fingerprints",
-         "late_arriving_trips"]
+         "late_arriving_trips", "borough_monthly_revenue"]
 
 
 @pytest.mark.parametrize("name", list(CASES))

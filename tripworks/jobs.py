@@ -121,6 +121,13 @@ def monthly_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_warehouse(spark, "monthly-revenue").replace(revenue, FCT_REVENUE)
 
 
+def borough_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue per pickup borough and service, stored as ``fct_monthly_borough_revenue``."""
+    inputs = warehouse_inputs(spark, data_dir)
+    revenue = wh.borough_monthly_revenue(wh.fact_from_raw(inputs))
+    return open_warehouse(spark, "borough-revenue").replace(revenue, "fct_monthly_borough_revenue")
+
+
 # --- full build and data tests ----------------------------------------------
 
 def build_models(spark: SparkSession, data_dir: str, label: str = "warehouse") -> tuple[Warehouse, BuiltWarehouse]:

@@ -49,6 +49,7 @@ DEV_END = dt.datetime(2019, 2, 1)
 
 TRIP_KEY = ["vendor_id", "pickup_datetime", "pickup_location_id", "service_type"]
 UNKNOWN_ZONE = "Unknown Zone"
+UNKNOWN_BOROUGH = "Unknown"
 ACCEPTED_SERVICES = ("Green", "Yellow")
 
 
@@ -206,6 +207,30 @@ def monthly_zone_revenue(fact: DataFrame) -> DataFrame:
     )
 
 
+def borough_monthly_revenue(fact: DataFrame) -> DataFrame:
+    """The monthly revenue measures per pickup borough, month and service.
+
+    The same measures as :func:`monthly_zone_revenue`, one level up: summed
+    over every zone of the borough, so per month and service the borough
+    totals add up to the zone totals.  Trips whose pickup zone is not in the
+    lookup have no borough and are reported under 'Unknown', the lookup's
+    own label for unplaced zones.
+    """
+    measured = group_measures(
+        fact.withColumn("pickup_borough", F.coalesce(F.col("pickup_borough"), F.lit(UNKNOWN_BOROUGH))),
+        [F.col("pickup_borough"), month_start(F.col("pickup_datetime")).alias("revenue_month"), F.col("service_type")],
+        sums=REVENUE_SUMS,
+        counts=["total_monthly_trips"],
+        means=[("passenger_count", "avg_monthly_passenger_count"), ("trip_distance", "avg_monthly_trip_distance")],
+        sum_type=MONEY_SUM,
+    )
+    return measured.select(
+        "pickup_borough", "revenue_month", "service_type",
+        *[name for _, name in REVENUE_SUMS],
+        "total_monthly_trips", "avg_monthly_passenger_count", "avg_monthly_trip_distance",
+    )
+
+
 @dataclass
 class WarehouseInputs:
     """Raw inputs of the warehouse build."""

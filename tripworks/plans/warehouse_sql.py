@@ -103,10 +103,12 @@ unioned{s} AS (
 )"""
 
 
-def revenue_select(fact: str) -> str:
-    """Monthly revenue per zone name, month and service over the CTE ``fact``."""
+def revenue_select(fact: str, key: str = "pickup_zone", label: str | None = "Unknown Zone") -> str:
+    """Monthly revenue per ``key`` (the zone name by default), month and service
+    over the CTE ``fact``; a NULL ``key`` reads ``label`` after grouping."""
+    key_out = f"coalesce({key}, '{label}') AS {key}" if label is not None else key
     return f"""
-SELECT coalesce(pickup_zone, 'Unknown Zone') AS pickup_zone,
+SELECT {key_out},
        CAST(date_trunc('month', pickup_datetime) AS DATE) AS revenue_month,
        service_type,
        CAST(sum(fare_amount) AS DECIMAL(38,3)) AS revenue_monthly_fare,
@@ -121,7 +123,7 @@ SELECT coalesce(pickup_zone, 'Unknown Zone') AS pickup_zone,
        CAST(sum(passenger_count) AS DOUBLE) / count(passenger_count) AS avg_monthly_passenger_count,
        CAST(sum(trip_distance) AS DOUBLE) / count(trip_distance) AS avg_monthly_trip_distance
 FROM {fact}
-GROUP BY {fact}.pickup_zone, CAST(date_trunc('month', pickup_datetime) AS DATE), service_type
+GROUP BY {fact}.{key}, CAST(date_trunc('month', pickup_datetime) AS DATE), service_type
 """
 
 
@@ -212,3 +214,10 @@ FROM fact_t WHERE trip_id NOT IN (SELECT trip_id FROM batch)
 UNION ALL
 SELECT {_FACT_HEAD}, trip_duration_minutes, payment_type_description FROM batch
 """
+
+
+# Zone revenue measures rolled up to pickup boroughs; no borough reads 'Unknown'
+# before grouping, so it joins the lookup's own 'Unknown' borough.
+BOROUGH_MONTHLY_REVENUE_SQL = "WITH " + trip_ctes() + """,
+bfact AS (SELECT * REPLACE (coalesce(pickup_borough, 'Unknown') AS pickup_borough) FROM fact)""" + revenue_select(
+    "bfact", "pickup_borough", None)
