@@ -23,6 +23,8 @@ CASES = {
     "dim_vendors": (jobs.dim_vendors, warehouse_sql.DIM_VENDORS_SQL),
     "monthly_zone_revenue": (jobs.monthly_zone_revenue, warehouse_sql.MONTHLY_ZONE_REVENUE_SQL),
     "borough_monthly_revenue": (jobs.borough_monthly_revenue, warehouse_sql.BOROUGH_MONTHLY_REVENUE_SQL),
+    "zone_pair_trip_counts": (jobs.zone_pair_trip_counts, warehouse_sql.ZONE_PAIR_TRIP_COUNTS_SQL),
+    "payment_mix_by_month": (jobs.payment_mix_by_month, warehouse_sql.PAYMENT_MIX_BY_MONTH_SQL),
     "build_trip_warehouse": (jobs.build_trip_warehouse, warehouse_sql.MONTHLY_ZONE_REVENUE_SQL),
     "refresh_fact_trips": (jobs.refresh_fact_trips, warehouse_sql.REFRESH_FACT_TRIPS_SQL),
     "late_arriving_trips": (jobs.late_arriving_trips, warehouse_sql.LATE_ARRIVING_TRIPS_SQL),
@@ -63,7 +65,8 @@ CASES = {
 
 # The full warehouse chain is also checked on the plain small tables.
 SMALL = ["trips_enriched", "fact_trips", "monthly_zone_revenue", "load_api_rides", "yellow_row_fingerprints",
-         "late_arriving_trips", "borough_monthly_revenue"]
+         "late_arriving_trips", "borough_monthly_revenue",
+         "zone_pair_trip_counts", "payment_mix_by_month"]
 
 
 @pytest.mark.parametrize("name", list(CASES))

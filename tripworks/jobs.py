@@ -128,6 +128,17 @@ def borough_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_warehouse(spark, "borough-revenue").replace(revenue, "fct_monthly_borough_revenue")
 
 
+def zone_pair_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and revenue per pickup and dropoff zone pair, month and service."""
+    return wh.zone_pair_trip_counts(wh.fact_from_raw(warehouse_inputs(spark, data_dir)))
+
+
+def payment_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of trips per payment label per pickup month and service, from the enriched trips."""
+    inputs = warehouse_inputs(spark, data_dir)
+    return wh.payment_mix_by_month(wh.trips_enriched(_unioned(inputs), inputs.payment_codes))
+
+
 # --- full build and data tests ----------------------------------------------
 
 def build_models(spark: SparkSession, data_dir: str, label: str = "warehouse") -> tuple[Warehouse, BuiltWarehouse]:

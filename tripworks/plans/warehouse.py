@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -231,6 +231,40 @@ def borough_monthly_revenue(fact: DataFrame) -> DataFrame:
     )
 
 
+def zone_pair_trip_counts(fact: DataFrame) -> DataFrame:
+    """Trips and revenue per pickup zone, dropoff zone, month and service.
+
+    Zone names missing from the lookup read 'Unknown Zone' before grouping,
+    so each pair appears once.  The grouping is partial per task, so a busy
+    route costs one row per task before the shuffle.
+    """
+    named = fact.select(
+        F.coalesce(F.col("pickup_zone"), F.lit(UNKNOWN_ZONE)).alias("pickup_zone"),
+        F.coalesce(F.col("dropoff_zone"), F.lit(UNKNOWN_ZONE)).alias("dropoff_zone"),
+        month_start(F.col("pickup_datetime")).alias("pickup_month"),
+        "service_type", "total_amount",
+    )
+    return named.groupBy("pickup_zone", "dropoff_zone", "pickup_month", "service_type").agg(
+        F.count(F.lit(1)).cast(T.LongType()).alias("trips"),
+        F.sum("total_amount").cast(MONEY_SUM).alias("total_amount"),
+    )
+
+
+def payment_mix_by_month(enriched: DataFrame) -> DataFrame:
+    """Share of trips per payment label within each pickup month and service.
+
+    Trips are counted per (month, service, label) with a partial aggregation;
+    the share divides by the (month, service) total with a window over those
+    few counted rows, never over trips.  Trips without a pickup time form
+    their own NULL month.
+    """
+    counted = enriched.groupBy(
+        month_start(F.col("pickup_datetime")).alias("pickup_month"), "service_type", "payment_type_description",
+    ).agg(F.count(F.lit(1)).cast(T.LongType()).alias("trips"))
+    per_month = Window.partitionBy("pickup_month", "service_type")
+    return counted.withColumn("trip_share", F.col("trips") / F.sum("trips").over(per_month))
+
+
 @dataclass
 class WarehouseInputs:
     """Raw inputs of the warehouse build."""

@@ -221,3 +221,27 @@ SELECT {_FACT_HEAD}, trip_duration_minutes, payment_type_description FROM batch
 BOROUGH_MONTHLY_REVENUE_SQL = "WITH " + trip_ctes() + """,
 bfact AS (SELECT * REPLACE (coalesce(pickup_borough, 'Unknown') AS pickup_borough) FROM fact)""" + revenue_select(
     "bfact", "pickup_borough", None)
+
+# Trips and revenue per zone pair; a zone missing from the lookup reads 'Unknown Zone'.
+ZONE_PAIR_TRIP_COUNTS_SQL = TRIP_FACT_CTES + """
+SELECT coalesce(pickup_zone, 'Unknown Zone') AS pickup_zone,
+       coalesce(dropoff_zone, 'Unknown Zone') AS dropoff_zone,
+       CAST(date_trunc('month', pickup_datetime) AS DATE) AS pickup_month,
+       service_type,
+       count(*) AS trips,
+       CAST(sum(total_amount) AS DECIMAL(38,3)) AS total_amount
+FROM fact
+GROUP BY 1, 2, 3, 4
+"""
+
+# Share of trips per payment label within each pickup month and service.
+PAYMENT_MIX_BY_MONTH_SQL = TRIP_FACT_CTES + """
+SELECT CAST(date_trunc('month', pickup_datetime) AS DATE) AS pickup_month,
+       service_type,
+       payment_type_description,
+       count(*) AS trips,
+       count(*) / sum(count(*)) OVER (PARTITION BY CAST(date_trunc('month', pickup_datetime) AS DATE), service_type)
+         AS trip_share
+FROM enriched
+GROUP BY 1, 2, 3
+"""
