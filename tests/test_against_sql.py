@@ -25,6 +25,7 @@ CASES = {
     "borough_monthly_revenue": (jobs.borough_monthly_revenue, warehouse_sql.BOROUGH_MONTHLY_REVENUE_SQL),
     "zone_pair_trip_counts": (jobs.zone_pair_trip_counts, warehouse_sql.ZONE_PAIR_TRIP_COUNTS_SQL),
     "payment_mix_by_month": (jobs.payment_mix_by_month, warehouse_sql.PAYMENT_MIX_BY_MONTH_SQL),
+    "trips_by_hour_of_day": (jobs.trips_by_hour_of_day, warehouse_sql.TRIPS_BY_HOUR_OF_DAY_SQL),
     "build_trip_warehouse": (jobs.build_trip_warehouse, warehouse_sql.MONTHLY_ZONE_REVENUE_SQL),
     "refresh_fact_trips": (jobs.refresh_fact_trips, warehouse_sql.REFRESH_FACT_TRIPS_SQL),
     "late_arriving_trips": (jobs.late_arriving_trips, warehouse_sql.LATE_ARRIVING_TRIPS_SQL),
@@ -66,7 +67,7 @@ CASES = {
 # The full warehouse chain is also checked on the plain small tables.
 SMALL = ["trips_enriched", "fact_trips", "monthly_zone_revenue", "load_api_rides", "yellow_row_fingerprints",
          "late_arriving_trips", "borough_monthly_revenue",
-         "zone_pair_trip_counts", "payment_mix_by_month"]
+         "zone_pair_trip_counts", "payment_mix_by_month", "trips_by_hour_of_day"]
 
 
 @pytest.mark.parametrize("name", list(CASES))

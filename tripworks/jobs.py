@@ -139,6 +139,11 @@ def payment_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.payment_mix_by_month(wh.trips_enriched(_unioned(inputs), inputs.payment_codes))
 
 
+def trips_by_hour_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demand profile: pickups, mean fare and mean tip per pickup hour and service."""
+    return wh.trips_by_hour_of_day(wh.fact_from_raw(warehouse_inputs(spark, data_dir)))
+
+
 # --- full build and data tests ----------------------------------------------
 
 def build_models(spark: SparkSession, data_dir: str, label: str = "warehouse") -> tuple[Warehouse, BuiltWarehouse]:

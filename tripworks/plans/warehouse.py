@@ -265,6 +265,21 @@ def payment_mix_by_month(enriched: DataFrame) -> DataFrame:
     return counted.withColumn("trip_share", F.col("trips") / F.sum("trips").over(per_month))
 
 
+def trips_by_hour_of_day(fact: DataFrame) -> DataFrame:
+    """Pickups, mean fare and mean tip per pickup hour of day (0-23) and service.
+
+    Means are exact sums over non-NULL values divided by their count; trips
+    without a pickup time form a NULL hour.  One partial aggregation: at
+    most 25 hours per service leave each task.
+    """
+    return group_measures(
+        fact,
+        [F.hour(F.col("pickup_datetime")).alias("pickup_hour"), F.col("service_type")],
+        counts=["pickups"],
+        means=[("fare_amount", "avg_fare_amount"), ("tip_amount", "avg_tip_amount")],
+    )
+
+
 @dataclass
 class WarehouseInputs:
     """Raw inputs of the warehouse build."""

@@ -245,3 +245,14 @@ SELECT CAST(date_trunc('month', pickup_datetime) AS DATE) AS pickup_month,
 FROM enriched
 GROUP BY 1, 2, 3
 """
+
+# Pickups, mean fare and mean tip per pickup hour of day and service.
+TRIPS_BY_HOUR_OF_DAY_SQL = TRIP_FACT_CTES + """
+SELECT hour(pickup_datetime) AS pickup_hour,
+       service_type,
+       count(*) AS pickups,
+       CAST(sum(fare_amount) AS DOUBLE) / count(fare_amount) AS avg_fare_amount,
+       CAST(sum(tip_amount) AS DOUBLE) / count(tip_amount) AS avg_tip_amount
+FROM fact
+GROUP BY 1, 2
+"""
