@@ -69,7 +69,8 @@ class Warehouse:
 
     def _commit(self, name: str, path: str) -> None:
         version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        entry = self.spark.createDataFrame([(version, path)], "version string, path string")
+        # One literal row built on the JVM, so no Python data is shipped for it.
+        entry = self.spark.range(1).select(F.lit(version).alias("version"), F.lit(path).alias("path"))
         entry.coalesce(1).write.mode("append").json(self._log(name))
 
     def register(self, name: str, path: str) -> DataFrame:
