@@ -6,10 +6,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripworks.llm import byte_bpe, quality_rules
+from tripworks.llm.neighbours import nearest
 from tripworks.llm.ngram_join import near_duplicates
+from tripworks.llm.packing import pack
 from tripworks.llm.storage import prepare
 
 
@@ -17,6 +22,38 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return prepare(spark).read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def ranks_path() -> str:
+    """Rank file of the default byte-level vocabulary, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
 def ngram_jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 85 % of their four-word shingles."""
     return near_duplicates(_table(spark, data_dir, "documents"), words=4, percent=85)
+
+
+def compression_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word, symbol and repeat counts of every document, and whether the quality rules keep it."""
+    return quality_rules.measure(_table(spark, data_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth embedding, searched among all embeddings."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return nearest(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def packed_documents(spark: SparkSession, data_dir: str, ranks: str | None = None) -> DataFrame:
+    """Where each piece of every document lies in training sequences of 1,024 tokens, with a checksum of its ids."""
+    pieces = pack(_table(spark, data_dir, "documents"), ranks or ranks_path())
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str, ranks: str | None = None) -> DataFrame:
+    """Token counts and digests of every document's ids, and of the bytes that they decode to."""
+    ranks = ranks or ranks_path()
+    decoded = byte_bpe.decode(byte_bpe.encode(_table(spark, data_dir, "documents"), ranks), ranks)
+    return decoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("bytes", 256).alias("decoded_sha256"))

@@ -10,7 +10,10 @@ that can reach the threshold are worth computing:
   putting frequent n-grams last keeps the joined columns short.
 - A pair is discarded when its sizes, or the n-grams left after the first
   shared one, bound the overlap below the threshold.
-- Overlaps are then accumulated exactly, in blocks of one row times many.
+- The columns fall into fixed blocks.  Two documents share no more of a block
+  than the smaller of their counts in it.  The sum over all blocks bounds their
+  overlap, so most remaining pairs are discarded without their texts.
+- Overlaps are then accumulated exactly, one row times many at once.
 
 Documents with equal sets are one row of the matrix.  A large group of near
 copies shares many columns, and all its pairs would be quadratic in number.
@@ -29,11 +32,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripworks.llm.components import components
+from tripworks.llm.sieve import Sieve
 from tripworks.llm.storage import Scratch, prepare
-from tripworks.llm.words import Words, slices
+from tripworks.llm.words import Words, slices, utf8
 
-PIVOT_PASSES = 3
-FREQUENT_SHARE = 1000  # an n-gram is frequent when one document in so many holds it
+PIVOT_PASSES = 2
+FREQUENT_SHARE = 5000  # an n-gram is frequent when one document in so many holds it
+BLOCKS = 128
 
 
 def _frequent(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -59,18 +64,19 @@ def _frequent(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _rows(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per document: set size, a 128-bit digest of the set and its rarest n-grams in the shared order."""
+    """Per document: its set's size, 128-bit digest, counts by block of columns, and rarest n-grams in the shared order."""
     frequent = docs.sparkSession.sparkContext.broadcast(_frequent(docs, words))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams, weights = frequent.value
         for batch in slices(batches):
-            sizes, digests, kept = [], ([], []), []
+            sizes, digests, blocks, kept = [], ([], []), [], []
             for held in Words.of(batch.column("text"), lower=True).shingle_sets(words):
                 n = len(held)
                 sizes.append(n)
                 digests[0].append(np.bitwise_xor.reduce(held))
                 digests[1].append(np.sum(held * (held >> np.uint64(32) | np.uint64(1)), dtype=np.uint64))
+                blocks.append(np.minimum(np.bincount((held >> np.uint64(57)).astype(np.int64), minlength=BLOCKS), 255).astype(np.uint8).tobytes())
                 if len(grams) and n:
                     at = np.minimum(np.searchsorted(grams, held), len(grams) - 1)
                     held = held[np.argsort(np.where(grams[at] == held, weights[at], 0), kind="stable")]
@@ -79,32 +85,66 @@ def _rows(docs: DataFrame, words: int, percent: int) -> DataFrame:
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id").cast(pa.int64()), "n": pa.array(sizes, pa.int64()),
                 "d1": np.array(digests[0], np.uint64).view(np.int64), "d2": np.array(digests[1], np.uint64).view(np.int64),
+                "blocks": pa.array(blocks, pa.binary()),
                 "rarest": pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(kept).view(np.int64))),
             })
 
-    return docs.select("doc_id", "text").mapInArrow(rows, "doc_id long, n long, d1 long, d2 long, rarest array<long>")
+    return docs.select("doc_id", "text").mapInArrow(rows, "doc_id long, n long, d1 long, d2 long, blocks binary, rarest array<long>")
 
 
-def _linked(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+def _entries(rows: DataFrame, sieve: Sieve) -> DataFrame:
+    """(id, n, at, gram): a document's rarest n-grams that may be in ``sieve``, with their place in the shared order."""
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists, grams = batch.column("rarest"), batch.column("rarest").flatten().to_numpy()
+            sizes = lists.value_lengths().to_numpy()
+            passed = sieve.passes(grams)
+            row = np.repeat(np.arange(len(sizes)), sizes)[passed]
+            at = (np.arange(len(grams)) - np.repeat(np.cumsum(sizes) - sizes, sizes))[passed]
+            yield pa.record_batch({"id": batch.column("doc_id").to_numpy()[row], "n": batch.column("n").to_numpy()[row],
+                                   "at": at, "gram": grams[passed]})
+
+    return rows.select("doc_id", "n", "rarest").mapInArrow(entries, "id long, n long, at long, gram long")
+
+
+def _bounded(pairs: DataFrame, blocks: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose counts by block allow the overlap that the threshold needs."""
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                a, b = (np.frombuffer(utf8(batch.column(c))[0], np.uint8).reshape(-1, BLOCKS) for c in ("blocks_a", "blocks_b"))
+                most = np.minimum(a, b).sum(1, dtype=np.int64)
+                need = percent * (batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy())
+                may = ((100 + percent) * most >= need) | (a == 255).any(1) | (b == 255).any(1)
+                yield batch.select(["a", "b"]).filter(pa.array(may))
+
+    def side(c: str) -> DataFrame:
+        return blocks.select(F.col("doc_id").alias(c), F.col("n").alias(f"n_{c}"), F.col("blocks").alias(f"blocks_{c}"))
+
+    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(bound, "a long, b long")
+
+
+def _linked(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose Jaccard similarity reaches the threshold, by exact overlap counts."""
     def product(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in slices(iter([whole]), "text_b"):
-                a, b = batch.column("a").to_numpy(), batch.column("b").to_numpy()
-                sets = list(Words.of(batch.column("text_b"), lower=True).shingle_sets(words))
-                change = np.flatnonzero(np.diff(a, prepend=a[0] - 1))
-                linked = np.zeros(len(a), bool)
-                pivots = Words.of(batch.column("text_a").take(pa.array(change)), lower=True).shingle_sets(words)
-                for pivot, start, end in zip(pivots, change, [*change[1:], len(a)], strict=True):
-                    sizes = np.array([len(s) for s in sets[start:end]])
-                    values = np.concatenate(sets[start:end])
-                    shared = pivot[np.minimum(np.searchsorted(pivot, values), len(pivot) - 1)] == values
-                    overlap = np.add.reduceat(shared.astype(np.int64), np.cumsum(sizes) - sizes)
-                    linked[start:end] = 100 * overlap >= percent * (len(pivot) + sizes - overlap)
-                yield pa.record_batch({"a": a[linked], "b": b[linked]})
-
-    with_b = pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-    both = with_b.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+        for batch in slices(batches, "text_b"):
+            a, b = batch.column("a").to_numpy(), batch.column("b").to_numpy()
+            sets = list(Words.of(batch.column("text_b"), lower=True).shingle_sets(words))
+            change = np.flatnonzero(np.diff(a, prepend=a[0] - 1))
+            linked = np.zeros(len(a), bool)
+            pivots = Words.of(batch.column("text_a").take(pa.array(change)), lower=True).shingle_sets(words)
+            for pivot, start, end in zip(pivots, change, [*change[1:], len(a)], strict=True):
+                sizes = np.array([len(s) for s in sets[start:end]])
+                values = np.concatenate(sets[start:end])
+                shared = pivot[np.minimum(np.searchsorted(pivot, values), len(pivot) - 1)] == values
+                overlap = np.add.reduceat(shared.astype(np.int64), np.cumsum(sizes) - sizes)
+                linked[start:end] = 100 * overlap >= percent * (len(pivot) + sizes - overlap)
+            yield pa.record_batch({"a": a[linked], "b": b[linked]})
+
+    wanted = Sieve(pairs.select(F.explode(F.array("a", "b")).alias("id")))
+    texts = docs.where(wanted.column("doc_id")).dropDuplicates(["doc_id"])
+    with_b = pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
+    both = with_b.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
     return both.select("a", "b", "text_a", "text_b").mapInArrow(product, "a long, b long")
 
 
@@ -125,13 +165,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     full = rows.where("n > 0 and doc_id is not null")
     classes = scratch.keep(full.groupBy("n", "d1", "d2").agg(F.min("doc_id").alias("id")))
 
-    members = full.select("doc_id", "n", "rarest").join(classes.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
-    entries = members.select(F.col("doc_id").alias("id"), "n", F.posexplode("rarest").alias("at", "gram"))
-    shared = entries.groupBy("gram").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    entries = scratch.keep(entries.join(shared.select("gram"), "gram"))
-    candidates = entries.select("id").distinct()
-    texts = scratch.keep(docs.join(candidates.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi")
-                         .dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "id"))
+    grams = full.select("doc_id", F.explode("rarest").alias("gram"))
+    shared = scratch.keep(grams.groupBy("gram").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+                          .where("low < high").select("gram"))
+    entries = scratch.keep(_entries(full, Sieve(shared)).join(shared, "gram").join(classes.select("id"), "id", "left_semi"))
+    blocks = full.select("doc_id", "n", "blocks").join(classes.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
+    blocks = scratch.keep(blocks.dropDuplicates(["doc_id"]))
 
     edges, groups = None, None
     left = entries.withColumn("group", F.col("id"))
@@ -153,7 +192,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         most = F.least(F.col("x_n") - F.col("x_at"), F.col("n") - F.col("at"))
         may &= (100 + percent) * most >= percent * (F.col("x_n") + F.col("n"))
         pairs = left.join(x, "gram").where(may).select(F.col("x_id").alias("a"), F.col("id").alias("b")).distinct()
-        found = scratch.keep(_linked(pairs, texts, words, percent))
+        pairs = scratch.keep(_bounded(pairs, blocks, percent))
+        found = scratch.keep(_linked(pairs, docs, words, percent))
         edges = found if edges is None else edges.union(found)
         groups = components(edges, scratch)
 

@@ -18,8 +18,8 @@ SLICE_BYTES = 1 << 21  # texts are hashed in runs of about this many bytes
 
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15 | 1
-_SPACE = np.zeros(256, bool)
-_SPACE[[32, *range(9, 14)]] = True
+SPACE = np.zeros(256, bool)
+SPACE[[32, *range(9, 14)]] = True
 _CODES = np.random.Generator(np.random.PCG64(7)).integers(1, 2**63, 256, dtype=np.uint64)
 _LOWER = np.arange(256)
 _LOWER[65:91] += 32
@@ -47,12 +47,16 @@ class _Powers:
         return cls.up[:n], cls.down[:n]
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
-    """Hash of each byte span ``data[start:end]``; equal spans get equal hashes wherever they stand."""
-    up, down = _Powers.to(len(data) + 1)
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((_CODES[_LOWER] if lower else _CODES)[data] * up[: len(data)], out=total[1:])
-    return mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+class SpanHashes:
+    """Hashes of byte spans of ``data``; equal spans have equal hashes wherever they stand."""
+
+    def __init__(self, data: np.ndarray, lower: bool = False):
+        up, self.down = _Powers.to(len(data) + 1)
+        self.total = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum((_CODES[_LOWER] if lower else _CODES)[data] * up[: len(data)], out=self.total[1:])
+
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self.total[ends] - self.total[starts]) * self.down[starts] + (ends - starts).astype(np.uint64))
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -92,29 +96,29 @@ class Words:
     def of(cls, column: pa.Array, lower: bool = False) -> Words:
         data, offsets = utf8(column)
         word = np.zeros(len(data) + 2, bool)
-        word[1:-1] = ~_SPACE[data]
+        word[1:-1] = ~SPACE[data]
         edge = np.zeros(len(data) + 1, bool)  # a text ends here and another begins
         edge[offsets] = True
         starts = np.flatnonzero(word[1:] & (~word[:-1] | edge))
         ends = np.flatnonzero(word[:-1] & (~word[1:] | edge))
-        return cls(data, offsets, starts, ends, span_hashes(data, starts, ends, lower), np.searchsorted(starts, offsets))
+        return cls(data, offsets, starts, ends, SpanHashes(data, lower).of(starts, ends), np.searchsorted(starts, offsets))
 
-    def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of all runs of ``size`` words within a text, and each text's first run."""
+    def windows(self, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Runs of ``size`` words within a text: their hashes, each text's first run, and each run's first word."""
         n = len(self.hashes)
         if n < size:
-            return np.zeros(0, np.uint64), np.zeros(len(self.first), np.int64)
+            return np.zeros(0, np.uint64), np.zeros(len(self.first), np.int64), np.zeros(0, np.int64)
         value = np.zeros(n - size + 1, np.uint64)
         for i in range(size):
             value = value * _U(_BASE) + self.hashes[i : n - size + 1 + i]
         counts = np.maximum(np.diff(self.first) - size + 1, 0)
         first = np.concatenate([[0], np.cumsum(counts)])
         at = np.repeat(self.first[:-1] - first[:-1], counts) + np.arange(first[-1])
-        return mix(value[at]), first
+        return mix(value[at]), first, at
 
     def shingle_sets(self, size: int) -> Iterator[np.ndarray]:
         """Each text's distinct shingles, sorted; a text of fewer words has its whole sequence as one."""
-        values, first = self.windows(size)
+        values, first, _ = self.windows(size)
         for i in range(len(self.first) - 1):
             if first[i] < first[i + 1]:
                 yield np.unique(values[first[i] : first[i + 1]])
