@@ -11,11 +11,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripworks.llm import byte_bpe, quality_rules
+from tripworks.llm import byte_bpe, language_model, quality_rules, token_counts
+from tripworks.llm.line_templates import drop_recurring_lines
 from tripworks.llm.neighbours import nearest
 from tripworks.llm.ngram_join import near_duplicates
 from tripworks.llm.packing import pack
 from tripworks.llm.storage import prepare
+from tripworks.llm.suffix_dedup import remove_repeats
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -57,3 +59,28 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, ranks: str | None = None)
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("bytes", 256).alias("decoded_sha256"))
+
+
+def unigram_token_counts(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Tokens of every document under a unigram tokenizer with the pieces of a sentencepiece model."""
+    model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return token_counts.count_tokens(_table(spark, data_dir, "documents"), token_counts.ranked_vocabulary(model))
+
+
+def template_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines whose template recurs across documents."""
+    return drop_recurring_lines(_table(spark, data_dir, "documents")).select("row.doc_id", "n_lines", "n_dropped", "text")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more every document reads like the documents labelled good than like the corpus."""
+    good = _table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
+    return language_model.score(_table(spark, data_dir, "documents"), good)
+
+
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What removing all repeated strings of 400 bytes leaves of every document, as sizes and a digest."""
+    edited = remove_repeats(_table(spark, data_dir, "documents"), length=400)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return edited.select("row.doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                         F.sha2("kept", 256).alias("kept_sha256"))

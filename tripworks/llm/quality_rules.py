@@ -83,6 +83,31 @@ def _ratios(data: bytes, compress) -> tuple[float, list[tuple[int, float]]]:
     return whole, [(b - a, len(compress(data[a:b])) / (b - a)) for a, b in zip(cuts, cuts[1:], strict=False)]
 
 
+def _measures(texts: pa.Array, compress) -> dict[str, np.ndarray | pa.Array]:
+    words = Words.of(texts)
+    n_words, repeats = np.diff(words.first), _repeat_words(words)
+    data, offsets = words.data.tobytes(), words.offsets.tolist()
+    found = [_ratios(data[a:b], compress) for a, b in zip(offsets, offsets[1:], strict=False)]
+    fits = in_band(np.diff(words.offsets), np.array([whole for whole, _ in found]))
+    fits &= [bool(np.all(in_band(*np.array(chunks).T))) if len(chunks) > 1 else True for _, chunks in found]
+    failed = (n_words < MIN_WORDS) | (100 * repeats > MAX_REPEAT_PERCENT * n_words)
+    return {
+        "n_words": n_words,
+        "word_chars": _per_text(_WORD_CHAR[words.data], words.offsets),
+        "n_symbols": _per_text(_SYMBOL[words.data], words.offsets),
+        "n_dup_lines": pa.array([_dup_lines(t) for t in texts.to_pylist()], pa.int64()),
+        "n_repeat_words": repeats,
+        "ratio": pa.array([whole for whole, _ in found], pa.float64()),
+        "lowest_chunk_ratio": pa.array([min((r for _, r in chunks), default=None) for _, chunks in found], pa.float64()),
+        "highest_chunk_ratio": pa.array([max((r for _, r in chunks), default=None) for _, chunks in found], pa.float64()),
+        "base_failed": failed, "kept": fits & ~failed,
+    }
+
+
+def _compressor():
+    return zstandard.ZstdCompressor(level=LEVEL, write_content_size=False).compress
+
+
 def measure(docs: DataFrame) -> DataFrame:
     """Measures and verdict for every document, one row per row of ``docs``.
 
@@ -92,26 +117,20 @@ def measure(docs: DataFrame) -> DataFrame:
     empty texts have no words and fail.  Other columns are ignored.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compress = zstandard.ZstdCompressor(level=LEVEL, write_content_size=False).compress
+        compress = _compressor()
         for batch in slices(batches):
-            words = Words.of(batch.column("text"))
-            n_words, repeats = np.diff(words.first), _repeat_words(words)
-            data, offsets = words.data.tobytes(), words.offsets.tolist()
-            found = [_ratios(data[a:b], compress) for a, b in zip(offsets, offsets[1:], strict=False)]
-            fits = in_band(np.diff(words.offsets), np.array([whole for whole, _ in found]))
-            fits &= [bool(np.all(in_band(*np.array(chunks).T))) if len(chunks) > 1 else True for _, chunks in found]
-            failed = (n_words < MIN_WORDS) | (100 * repeats > MAX_REPEAT_PERCENT * n_words)
-            yield pa.record_batch({
-                "doc_id": batch.column("doc_id").cast(pa.int64()), "n_words": n_words,
-                "word_chars": _per_text(_WORD_CHAR[words.data], words.offsets),
-                "n_symbols": _per_text(_SYMBOL[words.data], words.offsets),
-                "n_dup_lines": pa.array([_dup_lines(t) for t in batch.column("text").to_pylist()], pa.int64()),
-                "n_repeat_words": repeats,
-                "ratio": pa.array([whole for whole, _ in found], pa.float64()),
-                "lowest_chunk_ratio": pa.array([min((r for _, r in chunks), default=None) for _, chunks in found], pa.float64()),
-                "highest_chunk_ratio": pa.array([max((r for _, r in chunks), default=None) for _, chunks in found], pa.float64()),
-                "base_failed": failed, "kept": fits & ~failed,
-            })
+            yield pa.record_batch({"doc_id": batch.column("doc_id").cast(pa.int64()), **_measures(batch.column("text"), compress)})
 
     prepare(docs.sparkSession)
     return docs.select("doc_id", "text").mapInArrow(run, SCHEMA)
+
+
+def keep_good(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that :func:`measure` keeps, with all their columns."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compress = _compressor()
+        for batch in slices(batches):
+            yield batch.filter(pa.array(_measures(batch.column("text"), compress)["kept"]))
+
+    prepare(docs.sparkSession)
+    return docs.mapInArrow(run, docs.schema)
