@@ -8,7 +8,6 @@ of where the job runs.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -76,9 +75,7 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     """A folder path no other run uses, under :func:`storage_root`.
 
     Jobs write their stored tables below it, so reruns never overwrite or
-    delete each other's output.
+    delete each other's output.  The folder comes into being with the first
+    write, on whatever file system the root names.
     """
-    path = f"{storage_root(spark)}/tripworks/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{storage_root(spark)}/tripworks/{label}-{uuid.uuid4().hex[:12]}"
