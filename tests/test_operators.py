@@ -51,9 +51,8 @@ def _brute_dedupe(rows):
     return sorted(best.values(), key=repr)
 
 
-@pytest.mark.parametrize("method", ["aggregate", "window"])
-def test_dedupe_first_matches_brute_force(spark, method):
-    got = dedupe_first(_trips(spark), ["k", "pickup"], ["dropoff"], method=method)
+def test_dedupe_first_matches_brute_force(spark):
+    got = dedupe_first(_trips(spark), ["k", "pickup"], ["dropoff"])
     assert got.columns == ["k", "pickup", "dropoff", "fare"]
     assert sorted((tuple(r) for r in got.collect()), key=repr) == _brute_dedupe(TRIPS)
 

@@ -31,7 +31,7 @@ def timestamp_text(col: Column) -> Column:
 
 def _strip_fraction_zeros(text: Column) -> Column:
     # '12.50' -> '12.5', '7.0' -> '7', '100' stays '100'
-    return F.when(text.contains("."), F.regexp_replace(text, r"\.?0+$", "")).otherwise(text)
+    return F.when(text.contains("."), F.rtrim(F.rtrim(text, F.lit("0")), F.lit("."))).otherwise(text)
 
 
 def double_text(col: Column) -> Column:

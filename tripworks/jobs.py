@@ -39,6 +39,9 @@ FCT_TRIPS = "fct_trips"
 DIM_VENDORS = "dim_vendors"
 FCT_REVENUE = "fct_monthly_zone_revenue"
 
+# Schema of jobs that store a fact of some months only, apart from the production tables.
+EXAMPLES = "examples"
+
 
 def warehouse_inputs(spark: SparkSession, data_dir: str) -> wh.WarehouseInputs:
     configure(spark)
@@ -144,6 +147,33 @@ def trips_by_hour_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.trips_by_hour_of_day(wh.fact_from_raw(warehouse_inputs(spark, data_dir)))
 
 
+def quarterly_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and revenue per service and quarter, against the same quarter a year earlier."""
+    return wh.quarterly_revenue_growth(wh.fact_from_raw(warehouse_inputs(spark, data_dir)))
+
+
+def route_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 90th-percentile travel minutes between each pair of locations."""
+    inputs = warehouse_inputs(spark, data_dir)
+    return wh.route_travel_times(_unioned(inputs), wh.dim_zones(inputs.zones))
+
+
+def quarantine_invalid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips with values outside their documented domains, and the columns at fault.
+
+    Stores ``clean_trips``, ``quarantined_trips`` and ``quarantine_summary``
+    (failing trips per service and column).
+    """
+    inputs = warehouse_inputs(spark, data_dir)
+    w = open_warehouse(spark, "quarantine", "quality")
+    judged = w.replace(checks.broken_columns(_unioned(inputs), inputs.zones, inputs.payment_codes), "judged_trips")
+    w.replace(judged.where("broken_columns = array()").drop("broken_columns"), "clean_trips")
+    broken = w.replace(judged.where("broken_columns <> array()"), "quarantined_trips")
+    w.replace(broken.select("service_type", F.explode("broken_columns").alias("column_name"))
+              .groupBy("service_type", "column_name").agg(F.count("*").alias("trips")), "quarantine_summary")
+    return broken
+
+
 # --- full build and data tests ----------------------------------------------
 
 def build_models(spark: SparkSession, data_dir: str, label: str = "warehouse") -> tuple[Warehouse, BuiltWarehouse]:
@@ -187,45 +217,49 @@ def run_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.run_checks(built, expensive=False)
 
 
-def _built(spark: SparkSession, data_dir: str) -> BuiltWarehouse:
-    return build_models(spark, data_dir, "checks")[1]
+def _models(spark: SparkSession, data_dir: str) -> BuiltWarehouse:
+    """Every model as a plan, so that a single check computes only what it reads and stores nothing."""
+    inputs = warehouse_inputs(spark, data_dir)
+    stg_green, stg_yellow, zones = wh.stage_green(inputs.green), wh.stage_yellow(inputs.yellow), wh.dim_zones(inputs.zones)
+    enriched = wh.trips_enriched(wh.trips_unioned(stg_green, stg_yellow), inputs.payment_codes)
+    fact = wh.fact_trips(enriched, zones)
+    return BuiltWarehouse(
+        stg_green=stg_green, stg_yellow=stg_yellow, int_trips=enriched, fct_trips=fact, dim_zones=zones,
+        dim_vendors=wh.dim_vendors(fact), revenue=wh.monthly_zone_revenue(fact), payment_codes=inputs.payment_codes,
+    )
 
 
 def staging_not_null_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    inputs = warehouse_inputs(spark, data_dir)
-    return checks.not_null_counts(
-        {"stg_green_tripdata": wh.stage_green(inputs.green), "stg_yellow_tripdata": wh.stage_yellow(inputs.yellow)},
-        checks.STAGING_REQUIRED,
-    )
+    return checks.staging_not_null_checks(_models(spark, data_dir))
 
 
 def trip_not_null_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checks.trip_not_null_checks(_built(spark, data_dir))
+    return checks.trip_not_null_checks(_models(spark, data_dir))
 
 
 def duplicate_trip_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expensive trip_id uniqueness tests, switched on."""
-    return checks.duplicate_trip_ids(_built(spark, data_dir), expensive=True)
+    return checks.duplicate_trip_ids(_models(spark, data_dir), expensive=True)
 
 
 def unexpected_service_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checks.unexpected_service_types(_built(spark, data_dir))
+    return checks.unexpected_service_types(_models(spark, data_dir))
 
 
 def fact_orphan_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checks.fact_orphan_locations(_built(spark, data_dir))
+    return checks.fact_orphan_locations(_models(spark, data_dir))
 
 
 def revenue_key_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checks.revenue_key_duplicates(_built(spark, data_dir))
+    return checks.revenue_key_duplicates(_models(spark, data_dir))
 
 
 def dimension_key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checks.dimension_key_checks(_built(spark, data_dir))
+    return checks.dimension_key_checks(_models(spark, data_dir))
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checks.revenue_reconciliation(_built(spark, data_dir))
+    return checks.revenue_reconciliation(_models(spark, data_dir))
 
 
 FRESHNESS_AS_OF = dt.datetime(2021, 1, 2)
@@ -306,12 +340,12 @@ def approx_distinct_pickup_locations(spark: SparkSession, data_dir: str) -> Data
 
 
 def _yellow_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed yellow files registered as the catalog table ``taxi.yellow_tripdata``.
+    """The landed yellow files registered as the catalog view ``taxi_landed.yellow_tripdata``.
 
-    Registering points the table at the files in place; no rows are copied.
+    Registering points the view at the files in place; no rows are copied.
     """
     configure(spark)
-    w = Warehouse(spark, new_run_dir(spark, "yellow-table"), "taxi")
+    w = Warehouse(spark, new_run_dir(spark, "yellow-table"), "taxi_landed")
     return w.register("yellow_tripdata", table_path(data_dir, "yellow_trips"))
 
 
@@ -426,6 +460,23 @@ def load_green_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_all_months_twice(spark, data_dir, "green")
 
 
+def load_landed_csv_files(spark: SparkSession, folder: str, root: str | None = None, passes: int = 2) -> DataFrame:
+    """Load all landed monthly CSV files of both services, ``passes`` times, and report each load.
+
+    The loaded tables stay under ``root``; a later run with the same root
+    inserts only rows it has not seen.  Returns (load_pass, filename,
+    rows_read, rows_inserted).
+    """
+    configure(spark)
+    root = root or new_run_dir(spark, "landed-csv")
+    rows = []
+    for load_pass in range(1, passes + 1):
+        for service in ("green", "yellow"):
+            for r in loader.load_folder(loader.MonthlyLoader(spark, service, f"{root}/{service}"), folder):
+                rows.append((load_pass, r.file.removesuffix(".gz"), r.rows_read, r.rows_inserted))
+    return spark.createDataFrame(rows, "load_pass int, filename string, rows_read bigint, rows_inserted bigint")
+
+
 def count_rows_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per green 2020 monthly file (0 for an empty month) plus the year's total."""
     return reports.monthly_file_row_counts(_green(spark, data_dir), "green", 2020)
@@ -452,7 +503,7 @@ def _file_month(col: str = "source_file"):
 def refresh_fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """First run over the 2019 files, then an incremental run over all files."""
     inputs = warehouse_inputs(spark, data_dir)
-    w = open_warehouse(spark, "refresh-fact")
+    w = open_warehouse(spark, "refresh-fact", EXAMPLES)
     first = _fact_of_files(inputs, F.year(_file_month()) == 2019)
     incremental.refresh_fact(w, FCT_TRIPS, first)
     return incremental.refresh_fact(w, FCT_TRIPS, wh.fact_from_raw(inputs))
@@ -468,15 +519,26 @@ def late_arriving_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     mark that excluded them.
     """
     inputs = warehouse_inputs(spark, data_dir)
-    w = open_warehouse(spark, "late-trips")
+    w = open_warehouse(spark, "late-trips", EXAMPLES)
     stored = incremental.refresh_fact(w, FCT_TRIPS, _fact_of_files(inputs, F.year(_file_month()) == 2019))
     return incremental.skipped_summary(stored, wh.fact_from_raw(inputs))
 
 
+def backfill_fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair a fact that was refreshed after 2019 and then with all files: its trips
+    per service and month before, added and after."""
+    inputs = warehouse_inputs(spark, data_dir)
+    w = open_warehouse(spark, "backfill-fact", EXAMPLES)
+    w.replace(_fact_of_files(inputs, F.year(_file_month()) == 2019), FCT_TRIPS)
+    full = w.replace(wh.fact_from_raw(inputs), "fct_trips_full")
+    incremental.refresh_fact(w, FCT_TRIPS, full)
+    return incremental.backfill_fact(w, FCT_TRIPS, full)
+
+
 def upsert_fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact of files 2019-01..06, merged with the full fact's June-July 2019 pickups."""
     inputs = warehouse_inputs(spark, data_dir)
-    w = open_warehouse(spark, "upsert-fact")
+    w = open_warehouse(spark, "upsert-fact", EXAMPLES)
     target = _fact_of_files(inputs, _file_month() <= F.lit(dt.date(2019, 6, 1)))
     w.replace(target, FCT_TRIPS)
     batch = filter_time_range(wh.fact_from_raw(inputs), "pickup_datetime", dt.datetime(2019, 6, 1), dt.datetime(2019, 8, 1))
@@ -487,7 +549,7 @@ def fact_add_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """As :func:`upsert_fact_trips`, with the stored fact lacking the duration and
     payment label; the merge appends those two columns."""
     inputs = warehouse_inputs(spark, data_dir)
-    w = open_warehouse(spark, "fact-add-columns")
+    w = open_warehouse(spark, "fact-add-columns", EXAMPLES)
     target = _fact_of_files(inputs, _file_month() <= F.lit(dt.date(2019, 6, 1)))
     w.replace(target.drop("trip_duration_minutes", "payment_type_description"), FCT_TRIPS)
     batch = filter_time_range(wh.fact_from_raw(inputs), "pickup_datetime", dt.datetime(2019, 6, 1), dt.datetime(2019, 8, 1))

@@ -1,8 +1,7 @@
 """Joins to lookups and dimensions.
 
-Lookups (zones, payment codes) are broadcast only after their row count is
-checked against a bound; larger inputs fall back to a shuffled join, which
-adaptive execution may still convert at run time.
+No join carries a broadcast hint.  Spark knows the size in bytes of a lookup's
+files, broadcasts it below the session's threshold and shuffles above it.
 """
 
 from __future__ import annotations
@@ -10,27 +9,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``F.broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
-
-    The check runs a count limited to ``max_rows + 1`` rows, so it costs little
-    even when the input turns out to be large.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def join_dimension(fact: DataFrame, dim: DataFrame, on: Column | str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Equi-join a fact to a size-checked dimension."""
-    return fact.join(bounded_broadcast(dim), on, how)
-
 
 def _role(dim: DataFrame, key: str, prefix: str, cols: Sequence[str]) -> DataFrame:
     return dim.select(F.col(key).alias(f"__{prefix}key"), *[F.col(c).alias(f"{prefix}{c}") for c in cols])
@@ -51,10 +32,9 @@ def join_roles(
     so on.  ``how='left'`` keeps every fact row; ``'inner'`` drops rows with no
     match in any role.
     """
-    small = bounded_broadcast(dim.select(key, *cols))
     out = fact
     for fact_col, prefix in roles:
-        side = _role(small, key, prefix, cols)
+        side = _role(dim, key, prefix, cols)
         out = out.join(side, out[fact_col] == side[f"__{prefix}key"], how).drop(f"__{prefix}key")
     return out
 
@@ -82,7 +62,7 @@ def lookup_with_default(
     The key column is replaced by its defaulted value, and an unmatched code
     keeps its row with ``label_default`` as its label.
     """
-    small = bounded_broadcast(lookup.select(F.col(lookup_key).alias("__lk"), F.col(label).alias("__label")))
+    small = lookup.select(F.col(lookup_key).alias("__lk"), F.col(label).alias("__label"))
     keyed = df.withColumn(key, F.coalesce(F.col(key), F.lit(key_default)))
     joined = keyed.join(small, keyed[key] == small["__lk"], "left")
     return joined.withColumn(out_label, F.coalesce(F.col("__label"), F.lit(label_default))).drop("__lk", "__label")

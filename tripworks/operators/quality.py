@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripworks.operators.joins import bounded_broadcast
 
 
 class ContractError(ValueError):
@@ -57,7 +56,7 @@ def check_relationship(child: DataFrame, col: str, parent: DataFrame, field: str
     one row per distinct key rather than every child row.
     """
     keys = child.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).cast(T.LongType()).alias(name))
-    parents = bounded_broadcast(parent.select(F.col(field).alias("__pk")).where(F.col("__pk").isNotNull()).distinct())
+    parents = parent.select(F.col(field).alias("__pk")).where(F.col("__pk").isNotNull()).distinct()
     return keys.join(parents, keys[col] == parents["__pk"], "left_anti")
 
 

@@ -8,44 +8,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _order_columns(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], tie_break: bool) -> list[str]:
-    order = list(order_by)
-    if tie_break:
-        order += [c for c in df.columns if c not in keys]
-    return order
-
-
-def dedupe_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], tie_break: bool = True,
-                 method: str = "aggregate") -> DataFrame:
+def dedupe_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], tie_break: bool = True) -> DataFrame:
     """Keep the first row per key combination, ordering by ``order_by``
     ascending with NULLs last.
 
     NULL keys form their own group.  With ``tie_break`` the remaining columns
     (in table order, ascending, NULLs last) settle ties, so reruns and task
-    retries keep the same row.
-
-    ``method='aggregate'`` (the default) takes ``min_by`` of the row under that
-    ordering in a grouped aggregation.  Each task first reduces its own rows
-    per key before the shuffle, so a key or a block of repeated rows holding
-    a large share of the table costs one row per task, not one huge group in
-    a single task.  ``method='window'`` ranks with ``row_number()`` instead:
-    one sort fewer when keys are known to be evenly spread, but every row of a
-    key meets in one task.
+    retries keep the same row.  Each task keeps only its own first row of a key
+    before the shuffle, so a key that holds a large share of the table costs
+    one row per task.
     """
-    order = _order_columns(df, keys, order_by, tie_break)
-    if method == "window":
-        w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in order])
-        return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
-    if method != "aggregate":
-        raise ValueError(f"unknown method {method!r}")
-    others = [c for c in df.columns if c not in keys]
-    # (is NULL, value) per column sorts NULLs after every value.
-    rank = F.struct(*[F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v")).alias(f"o{i}")
-                      for i, c in enumerate(order)])
-    if set(others) <= set(order):
-        # The ordering already carries every non-key column, so the least
-        # ordering value is the row itself: one copy per buffer, not two.
-        best = df.groupBy(*keys).agg(F.min(rank).alias("__best"))
-        return best.select(*[c if c in keys else F.col(f"__best.o{order.index(c)}.v").alias(c) for c in df.columns])
-    best = df.groupBy(*keys).agg(F.min_by(F.struct(*others), rank).alias("__best"))
-    return best.select(*keys, "__best.*").select(*df.columns)
+    order = list(order_by)
+    if tie_break:
+        order += [c for c in df.columns if c not in keys and c not in order]
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in order])
+    return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")

@@ -114,6 +114,31 @@ def revenue_key_duplicates(b: BuiltWarehouse) -> DataFrame:
     return check_unique_combination(b.revenue, REVENUE_KEY)
 
 
+# Documented codes of the trip records.
+TRIP_DOMAINS = {"vendor_id": [1, 2, 4], "rate_code_id": [1, 2, 3, 4, 5, 6], "store_and_fwd_flag": ["Y", "N"], "trip_type": [1, 2]}
+
+
+def broken_columns(trips: DataFrame, zones: DataFrame, payment_codes: DataFrame) -> DataFrame:
+    """``trips`` with ``broken_columns``, the names of columns whose value is outside its domain.
+
+    Locations and payment types must be in their lookups.  NULL passes, except
+    in the pickup time and the total amount.
+    """
+    def known(df: DataFrame, lookup: DataFrame, key: str, columns: list[str]) -> DataFrame:
+        for c in columns:
+            keys = lookup.select(F.col(key).alias(f"__{c}")).distinct()
+            df = df.join(keys, df[c] == keys[f"__{c}"], "left")
+        return df
+
+    looked_up = ["pickup_location_id", "dropoff_location_id", "payment_type"]
+    checked = known(known(trips, zones, "locationid", looked_up[:2]), payment_codes, "payment_type", looked_up[2:])
+    broken = {c: ~F.col(c).isin(values) for c, values in TRIP_DOMAINS.items()}
+    broken |= {c: F.col(c).isNotNull() & F.col(f"__{c}").isNull() for c in looked_up}
+    broken |= {c: F.col(c).isNull() for c in ("pickup_datetime", "total_amount")}
+    names = F.array_compact(F.array(*[F.when(broken[c], F.lit(c)) for c in trips.columns if c in broken]))
+    return checked.select(*trips.columns, names.alias("broken_columns"))
+
+
 def revenue_reconciliation(b: BuiltWarehouse) -> DataFrame:
     """Per service: fact totals and trip counts against the monthly revenue rows."""
     fact = b.fct_trips.groupBy("service_type").agg(
@@ -140,6 +165,15 @@ def source_freshness(sources: dict[str, tuple[DataFrame, str]], as_of: dt.dateti
     ])
 
 
+def row_tests(model: str, df: DataFrame, required: list[str]) -> DataFrame:
+    """Not-null tests of ``required`` and the service-type test of one table, in one pass over it."""
+    failing = {("not_null", c): F.count_if(F.col(c).isNull()) for c in required}
+    failing["accepted_values", "service_type"] = F.count_if(~F.col("service_type").isin(*ACCEPTED_SERVICES))
+    one = df.agg(F.array(*[F.struct(F.lit(test).alias("test"), F.lit(model).alias("model"), F.lit(c).alias("column_name"),
+                                    n.alias("failing_rows")) for (test, c), n in failing.items()]).alias("tests"))
+    return one.select(F.inline("tests"))
+
+
 def run_checks(b: BuiltWarehouse, expensive: bool = False) -> DataFrame:
     """Every data test as (test, model, column_name, failing_rows, status)."""
     def tagged(df: DataFrame, test: str) -> DataFrame:
@@ -149,14 +183,14 @@ def run_checks(b: BuiltWarehouse, expensive: bool = False) -> DataFrame:
         return df.agg(F.coalesce(F.sum("occurrences"), F.lit(0)).cast(T.LongType()).alias("failing_rows")).select(
             F.lit(test).alias("test"), F.lit(model).alias("model"), F.lit(column).alias("column_name"), "failing_rows")
 
+    revenue_required = [*REVENUE_KEY, "revenue_monthly_total_amount", "total_monthly_trips"]
     parts = [
         tagged(staging_not_null_checks(b), "not_null"),
-        tagged(trip_not_null_checks(b), "not_null"),
-        tagged(not_null_counts({"fct_monthly_zone_revenue": b.revenue}, REVENUE_KEY + ["revenue_monthly_total_amount", "total_monthly_trips"]), "not_null"),
+        row_tests("int_trips", b.int_trips, TRIP_REQUIRED),
+        row_tests("fct_trips", b.fct_trips, TRIP_REQUIRED),
+        row_tests("fct_monthly_zone_revenue", b.revenue, revenue_required),
         dimension_key_checks(b).select("test", "model", "column_name", "failing_rows"),
     ]
-    for model, df in [("int_trips", b.int_trips), ("fct_trips", b.fct_trips), ("fct_monthly_zone_revenue", b.revenue)]:
-        parts.append(counted(check_accepted_values(df, "service_type", ACCEPTED_SERVICES), "accepted_values", model, "service_type"))
     for col in ["pickup_location_id", "dropoff_location_id"]:
         parts.append(counted(check_relationship(b.fct_trips, col, b.dim_zones, "location_id"), "relationships", "fct_trips", col))
     parts.append(counted(revenue_key_duplicates(b), "unique_combination_of_columns", "fct_monthly_zone_revenue", ",".join(REVENUE_KEY)))

@@ -1,7 +1,7 @@
 """Incremental maintenance of the stored trip fact.
 
 - :func:`refresh_fact` adds only trips picked up after the stored fact's
-  latest pickup (a high-water mark) and merges them on ``trip_id``.  The mark
+  latest pickup (a high-water mark).  The mark
   is strict and shared by both services: late or equal pickups wait for a
   full rebuild, and one far-future pickup blocks later loads.  A missing or
   empty table counts as a first run and is built whole.
@@ -10,7 +10,7 @@
 - :func:`upsert_fact` merges any batch on ``trip_id``: matches are replaced,
   the rest inserted, and batch columns the table lacks are appended.
 
-Both write the merged table to a new folder and repoint the table name.
+An upsert writes the merged table to a new folder and repoints the table name.
 """
 
 from __future__ import annotations
@@ -33,19 +33,22 @@ def upsert_fact(w: Warehouse, name: str, batch: DataFrame, key: str = FACT_KEY)
     """Merge ``batch`` into table ``name`` on ``key``; a missing table is created from the batch."""
     if not w.exists(name):
         return w.replace(batch, name)
-    return w.replace(merge_upsert(w.table(name), batch, key), name)
+    stored = w.replace(batch, f"{name}_batch")  # the merge reads it twice
+    return w.replace(merge_upsert(w.table(name), stored, key), name)
 
 
-def refresh_fact(w: Warehouse, name: str, fact: DataFrame, ts: str = "pickup_datetime", key: str = FACT_KEY) -> DataFrame:
-    """Incremental run: rows of ``fact`` later than the table's latest ``ts``, merged on ``key``."""
+def refresh_fact(w: Warehouse, name: str, fact: DataFrame, ts: str = "pickup_datetime") -> DataFrame:
+    """Incremental run: add the rows of ``fact`` later than the table's latest ``ts``.
+
+    The trip key contains the pickup time, so no such row has a match in the
+    table.  They are appended, and stored rows aren't read again.
+    """
     if not w.exists(name):
         return w.replace(fact, name)
     current = w.table(name)
-    if current.limit(1).count() == 0:
+    if current.isEmpty():
         return w.replace(fact, name)
-    delta = after_high_water_mark(fact, current, ts)
-    return w.replace(merge_upsert(current, delta, key), name)
-
+    return w.append(after_high_water_mark(fact, current, ts), name)
 
 
 def _mark(current: DataFrame, ts: str) -> F.Column | None:
@@ -85,3 +88,20 @@ def skipped_summary(current: DataFrame, fact: DataFrame, ts: str = "pickup_datet
     )
     high = mark if mark is not None else F.lit(None).cast(current.schema[ts].dataType)
     return summary.withColumn("high_water_mark", high)
+
+
+def backfill_fact(w: Warehouse, name: str, full: DataFrame, ts: str = "pickup_datetime", key: str = FACT_KEY) -> DataFrame:
+    """Bring table ``name`` to what a full build gives: ``full``, and any trip that only the table has.
+
+    Returns (service_type, pickup_month, trips_before, trips_added,
+    trips_after).  A second backfill adds nothing.
+    """
+    def counted(df: DataFrame, as_name: str) -> DataFrame:
+        return df.select("service_type", month_start(F.col(ts)).alias("pickup_month"), F.lit(as_name).alias("what"))
+
+    before = w.table(name)
+    added = anti_join(full, before.select(key), key)
+    after = w.replace(merge_upsert(before, full, key), name)
+    rows = counted(before, "before").union(counted(added, "added")).union(counted(after, "after"))
+    return rows.groupBy("service_type", "pickup_month").agg(
+        *[F.count_if(F.col("what") == what).alias(f"trips_{what}") for what in ("before", "added", "after")])

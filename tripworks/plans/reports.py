@@ -1,8 +1,7 @@
 """Named reports over the raw trip feeds and the zone lookup.
 
 Dates, thresholds and zone choices are parameters.  Every report is a single
-lazy plan: filters and projections reach the Parquet scan, lookups are
-broadcast after a size check, and "the top row" is a ``TakeOrderedAndProject``
+lazy plan: filters and projections reach the Parquet scan, and "the top row" is a ``TakeOrderedAndProject``
 so each task keeps only its own best candidate.
 """
 
@@ -18,7 +17,6 @@ from pyspark.sql import types as T
 from tripworks.functions.casts import whole_number_or_null
 from tripworks.functions.timefns import day_of
 from tripworks.operators.aggregates import approx_count_distinct, count_distinct, count_rows
-from tripworks.operators.joins import bounded_broadcast
 from tripworks.operators.ordering import top_k
 from tripworks.operators.relational import filter_time_range, time_range
 
@@ -54,7 +52,7 @@ def top_pickup_zone(trips: DataFrame, zones: DataFrame, day: dt.date,
     """
     start = dt.datetime.combine(day, dt.time())
     on_day = filter_time_range(trips, ts, start, start + dt.timedelta(days=1))
-    z = bounded_broadcast(zones.select(F.col("locationid").alias("__loc"), F.col("zone").alias("pickup_zone")))
+    z = zones.select(F.col("locationid").alias("__loc"), F.col("zone").alias("pickup_zone"))
     joined = on_day.join(z, _zone_key("PULocationID") == F.col("__loc"), "inner")
     sums = joined.groupBy("pickup_zone").agg(F.sum("total_amount").alias("total_amount_sum"))
     return top_k(sums, [F.col("total_amount_sum").desc_nulls_last(), F.col("pickup_zone").asc_nulls_last()])
@@ -71,7 +69,7 @@ def top_tip_dropoff_zone(trips: DataFrame, zones: DataFrame, start: Any, end: An
     dropoff zone whose tips are all NULL ranks first, as NULL sorts first in
     descending order.
     """
-    z = bounded_broadcast(zones.select("locationid", "zone"))
+    z = zones.select("locationid", "zone")
     if pickup_zone is not None:
         names = z.where(F.col("zone") == pickup_zone).select("zone")
     else:
@@ -80,7 +78,7 @@ def top_tip_dropoff_zone(trips: DataFrame, zones: DataFrame, start: Any, end: An
     do = z.select(F.col("locationid").alias("__do"), F.col("zone").alias("dropoff_zone"))
     in_range = filter_time_range(trips, ts, start, end)
     joined = (
-        in_range.join(F.broadcast(pu), _zone_key("PULocationID") == F.col("__pu"), "inner")
+        in_range.join(pu, _zone_key("PULocationID") == F.col("__pu"), "inner")
         .join(do, _zone_key("DOLocationID") == F.col("__do"), "inner")
     )
     tips = joined.groupBy("dropoff_zone").agg(F.max("tip_amount").alias("max_tip"))

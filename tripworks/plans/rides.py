@@ -41,15 +41,27 @@ def feed_end(pages: DataFrame, page: str = "page", body: str = "body") -> DataFr
 
 
 def feed_pages(pages: DataFrame, page: str = "page", body: str = "body") -> DataFrame:
-    """The pages of the feed, each page once, in front of its end page."""
+    """The pages of the feed in front of its end page.
+
+    A page stored more than once counts once, with the body whose text sorts
+    first.
+    """
     once = pages.groupBy(F.col(page).alias("page")).agg(F.min(F.col(body)).alias("body"))
-    end = feed_end(pages, page, body).scalar()
+    end = feed_end(once).scalar()
     return once.where(F.col("page") < end)
 
 
 def page_records(pages: DataFrame, record_schema: T.StructType = RIDE_RECORD) -> DataFrame:
-    """One row per JSON record of each page, identical records kept, tagged with the page."""
-    parsed = pages.select("page", F.from_json(F.col("body"), T.ArrayType(record_schema)).alias("records"))
+    """One row per JSON record of each page, identical records kept, tagged with the page.
+
+    A page that isn't a JSON array of objects, such as a truncated one or an
+    error message, fails the job; its rides would be lost otherwise.
+    """
+    body = F.trim(F.regexp_replace("body", r"\s+", " "))
+    records = F.from_json(F.col("body"), T.ArrayType(record_schema), {"mode": "FAILFAST"})
+    readable = body.startswith("[") & F.coalesce(F.json_array_length("body") >= 0, F.lit(False))
+    failed = F.raise_error(F.concat(F.lit("not an array of rides: page "), F.col("page").cast("string")))
+    parsed = pages.select("page", F.when(readable, records).otherwise(failed.cast(T.ArrayType(record_schema))).alias("records"))
     return parsed.select("page", F.inline(F.col("records")))
 
 

@@ -7,8 +7,7 @@
     raw yellow -> stage_yellow -+          payment codes ^        zones ^          +-> monthly_zone_revenue
 
 Each model is a pure function of DataFrames.  Built as one lazy plan, the
-chain has two shuffles (the dedupe aggregate and the revenue aggregate); the
-lookups are broadcast after a size check.  ``build_warehouse`` stores the
+chain has two shuffles, for the deduplication and the revenue.  ``build_warehouse`` stores the
 reused models so the dimensions, the report and the checks read the fact
 once instead of recomputing it.
 """
@@ -132,9 +131,7 @@ def trips_enriched(unioned: DataFrame, payment_codes: DataFrame) -> DataFrame:
 
     The trip key is (vendor, pickup second, pickup zone, service).  The row
     with the earliest dropoff wins, a NULL dropoff last; remaining ties are
-    settled on the other columns so the choice is stable across runs.  The
-    dedupe is a grouped aggregation with map-side partial combine, so a hot
-    key or a block of repeated rows never gathers in one task.  A NULL
+    settled on the other columns so the choice is stable across runs.  A NULL
     payment code becomes 0 and an unlisted code is labelled 'Unknown'.
     """
     deduped = dedupe_first(unioned, TRIP_KEY, ["dropoff_datetime"])
@@ -280,6 +277,49 @@ def trips_by_hour_of_day(fact: DataFrame) -> DataFrame:
     )
 
 
+def quarterly_revenue_growth(fact: DataFrame) -> DataFrame:
+    """Trips and revenue per service and calendar quarter, with growth over a year in percent.
+
+    The year-ago quarter is found by its date, so a missing quarter gives NULL
+    rather than the one before it.  Trips without a pickup time are left out.
+    """
+    quarter = F.date_trunc("quarter", F.col("pickup_datetime")).cast("date")
+    now = fact.where("pickup_datetime IS NOT NULL").groupBy("service_type", quarter.alias("quarter_start")).agg(
+        F.count(F.lit(1)).alias("trips"), F.sum("total_amount").cast(MONEY_SUM).alias("revenue"))
+    ago = now.select("service_type", F.add_months("quarter_start", 12).alias("quarter_start"),
+                     F.col("trips").alias("trips_year_ago"), F.col("revenue").alias("revenue_year_ago"))
+
+    def growth(name: str) -> F.Column:
+        value, earlier = F.col(name).cast("double"), F.col(f"{name}_year_ago").cast("double")
+        return F.when(earlier != 0, 100 * (value - earlier) / earlier).alias(f"{name}_growth_pct")
+
+    return now.join(ago, ["service_type", "quarter_start"], "left").select(
+        "service_type", "quarter_start", "trips", "trips_year_ago", growth("trips"),
+        "revenue", "revenue_year_ago", growth("revenue"))
+
+
+def route_travel_times(unioned: DataFrame, zones_dim: DataFrame) -> DataFrame:
+    """Exact median and 90th-percentile trip minutes per pair of locations.
+
+    Rows equal in all columns count once; trips that lack a time or end before
+    they begin are left out.  Trips are counted per pair and minute first, so
+    the ranking runs over a few counts per pair, however busy the route.
+    """
+    minutes = duration_minutes(F.col("pickup_datetime"), F.col("dropoff_datetime"))
+    pair = ["pickup_location_id", "dropoff_location_id"]
+    counts = (unioned.distinct().where("dropoff_datetime >= pickup_datetime")
+              .groupBy(*pair, minutes.alias("minutes")).agg(F.count(F.lit(1)).alias("n")))
+    within = Window.partitionBy(*pair)
+    ranked = counts.withColumns({"trips": F.sum("n").over(within), "so_far": F.sum("n").over(within.orderBy("minutes"))})
+
+    def reached(percent: int) -> F.Column:
+        return F.min(F.when(100 * F.col("so_far") >= percent * F.col("trips"), F.col("minutes"))).cast("bigint")
+
+    times = ranked.groupBy(*pair).agg(F.max("trips").alias("trips"), reached(50).alias("median_minutes"), reached(90).alias("p90_minutes"))
+    named = join_roles_left(times, zones_dim, "location_id", [(c, c.replace("location_id", "")) for c in pair], ["zone"])
+    return named.select(*pair, "pickup_zone", "dropoff_zone", "trips", "median_minutes", "p90_minutes")
+
+
 @dataclass
 class WarehouseInputs:
     """Raw inputs of the warehouse build."""

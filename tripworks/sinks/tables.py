@@ -1,21 +1,19 @@
 """Stored tables under one shared root.
 
-A :class:`Warehouse` maps table names to Parquet folders below its root and
-registers them in the session catalog as ``<schema>.<name>``, so SQL users
-and later jobs find them by name.  Writes replace a table in one job;
-Parquet offers no row-level update, so merges write a new version to a new
-folder and repoint the table (see ``tripworks.sinks.merge``).
-
-Which version is current is recorded under the warehouse's own root, in an
-append-only version log per table: one small file per version, written after
-the version's data has committed.  The newest entry wins, so a crash between
-the data write and the log append leaves the previous version current, and
-two warehouses with different roots never see each other's tables even when
-they publish the same catalog names.
+A :class:`Warehouse` keeps each table as a set of Parquet folders below its root
+and publishes it in the session catalog as the view ``<schema>.<name>``, so SQL
+users and later jobs find it by name.  Opened again on the same root, it has
+the same tables.
+
+Which folders make up a table is recorded in an append-only log, one small file
+per version, written after the data has been committed.  The newest entry wins.
+A crash before it leaves the previous version current, and readers of a
+version are never disturbed by the next one.
 """
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
@@ -24,12 +22,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def read_if_present(load, path: str) -> DataFrame | None:
+    """``load(path)``, or None when nothing has been written there; any other fault is raised."""
+    try:
+        return load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+class EntryLog:
+    """Small JSON records in the order they were added, one file each."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def entries(self) -> list[dict]:
+        rows = read_if_present(self.spark.read.schema("at string, entry string").json, self.path)
+        return [] if rows is None else [json.loads(r["entry"]) for r in sorted(rows.collect(), key=lambda r: r["at"])]
+
+    def add(self, **entry) -> None:
+        at = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        # One literal row built on the JVM, so no Python data is shipped for it.
+        row = self.spark.range(1).select(F.lit(at).alias("at"), F.lit(json.dumps(entry)).alias("entry"))
+        row.coalesce(1).write.mode("append").json(self.path)
+
+
 def _quote(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
 
 
 class Warehouse:
-    """Named Parquet tables under ``root``, registered in schema ``schema``."""
+    """Named Parquet tables under ``root``, published in schema ``schema``."""
 
     def __init__(self, spark: SparkSession, root: str, schema: str = "prod"):
         self.spark = spark
@@ -40,55 +66,48 @@ class Warehouse:
     def qualified(self, name: str) -> str:
         return f"{self.schema}.{name}"
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{self.schema}/{name}"
-
-    def new_version_path(self, name: str) -> str:
-        return f"{self.root}/{self.schema}/{name}__v{uuid.uuid4().hex[:10]}"
+    def _log(self, name: str) -> EntryLog:
+        return EntryLog(self.spark, f"{self.root}/{self.schema}/_versions/{name}")
 
-    def _log(self, name: str) -> str:
-        return f"{self.root}/{self.schema}/_versions/{name}"
-
-    def current_path(self, name: str) -> str | None:
-        """Folder of the newest committed version of ``name``, or None."""
-        try:
-            log = self.spark.read.schema("version string, path string").json(self._log(name))
-            row = log.agg(F.max_by("path", "version")).first()
-        except AnalysisException:
-            return None
-        return row[0] if row else None
+    def current_paths(self, name: str) -> list[str]:
+        """Folders of the newest committed version of ``name``; none if it has never been written."""
+        entries = self._log(name).entries()
+        return entries[-1]["paths"] if entries else []
 
     def exists(self, name: str) -> bool:
-        return self.current_path(name) is not None
+        return bool(self.current_paths(name))
 
     def table(self, name: str) -> DataFrame:
-        path = self.current_path(name)
-        if path is None:
+        paths = self.current_paths(name)
+        if not paths:
             raise LookupError(f"no table {self.qualified(name)} under {self.root}")
-        return self.spark.read.parquet(path)
+        return self.spark.read.parquet(*paths)
 
-    def _commit(self, name: str, path: str) -> None:
-        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        # One literal row built on the JVM, so no Python data is shipped for it.
-        entry = self.spark.range(1).select(F.lit(version).alias("version"), F.lit(path).alias("path"))
-        entry.coalesce(1).write.mode("append").json(self._log(name))
-
-    def register(self, name: str, path: str) -> DataFrame:
-        """Point table ``name`` at the Parquet folder ``path``."""
-        q = _quote(self.qualified(name))
-        self.spark.sql(f"DROP TABLE IF EXISTS {q}")
-        self.spark.sql(f"CREATE TABLE {q} USING parquet LOCATION '{path}'")
+    def register(self, name: str, *paths: str) -> DataFrame:
+        """Publish Parquet folders as the view ``name``, in one step.
+
+        A view of that name is replaced.  A table that this warehouse didn't
+        make is left alone, and the call fails.
+        """
+        rows = " UNION ALL ".join(f"SELECT * FROM parquet.`{path}`" for path in paths)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {_quote(self.qualified(name))} AS {rows}")
         return self.spark.table(self.qualified(name))
 
+    def _write(self, df: DataFrame, name: str, before: list[str], partition_by: list[str] | None = None) -> DataFrame:
+        path = f"{self.root}/{self.schema}/{name}__v{uuid.uuid4().hex[:10]}"
+        writer = df.write.mode("errorifexists")
+        (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
+        self._log(name).add(paths=[*before, path])
+        return self.register(name, *before, path)
+
     def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Full refresh: write ``df`` as the new content of ``name`` and return the stored table."""
-        path = self.new_version_path(name)
-        writer = df.write.mode("errorifexists").format("parquet")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.save(path)
-        self._commit(name, path)
-        return self.register(name, path)
+        return self._write(df, name, [], partition_by)
+
+    def append(self, df: DataFrame, name: str) -> DataFrame:
+        """Add rows with the table's columns, without rewriting those it has."""
+        before = self.current_paths(name)
+        return self._write(df.select(*self.table(name).columns) if before else df, name, before)
 
     def view(self, df: DataFrame, name: str) -> DataFrame:
         """Publish a transform by name without storing rows."""

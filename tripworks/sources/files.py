@@ -5,7 +5,6 @@ Monthly trip files are named ``<service>_tripdata_<YYYY>-<MM>.<ext>``.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -49,25 +48,25 @@ def select_monthly_files(raw: DataFrame, service: str, years: Iterable[int], mon
     return raw.where(F.col(source_file).isin(wanted)).withColumn("file_month", file_month(F.col(source_file)))
 
 
-def scan_parquet(spark: SparkSession, path_or_glob: str | Sequence[str]) -> DataFrame:
-    """One file, a folder or a glob as one table."""
-    paths = [path_or_glob] if isinstance(path_or_glob, str) else list(path_or_glob)
-    return spark.read.parquet(*paths)
+_WHOLE = {T.ByteType: 3, T.ShortType: 5, T.IntegerType: 10, T.LongType: 19}  # with their decimal digits
+_TIMES = (T.DateType, T.TimestampNTZType, T.TimestampType)
 
 
 def _wider(a: T.DataType, b: T.DataType) -> T.DataType:
-    """Common type of two columns: text if either is text, else the wider number."""
+    """The type that holds the values of both: the wider number, a time for dates and times, else text."""
     if a == b:
         return a
-    if isinstance(a, T.StringType) or isinstance(b, T.StringType):
-        return T.StringType()
-    order = [T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType]
-    rank = {t: i for i, t in enumerate(order)}
-    ra, rb = rank.get(type(a)), rank.get(type(b))
-    if ra is not None and rb is not None:
-        return a if ra >= rb else b
-    if isinstance(a, T.DecimalType) or isinstance(b, T.DecimalType):
+    kinds = {type(a), type(b)}
+    if kinds <= set(_WHOLE):
+        return max(a, b, key=lambda t: _WHOLE[type(t)])
+    if kinds <= {*_WHOLE, T.DecimalType}:
+        whole, scale = zip(*((t.precision - t.scale, t.scale) if isinstance(t, T.DecimalType) else (_WHOLE[type(t)], 0)
+                             for t in (a, b)), strict=True)
+        return T.DecimalType(max(whole) + max(scale), max(scale)) if max(whole) + max(scale) <= 38 else T.DoubleType()
+    if kinds <= {*_WHOLE, T.DecimalType, T.FloatType, T.DoubleType}:
         return T.DoubleType()
+    if kinds <= set(_TIMES) and kinds != {T.TimestampNTZType, T.TimestampType}:
+        return max(a, b, key=lambda t: _TIMES.index(type(t)))
     return T.StringType()
 
 
@@ -103,6 +102,9 @@ def scan_parquet_by_name(spark: SparkSession, paths: Sequence[str]) -> DataFrame
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+CSV_OPTIONS = {"header": "true", "enforceSchema": "true", "mode": "FAILFAST", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]"}
+
+
 def scan_csv_typed(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType) -> DataFrame:
     """CSV with a header line, fields mapped by position to ``schema``.
 
@@ -110,14 +112,7 @@ def scan_csv_typed(spark: SparkSession, paths: str | Sequence[str], schema: T.St
     as its column's type fails the load (``FAILFAST``).  Empty fields are NULL.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("enforceSchema", True)
-        .option("mode", "FAILFAST")
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
-        .csv(paths)
-    )
+    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(paths)
 
 
 def scan_csv_inferred(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -131,11 +126,6 @@ def scan_csv_inferred(spark: SparkSession, paths: str | Sequence[str]) -> DataFr
     )
 
 
-def with_file_name(df: DataFrame, name: str = "source_file") -> DataFrame:
-    """Tag rows with the name of the file they were read from."""
-    return df.withColumn(name, F.col("_metadata.file_name"))
-
-
 def count_rows_per_file(spark: SparkSession, paths: Sequence[str], header_lines: int = 1) -> DataFrame:
     """(file_name, rows): data lines per text file (header excluded), plus a grand
     total row with ``file_name`` NULL.
@@ -159,8 +149,3 @@ def bytes_per_file(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return lines.groupBy(F.col("_metadata.file_name").alias("file_name")).agg(
         F.sum(F.octet_length("value") + 1).cast(T.LongType()).alias("bytes")
     )
-
-
-def service_of(name: str) -> str | None:
-    m = re.match(MONTH_FILE, name)
-    return m.group(1) if m else None
