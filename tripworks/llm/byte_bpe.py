@@ -9,15 +9,16 @@ mergeable neighbours, so a pre-token of n bytes takes O(n log n), however long.
 from __future__ import annotations
 
 import base64
-import heapq
+from array import array
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 
-from tripworks.llm.pretokens import ChunkEncoder, pretokens
+from tripworks.llm.pretokens import ChunkEncoder
 from tripworks.llm.storage import prepare
 from tripworks.llm.words import slices
 
@@ -84,42 +85,44 @@ class ByteBpe:
         self.vocabulary = vocabulary
         self.whole = PerfectHash(vocabulary)
         self.ranks = {token: i for i, token in enumerate(vocabulary)}
-        self.chunks = ChunkEncoder(self._chunk)
-
-    def _chunk(self, chunk: str) -> bytes:
-        ids: list[int] = []
-        for pretoken in pretokens(chunk):
-            piece = pretoken.encode()
-            found = self.whole.find(piece)
-            if found >= 0:
-                ids.append(found)
-            else:
-                ids += self.merge(piece)
-        return np.array(ids, "<i4").tobytes()
+        self.chunks = ChunkEncoder(self._encode)
+
+    def _encode(self, pretoken: str) -> bytes:
+        piece = pretoken.encode()
+        found = self.whole.find(piece)
+        return array("i", [found] if found >= 0 else self.merge(piece)).tobytes()
 
     def merge(self, piece: bytes) -> list[int]:
         """Ids of a piece: the neighbours of lowest rank merge first, the leftmost of equal ones."""
-        n, ranks = len(piece), self.ranks
+        n, rank_of = len(piece), self.ranks.get
         after = list(range(1, n + 1))  # where the part that begins here ends
         before = list(range(-1, n - 1))
-        heap = [(r, i, i + 1, i + 2) for i in range(n - 1) if (r := ranks.get(piece[i : i + 2])) is not None]
-        heapq.heapify(heap)
+        rank = [rank_of(piece[i : i + 2], -1) for i in range(n - 1)] + [-1]  # of each part with the next one
+        heap = [r << 32 | i for i, r in enumerate(rank) if r >= 0]
+        heapify(heap)
         while heap:
-            _, start, middle, end = heapq.heappop(heap)
-            if after[start] != middle or after[middle] != end:
+            lowest = heappop(heap)
+            start = lowest & 0xFFFFFFFF
+            if rank[start] != lowest >> 32:
                 continue  # one of the two has merged since
-            after[start], after[middle] = end, -1
+            middle = after[start]
+            end = after[start] = after[middle]
+            rank[middle] = -1
             if end < n:
                 before[end] = start
-                far = after[end]
-                if (r := ranks.get(piece[start:far])) is not None:
-                    heapq.heappush(heap, (r, start, end, far))
+                rank[start] = r = rank_of(piece[start : after[end]], -1)
+                if r >= 0:
+                    heappush(heap, r << 32 | start)
+            else:
+                rank[start] = -1
             near = before[start]
-            if near >= 0 and (r := ranks.get(piece[near:end])) is not None:
-                heapq.heappush(heap, (r, near, start, end))
+            if near >= 0:
+                rank[near] = r = rank_of(piece[near:end], -1)
+                if r >= 0:
+                    heappush(heap, r << 32 | near)
         ids, i = [], 0
         while i < n:
-            ids.append(ranks[piece[i : after[i]]])
+            ids.append(self.ranks[piece[i : after[i]]])
             i = after[i]
         return ids
 
