@@ -166,12 +166,18 @@ FILE_MONTH = "CAST(strptime(regexp_extract(source_file, '_(\\d{4}-\\d{2})\\.', 1
 
 # Incremental fact refresh: a first run over the 2019 files, then every later
 # pickup of the full fact, merged on trip_id.
-REFRESH_FACT_TRIPS_SQL = "WITH " + trip_ctes("_first", f"year({FILE_MONTH}) = 2019") + ",\n" + trip_ctes("_all") + """,
-later AS (SELECT * FROM fact_all WHERE pickup_datetime > (SELECT max(pickup_datetime) FROM fact_first))
-SELECT * FROM fact_first WHERE trip_id NOT IN (SELECT trip_id FROM later)
-UNION ALL
-SELECT * FROM later
+_REFRESH_CTES = "WITH " + trip_ctes("_first", f"year({FILE_MONTH}) = 2019") + ",\n" + trip_ctes("_all") + """,
+later AS (SELECT * FROM fact_all WHERE pickup_datetime > (SELECT max(pickup_datetime) FROM fact_first)),
+refreshed AS (
+  SELECT * FROM fact_first WHERE trip_id NOT IN (SELECT trip_id FROM later)
+  UNION ALL
+  SELECT * FROM later
+)
 """
+REFRESH_FACT_TRIPS_SQL = _REFRESH_CTES + "SELECT * FROM refreshed"
+
+# Monthly revenue over the fact as the recurring runs leave it.
+REFRESHED_ZONE_REVENUE_SQL = _REFRESH_CTES + revenue_select("refreshed")
 
 # Trips of the full fact that a refresh over the 2019 fact leaves out: absent
 # by trip_id and not later than the stored latest pickup (or without one).

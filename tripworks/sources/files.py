@@ -105,7 +105,7 @@ def scan_parquet_by_name(spark: SparkSession, paths: Sequence[str]) -> DataFrame
 CSV_OPTIONS = {"header": "true", "enforceSchema": "true", "mode": "FAILFAST", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]"}
 
 
-def scan_csv_typed(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType) -> DataFrame:
+def scan_csv_typed(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType | str) -> DataFrame:
     """CSV with a header line, fields mapped by position to ``schema``.
 
     Header names are ignored (``enforceSchema``); any field that does not parse
