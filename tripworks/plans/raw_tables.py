@@ -11,13 +11,16 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripworks.sinks.tables import Warehouse
-from tripworks.sources.files import MissingFileError, file_month, scan_parquet_by_name
+from tripworks.sinks.tables import EntryLog, Warehouse, read_if_present
+from tripworks.sources.catalog import list_files
+from tripworks.sources.files import MissingFileError, file_month, monthly_file_name, scan_csv_inferred, scan_parquet_by_name
 
 
 def month_list(years: list[int]) -> list[dt.date]:
@@ -26,10 +29,8 @@ def month_list(years: list[int]) -> list[dt.date]:
 
 def converted_months(spark: SparkSession, out: str) -> set[dt.date]:
     """Months already present under ``out`` (from file paths; no data is read)."""
-    try:
-        paths = spark.read.parquet(out).inputFiles()
-    except Exception:
-        return set()
+    stored = read_if_present(spark.read.parquet, out)
+    paths = [] if stored is None else stored.inputFiles()
     months = set()
     for p in paths:
         m = re.search(r"file_month=([0-9]{4})-([0-9]{2})-([0-9]{2})", p)
@@ -77,3 +78,57 @@ def build_raw_tables(spark: SparkSession, feeds: dict[str, DataFrame], root: str
     for r in reports[1:]:
         result = result.unionByName(r)
     return result
+
+
+_NAMES = {T.IntegerType: "bigint", T.LongType: "bigint", T.DoubleType: "double", T.TimestampType: "timestamp_ntz",
+          T.TimestampNTZType: "timestamp_ntz"}
+
+
+def convert_csv(spark: SparkSession, path: str, out: str) -> dict[str, list]:
+    """Write one CSV file as Parquet, with types that follow from its values.
+
+    Returns each column's type (bigint, double, timestamp_ntz or string) and
+    its number of filled values, in the file's order.
+    """
+    raw = scan_csv_inferred(spark, path)
+    types = {f.name: _NAMES.get(type(f.dataType), "string") for f in raw.schema}
+    typed, filled = raw.select(*[F.col(f"`{c}`").cast(t).alias(c) for c, t in types.items()]), Observation()
+    typed.observe(filled, *[F.count(F.col(f"`{c}`")).alias(c) for c in types]).write.parquet(out)
+    return {c: [t, filled.get[c]] for c, t in types.items()}
+
+
+def common_type(types: set[str]) -> str:
+    """The type of a column whose files have ``types``: whole numbers among others are numbers, other mixes text."""
+    if len(types) == 1:
+        return next(iter(types))
+    return "double" if types == {"bigint", "double"} else "string"
+
+
+def build_from_csv(w: Warehouse, landing: str, service: str, years: list[int]) -> DataFrame:
+    """Convert the landed CSV files of ``years`` and replace ``<service>_tripdata`` with all of them.
+
+    Files converted by an earlier run are skipped; a missing month fails the
+    job.  Columns match by name; files in which a column is empty have no say
+    in its type.  Returns (table_name, column_name, data_type, filled_rows).
+    """
+    log = EntryLog(w.spark, f"{w.root}/converted/{service}/_log")
+    done = {entry["file"]: entry for entry in log.entries()}
+    landed = {r["file_name"].removesuffix(".gz"): r["path"] for r in list_files(w.spark, landing, f"{service}_tripdata_*.csv*").collect()}
+    wanted = [monthly_file_name(service, m.year, m.month, ".csv") for m in month_list(years)]
+    if missing := [name for name in wanted if name not in done and name not in landed]:
+        raise MissingFileError(f"no file for {missing}")
+    for name in wanted:
+        if name not in done:
+            out = f"{w.root}/converted/{service}/{name.removesuffix('.csv')}-{uuid.uuid4().hex[:8]}"
+            done[name] = {"file": name, "path": out, "columns": convert_csv(w.spark, landed[name], out)}
+            log.add(**done[name])
+    files = [done[name] for name in wanted]
+    columns = dict.fromkeys(c for f in files for c in f["columns"])
+    for c in columns:
+        seen = {f["columns"][c][0] for f in files if c in f["columns"] and f["columns"][c][1]}
+        columns[c] = common_type(seen or {"string"})
+    frames = [w.spark.read.parquet(f["path"]).select(*[F.col(f"`{c}`").cast(columns[c]).alias(c) for c in f["columns"]]) for f in files]
+    table = f"{service}_tripdata"
+    w.replace(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames).select(*[f"`{c}`" for c in columns]), table)
+    rows = [(table, c, t, sum(f["columns"][c][1] for f in files if c in f["columns"])) for c, t in columns.items()]
+    return w.spark.createDataFrame(rows, "table_name string, column_name string, data_type string, filled_rows bigint")
