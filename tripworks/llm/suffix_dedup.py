@@ -29,6 +29,7 @@ from tripworks.llm.storage import Scratch, prepare
 from tripworks.llm.words import SpanHashes, mix, slices, utf8
 
 ANCHOR_BYTES = 32
+ANCHORED_BYTES = 1 << 19  # text searched for anchors at once; each byte takes over a hundred in arrays
 STEP = 8  # bytes that multikey quicksort compares at a time
 SHALLOW = 64
 GROUP_ROWS = 20_000  # anchors with equal first bytes that one task sorts; larger groups are counted window by window
@@ -143,7 +144,7 @@ def _anchors(docs: DataFrame, length: int) -> DataFrame:
     span = length - ANCHOR_BYTES + 1
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, size=ANCHORED_BYTES):
             data, offsets = utf8(batch.column("text"))
             if len(data) < length:
                 continue
@@ -201,7 +202,7 @@ def _spans(rows: list[tuple]) -> pa.RecordBatch:
 def _counted_repeats(contexts: DataFrame, length: int) -> DataFrame:
     """The same spans for groups of any size: every string of ``length`` bytes around an anchor is counted by its hash."""
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "bytes"):
+        for batch in slices(batches, "bytes", ANCHORED_BYTES // 16):
             data, offsets = utf8(batch.column("bytes"))
             counts = np.maximum(np.diff(offsets) - length + 1, 0)
             row = np.repeat(np.arange(batch.num_rows), counts)

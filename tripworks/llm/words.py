@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 21  # texts are hashed in runs of about this many bytes
+SLICE_BYTES = 1 << 20  # texts are hashed in runs of about this many bytes
 
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -67,15 +67,15 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about ``SLICE_BYTES`` of text, or one longer row."""
+def slices(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds about ``size`` bytes of text, or one longer row."""
     for batch in batches:
         if batch.num_rows == 0:
             continue
         offsets = utf8(batch.column(text))[1]
         first = 0
         while first < batch.num_rows:
-            last = int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, "right")) - 1
+            last = int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1
             last = min(max(last, first + 1), batch.num_rows)
             yield batch.slice(first, last - first)
             first = last
