@@ -15,6 +15,7 @@ row is shuffled and memory doesn't grow with the input.
 from __future__ import annotations
 
 import heapq
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from tripworks.llm.byte_bpe import read_ranks
-from tripworks.llm.pretokens import SPLIT_PATTERN, ChunkEncoder
+from tripworks.llm.pretokens import SPLIT_PATTERN
 from tripworks.llm.storage import prepare
 from tripworks.llm.words import slices
 
@@ -122,17 +123,15 @@ def pack(docs: DataFrame, ranks_path: str, size: int = 1024, end_id: int = 0) ->
     ignored; an empty table gives no rows.
     """
     spark = prepare(docs.sparkSession)
-    vocabulary = spark.sparkContext.broadcast(read_ranks(spark, ranks_path))
+    ranks = {token: i for i, token in enumerate(read_ranks(spark, ranks_path))}
+    library = spark.sparkContext.broadcast(tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library = tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, special_tokens={},
-                                    mergeable_ranks={token: i for i, token in enumerate(vocabulary.value)})
-        chunks = ChunkEncoder(lambda chunk: np.array(library.encode_ordinary(chunk), "<i4").tobytes())
-        end = np.array([end_id], "<i4").tobytes()
+        encode = library.value.encode_ordinary
         sequences = _Sequences(size, TaskContext.get().partitionId())
         for batch in slices(batches):
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                sequences.add(doc_id, chunks.text(text or "") + end)
+                sequences.add(doc_id, array("i", [*encode(text or ""), end_id]).tobytes())
             yield sequences.batch()
         sequences.deal(len(sequences.rests))
         yield sequences.batch()
