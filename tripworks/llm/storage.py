@@ -8,8 +8,8 @@ from tripworks.session import configure, new_run_dir
 
 # Arrow batches are bounded by bytes as well as rows, so long texts cannot fill a Python worker.
 ARROW_SETTINGS = {
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
 }
 
 
