@@ -37,16 +37,34 @@ from tripworks.llm.storage import Scratch, prepare
 from tripworks.llm.words import Words, slices, utf8
 
 PIVOT_PASSES = 2
-FREQUENT_SHARE = 5000  # an n-gram is frequent when one document in so many holds it
+FREQUENT_ROWS = 1_000_000  # n-grams whose frequency is broadcast, 16 MB
 BLOCKS = 128
 
 
-def _frequent(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of frequent n-grams, sorted, and in how many documents they recur.
+Weights = tuple[np.ndarray, np.ndarray]  # frequent n-grams' hashes, sorted, and how frequent each is
 
-    Counts leave out n-grams seen once in a run of texts.  They only order the
-    columns.  At most ``FREQUENT_SHARE`` times the mean size of a document's
-    set can be frequent, whatever the number of documents.
+
+def _weights(counts: DataFrame, scratch: Scratch) -> Weights:
+    """The most frequent n-grams of ``counts`` (gram, docs): as low a frequency as keeps them within ``FREQUENT_ROWS``."""
+    counts = scratch.keep(counts.where("docs > 1"))
+    rows, least = 0, 2
+    for row in counts.groupBy("docs").count().orderBy(F.desc("docs")).toLocalIterator():
+        rows += row["count"]
+        if rows > FREQUENT_ROWS:
+            least = row["docs"] + 1
+            break
+    found = counts.where(F.col("docs") >= least).toArrow()
+    grams = found["gram"].to_numpy().view(np.uint64)
+    order = np.argsort(grams)
+    return grams[order], found["docs"].to_numpy()[order]
+
+
+def _order(docs: DataFrame, words: int, percent: int, scratch: Scratch) -> Weights:
+    """Frequencies that put common n-grams last in the shared order of the columns.
+
+    First come n-grams that recur within a run of texts, then those that many
+    documents still have among their rarest.  Only the order depends on these
+    counts, never a result.
     """
     def recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -55,17 +73,19 @@ def _frequent(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
             again = counts > 1
             yield pa.record_batch({"gram": values[again].view(np.int64), "docs": counts[again].astype(np.int64)})
 
-    total = docs.count()
-    found = (docs.select("text").mapInArrow(recurring, "gram long, docs long").groupBy("gram").agg(F.sum("docs").alias("docs"))
-             .where(F.col("docs") >= max(2, total // FREQUENT_SHARE)).toArrow())
-    grams = found["gram"].to_numpy().view(np.uint64)
-    order = np.argsort(grams)
-    return grams[order], found["docs"].to_numpy()[order]
+    near = docs.select("text").mapInArrow(recurring, "gram long, docs long").groupBy("gram").agg(F.sum("docs").alias("docs"))
+    first = _weights(near, scratch)
+    rarest = _rows(docs, words, percent, first).select(F.explode("rarest").alias("gram"))
+    second = _weights(rarest.groupBy("gram").agg(F.count("*").alias("docs")), scratch)
+    grams, which = np.unique(np.concatenate([first[0], second[0]]), return_inverse=True)
+    weights = np.zeros(len(grams), np.int64)
+    np.maximum.at(weights, which, np.concatenate([first[1], second[1]]))
+    return grams, weights
 
 
-def _rows(docs: DataFrame, words: int, percent: int) -> DataFrame:
+def _rows(docs: DataFrame, words: int, percent: int, order: Weights) -> DataFrame:
     """Per document: its set's size, 128-bit digest, counts by block of columns, and rarest n-grams in the shared order."""
-    frequent = docs.sparkSession.sparkContext.broadcast(_frequent(docs, words))
+    frequent = docs.sparkSession.sparkContext.broadcast(order)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams, weights = frequent.value
@@ -124,7 +144,7 @@ def _bounded(pairs: DataFrame, blocks: DataFrame, percent: int) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(bound, "a long, b long")
 
 
-def _linked(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+def _linked(pairs: DataFrame, docs: DataFrame, words: int, percent: int, scratch: Scratch) -> DataFrame:
     """Those of ``pairs`` (a, b) whose Jaccard similarity reaches the threshold, by exact overlap counts."""
     def product(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text_b"):
@@ -142,7 +162,7 @@ def _linked(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Data
             yield pa.record_batch({"a": a[linked], "b": b[linked]})
 
     wanted = Sieve(pairs.select(F.explode(F.array("a", "b")).alias("id")))
-    texts = docs.where(wanted.column("doc_id")).dropDuplicates(["doc_id"])
+    texts = scratch.keep(docs.where(wanted.column("doc_id")).dropDuplicates(["doc_id"]))
     with_b = pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
     both = with_b.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
     return both.select("a", "b", "text_a", "text_b").mapInArrow(product, "a long, b long")
@@ -161,7 +181,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     spark = prepare(docs.sparkSession)
     scratch = Scratch(spark, "near-duplicates")
     docs = docs.select("doc_id", "text")
-    rows = scratch.keep(_rows(docs, words, percent))
+    rows = scratch.keep(_rows(docs, words, percent, _order(docs, words, percent, scratch)))
     full = rows.where("n > 0 and doc_id is not null")
     classes = scratch.keep(full.groupBy("n", "d1", "d2").agg(F.min("doc_id").alias("id")))
 
@@ -172,7 +192,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     blocks = full.select("doc_id", "n", "blocks").join(classes.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
     blocks = scratch.keep(blocks.dropDuplicates(["doc_id"]))
 
-    edges, groups = None, None
+    edges, groups = None, classes.select(F.col("id").alias("node"), F.col("id").alias("component")).limit(0)
     left = entries.withColumn("group", F.col("id"))
     for turn in range(PIVOT_PASSES + 1):
         if turn:
@@ -193,7 +213,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         may &= (100 + percent) * most >= percent * (F.col("x_n") + F.col("n"))
         pairs = left.join(x, "gram").where(may).select(F.col("x_id").alias("a"), F.col("id").alias("b")).distinct()
         pairs = scratch.keep(_bounded(pairs, blocks, percent))
-        found = scratch.keep(_linked(pairs, docs, words, percent))
+        if pairs.isEmpty():
+            continue
+        found = scratch.keep(_linked(pairs, docs, words, percent, scratch))
         edges = found if edges is None else edges.union(found)
         groups = components(edges, scratch)
 
