@@ -45,21 +45,20 @@ def expand(turns: DataFrame) -> DataFrame:
     grows with the square of a conversation's length.
     """
     prepare(turns.sparkSession)
-    turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    role, text = (F.coalesce(c, F.lit("")) for c in ("role", "text"))
+    head, body = F.concat(F.lit(START), escape(role), F.lit("\n")), escape(text)  # once for each turn, not for each example
+    turn = F.struct("turn", role.alias("role"), text.alias("text"), head.alias("head"), body.alias("body"))
     whole = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    heads = F.transform("turns", lambda t: F.concat(F.lit(START), escape(t["role"]), F.lit("\n")))
-    bodies = F.transform("turns", lambda t: escape(t["text"]))
     ends = F.filter(F.sequence(F.lit(1), F.size("turns")), lambda i: (
         (F.element_at("turns", i)["role"] == "assistant") | (i == F.size("turns"))))
-    rows = whole.select("conv_id", "turns", heads.alias("heads"), bodies.alias("bodies"), F.posexplode(ends).alias("example", "end"))
-    written = F.zip_with("heads", "bodies", lambda head, body: F.concat(head, body, F.lit(END)))
-    context = F.concat(F.array_join(F.slice(written, F.lit(1), F.col("end") - 1), ""), F.element_at("heads", F.col("end")))
-    body = F.element_at("bodies", F.col("end"))
-    start = F.char_length("context").cast("long")
-    reply = F.when(F.element_at("turns", F.col("end"))["role"] == "assistant", F.char_length("body")).otherwise(0)
-    return rows.select("*", context.alias("context"), body.alias("body")).select(
-        "conv_id", "example", F.concat("context", "body", F.lit(END)).alias("text"),
-        start.alias("loss_start"), (start + reply).alias("loss_end"))
+    rows = whole.select("conv_id", "turns", F.posexplode(ends).alias("example", "end"))
+    last, before = F.element_at("turns", F.col("end")), F.slice("turns", F.lit(1), F.col("end") - 1)
+    context = F.array_join(F.transform(before, lambda t: F.concat(t["head"], t["body"], F.lit(END))), "")
+    written = F.concat(context, last["head"], last["body"], F.lit(END))
+    after = F.char_length(written).cast("long") - len(END)
+    reply = F.when(last["role"] == "assistant", F.char_length(last["body"])).otherwise(0)
+    return rows.select("conv_id", "example", written.alias("text"), (after - F.char_length(last["body"])).alias("loss_start"),
+                       (after - F.char_length(last["body"]) + reply).alias("loss_end"))
 
 
 def summarize(examples: DataFrame) -> DataFrame:
