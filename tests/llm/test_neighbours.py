@@ -1,6 +1,8 @@
 """Forest search against brute force."""
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
 from tripworks.llm.neighbours import nearest
 
@@ -38,6 +40,25 @@ def test_recall_on_spread_vectors(spark):
     assert got[3_000] == want[3_000]  # ties go to the smaller vec_id
 
 
+@pytest.mark.parametrize("centres", [0, 2_500])
+def test_recall_on_a_large_table(spark, centres):
+    """Evenly spread vectors, whose neighbours are hardly nearer than the rest, and vectors in tight groups."""
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(50_000, 48)).astype(np.float32)
+    if centres:
+        vectors = rng.normal(size=(centres, 48)).astype(np.float32)[np.arange(50_000) % centres] + vectors / 20
+    flat = pa.FixedSizeListArray.from_arrays(pa.array(vectors.ravel()), 48).cast(pa.list_(pa.float32()))
+    df = spark.createDataFrame(pa.table({"vec_id": np.arange(50_000), "embedding": flat})).repartition(4)
+    got = answers(nearest(df, df.where("vec_id % 125 = 0")))
+    asked = np.arange(0, 50_000, 125)
+    assert sorted(got) == asked.tolist()
+    distance = (vectors[asked] ** 2).sum(1)[:, None] + (vectors**2).sum(1) - 2 * vectors[asked] @ vectors.T
+    distance[np.arange(len(asked)), asked] = np.inf
+    want = np.argpartition(distance, 10, axis=1)[:, :10].tolist()
+    found = sum(len({i for i, _ in got[q]} & set(near)) for q, near in zip(asked.tolist(), want, strict=True))
+    assert found >= 0.9 * 10 * len(want)
+
+
 def test_few_and_odd_vectors(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(1, [1.0, 0.0]), (2, [0.0, 1.0]), (3, [1.0, 0.0]), (4, None), (5, []), (6, [0.0, 0.0]), (7, [nan, 1.0]),

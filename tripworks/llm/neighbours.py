@@ -9,11 +9,18 @@ are then computed exactly.
 
 The planes are fitted on a bounded sample.  Every vector is indexed, by a join
 on leaves; nothing but the planes and the sample's leaves is broadcast.
+
+How many leaves a query must open depends on the vectors.  Some queries are
+therefore compared with all vectors first, and the others open as many leaves
+as it takes to find nearly all of these true neighbours.  Where vectors are so
+evenly spread that this is a large part of the table, trees save no work, and
+every query is compared with all vectors, block by block.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -27,7 +34,10 @@ from tripworks.llm.storage import Scratch, prepare
 SAMPLE_ROWS = 50_000  # vectors that the planes are fitted on; their leaves grow with the table beyond it
 TREES = 12
 LEAF_ROWS = 24
-SEARCH_ROWS = 2_500  # sample vectors in the leaves that a query opens
+RECALL = 0.95  # share of the trial queries' true neighbours that lie in opened leaves
+TRIALS = 256  # queries compared with all vectors
+MAX_OPENED = 0.05  # share of the sample in opened leaves from which comparing blocks of vectors is quicker
+BLOCK_BYTES = 4 << 20  # vectors compared at once
 
 
 @dataclass
@@ -83,11 +93,14 @@ class Forest:
             node[row, tree] = children[at, right.astype(int)]
         return -node - 1
 
-    def search(self, margins: list[float], rows: int) -> list[int]:
-        """Leaves to open for a query, best first, until they hold ``rows`` sample vectors or none is left."""
+    def search(self, margins: list[float], rows: int) -> dict[int, int]:
+        """Leaves to open for a query, best first, until they hold ``rows`` sample vectors or none is left.
+
+        Each comes with the number of sample vectors in the leaves before it.
+        """
         queue = [(-np.inf, root) for root in self.roots]
         heapq.heapify(queue)
-        opened, seen = [], set()
+        opened, seen = {}, set()
         while queue and len(seen) < rows:
             worst, node = heapq.heappop(queue)
             while node >= 0:
@@ -95,11 +108,21 @@ class Forest:
                 near, far = (right, left) if margin > 0 else (left, right)
                 heapq.heappush(queue, (max(worst, abs(margin)), far))
                 node = near
-            opened.append(-node - 1)
+            opened[-node - 1] = len(seen)
             seen.update(self.leaves[-node - 1])
         return opened
 
 
+    def rows_needed(self, queries: np.ndarray, neighbours: list[np.ndarray], recall: float, most: int) -> int | None:
+        """Sample vectors to open per query to find the share ``recall`` of the given neighbours; None if over ``most``."""
+        needed = []
+        for query, near in zip(queries, neighbours, strict=True):
+            opened = self.search(self.margins(query).tolist(), most)
+            needed += [min(opened.get(leaf, most) for leaf in leaves) + 1 for leaves in self.leaves_of(near).tolist()]
+        rows = sorted(needed)[math.ceil(recall * len(needed)) - 1] if needed else 1
+        return rows if rows <= most else None
+
+
 def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1).astype(float)
 
@@ -113,7 +136,66 @@ def usable(vectors: DataFrame) -> DataFrame:
     return rows.where(F.size("embedding") == (sizes["size"] if sizes else 0))
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, search_rows: int = SEARCH_ROWS) -> DataFrame:
+def _blocks(vectors: DataFrame, key: str, values: str) -> DataFrame:
+    """Vectors packed into few rows: their first column's numbers and their embeddings, each as the bytes of an array."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, rows, size = [], [], 0
+        for batch in batches:
+            if batch.num_rows:
+                keys.append(batch.column(0).to_numpy())
+                rows.append(_matrix(batch.column(1)))
+                size += rows[-1].nbytes
+            if size >= BLOCK_BYTES:
+                yield pa.record_batch({key: [np.concatenate(keys).tobytes()], values: [np.concatenate(rows).tobytes()]})
+                keys, rows, size = [], [], 0
+        if size:
+            yield pa.record_batch({key: [np.concatenate(keys).tobytes()], values: [np.concatenate(rows).tobytes()]})
+
+    return vectors.mapInArrow(pack, f"{key} binary, {values} binary")
+
+
+def _compare_all(questions: DataFrame, points: DataFrame, k: int) -> DataFrame:
+    """(asked, point, score): the ``k`` nearest points of each question within each block of points, by comparing all."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for pair in batch.to_pylist():
+                asked, point = np.frombuffer(pair["asked"], np.int64), np.frombuffer(pair["point"], np.int64)
+                a, b = np.frombuffer(pair["a"]).reshape(len(asked), -1), np.frombuffer(pair["b"]).reshape(len(point), -1)
+                found = []
+                for start in range(0, len(a), 256):
+                    part = a[start : start + 256]
+                    sizes = (part**2).sum(1)[:, None] + (b**2).sum(1)
+                    rough = sizes - 2 * part @ b.T  # rounded otherwise than the score, so it only narrows the choice
+                    limits = np.partition(rough, min(k, len(b)) - 1, axis=1)[:, min(k, len(b)) - 1] + 1e-12 * sizes.max(1)
+                    for i, limit in enumerate(limits):
+                        near = np.flatnonzero(~(rough[i] > limit))
+                        apart = part[i] - b[near]
+                        score = np.sqrt(np.einsum("ij,ij->i", apart, apart))
+                        best = np.lexsort((point[near], score))[:k]
+                        found.append((np.full(len(best), asked[start + i]), point[near[best]], score[best]))
+                yield pa.record_batch(dict(zip(("asked", "point", "score"), map(np.concatenate, zip(*found, strict=True)), strict=True)))
+
+    pairs = _blocks(points.select("point", "embedding"), "point", "b").crossJoin(_blocks(questions.select("asked", "embedding"), "asked", "a"))
+    return pairs.mapInArrow(compare, "asked long, point long, score double")
+
+
+def _best(scored: DataFrame, k: int) -> DataFrame:
+    order = F.row_number().over(Window.partitionBy("asked").orderBy("score", "point"))
+    return scored.withColumn("nth", order).where(F.col("nth") <= k).drop("nth")
+
+
+def _rows_to_open(forest: Forest, exact: DataFrame, trial: DataFrame, points: DataFrame, recall: float, most: int) -> int | None:
+    """Sample vectors that queries must open, from the true neighbours ``exact`` of the queries in ``trial``."""
+    near = (exact.where("asked <> point").join(points, "point").groupBy("asked").agg(F.flatten(F.collect_list("embedding")).alias("near"))
+            .join(trial, "asked").select("embedding", "near").toArrow())
+    if not near.num_rows:
+        return 1
+    queries = _matrix(near["embedding"].combine_chunks())
+    neighbours = [np.array(x.as_py(), float).reshape(-1, queries.shape[1]) for x in near["near"]]
+    return forest.rows_needed(queries, neighbours, recall, most)
+
+
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, recall: float = RECALL) -> DataFrame:
     """The ``k`` nearest vectors found for each row of ``queries``: (query_id, rank, vec_id, score).
 
     Both tables have vec_id and embedding; other columns are ignored.  A query
@@ -122,6 +204,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, search_rows: in
     null, zero, not finite or of an unusual length take no part.  A query gets
     fewer rows only if there are fewer vectors; no vectors give an empty table.
 
+    About the share ``recall`` of the true neighbours is found, or all of them.
+
     Equal vectors are indexed and searched once.  Of these, only the ``k + 1``
     smallest vec_ids can be among anyone's nearest.
     """
@@ -135,11 +219,18 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, search_rows: in
     asked = scratch.keep(usable(queries).distinct().withColumnRenamed("vec_id", "query_id")
                          .join(points, "embedding").select("query_id", F.col("point").alias("asked"), "embedding"))
 
+    questions = scratch.keep(asked.select("asked", "embedding").dropDuplicates(["asked"]))
+    trial = scratch.keep(questions.orderBy(F.xxhash64("asked"), "asked").limit(TRIALS))
+    exact = scratch.keep(_best(_compare_all(trial, points, k + 1), k + 1))
+    if trial.count() < TRIALS:  # these are all
+        return _ranked(exact, asked, members, k)
+
     sample = points.orderBy(F.xxhash64("point"), "point").limit(SAMPLE_ROWS).select("embedding").toArrow()
-    schema = "query_id long, rank int, vec_id long, score double"
-    if not sample.num_rows:
-        return spark.createDataFrame([], schema)
-    forest = spark.sparkContext.broadcast(Forest.fit(_matrix(sample["embedding"].combine_chunks())))
+    fitted = Forest.fit(_matrix(sample["embedding"].combine_chunks()))
+    rows_opened = _rows_to_open(fitted, exact, trial, points, recall, int(MAX_OPENED * sample.num_rows))
+    if rows_opened is None:
+        return _ranked(_best(_compare_all(questions, points, k + 1), k + 1), asked, members, k)
+    forest = spark.sparkContext.broadcast(fitted)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -152,7 +243,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, search_rows: in
             for start in range(0, whole.num_rows, 64):
                 batch = whole.slice(start, 64)
                 margins = forest.value.margins(_matrix(batch.column("embedding")))
-                opened = [forest.value.search(m.tolist(), search_rows) for m in margins]
+                opened = [list(forest.value.search(m.tolist(), rows_opened)) for m in margins]
                 yield pa.record_batch({"leaf": np.concatenate(opened).astype(np.int64),
                                        "asked": np.repeat(batch.column("asked").to_numpy(), [len(o) for o in opened])})
 
@@ -163,14 +254,16 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, search_rows: in
                 yield pa.record_batch({"asked": batch.column("asked"), "point": batch.column("point"),
                                        "score": np.sqrt(np.einsum("ij,ij->i", apart, apart))})
 
-    questions = asked.select("asked", "embedding").dropDuplicates(["asked"])
     leaves = points.mapInArrow(index, "leaf long, point long")
     pairs = questions.mapInArrow(probe, "leaf long, asked long").join(leaves, "leaf").select("asked", "point").distinct()
     scored = (pairs.join(points.withColumnRenamed("embedding", "b"), "point")
               .join(questions.withColumnRenamed("embedding", "a"), "asked")
               .mapInArrow(measure, "asked long, point long, score double"))
-    best = F.row_number().over(Window.partitionBy("asked").orderBy("score", "point"))
-    scored = scored.withColumn("nth", best).where(F.col("nth") <= k + 1).drop("nth")
+    return _ranked(_best(scored, k + 1), asked, members, k)
+
+
+def _ranked(scored: DataFrame, asked: DataFrame, members: DataFrame, k: int) -> DataFrame:
+    """The ``k`` nearest vectors of each query, from the nearest distinct ones of each distinct query."""
     found = (asked.select("query_id", "asked").join(scored, "asked").join(members, "point")
              .where("vec_id <> query_id"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
