@@ -19,6 +19,8 @@ from tripworks.llm.quality_rules import keep_good
 from tripworks.llm.storage import Scratch, prepare
 from tripworks.llm.suffix_dedup import remove_repeats
 
+PASSAGE_BYTES = 200  # nearly every passage of over 50 words is longer, whatever the language
+
 
 def _with_text(edited: DataFrame, docs: DataFrame) -> DataFrame:
     """Edited documents with the columns of ``docs``; a count of characters follows the new text."""
@@ -44,8 +46,8 @@ def near_duplicate_stage(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def suffix_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, without passages of 400 bytes or more that occur elsewhere."""
-    return _with_text(remove_repeats(docs), docs)
+    """All documents, without passages of ``PASSAGE_BYTES`` or more that occur elsewhere."""
+    return _with_text(remove_repeats(docs, PASSAGE_BYTES), docs)
 
 
 def packing_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
