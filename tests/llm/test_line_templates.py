@@ -40,6 +40,14 @@ def test_templates_with_fields_are_dropped(spark):
         assert (x.n, sorted(x.text.split("\n"))) == want[x.doc_id], x.doc_id
 
 
+def test_sentences_with_a_common_opening_stay(spark):
+    r = random.Random(5)
+    word = lambda: "".join(r.choices("abcdefghij", k=6))
+    texts = [f"It was {word()} again\nThere is a {word()} {word()}\n{word()} {word()} {word()} {word()} {word()}" for _ in range(40)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(x.text for x in drop_recurring_lines(df).collect()) == sorted(texts)
+
+
 def test_odd_rows_and_empty_table(spark):
     texts = [None, "", " \n\n\t", "1 2 3 4 5", "a b c d e " * 5_000, "\n", "x\r\ny z w v\r"]
     df = spark.createDataFrame([(i if i else None, t) for i, t in enumerate(texts * 2)], "doc_id long, text string")

@@ -3,7 +3,7 @@
 Lines are parsed with a tree of fixed depth, as log lines are.  The first level
 is a line's number of words, the next ones its leading words; a word with a
 digit counts as a variable field throughout.  Within a leaf, the most frequent
-line becomes a template.  Lines that agree with it in most words join it, and
+line becomes a template.  Lines that agree with it in most other words join it, and
 the words in which they differ become fields as well.  The rest of the leaf
 takes its next most frequent line as a template, and what still remains stands
 for itself.
@@ -33,7 +33,8 @@ LEADING_WORDS = 2
 TEMPLATES_PER_LEAF = 2
 MIN_DOCUMENTS = 10  # documents that a template recurs in
 MIN_WORDS = 4  # shorter lines recur by nature
-MIN_AGREEMENT = 0.6  # share of words that lines of a template have in common
+MIN_AGREEMENT = 0.6  # share of the words after the leading ones that lines of a template have in common
+MIN_AGREEING = 3  # number of these words, or all if there are fewer
 MAX_DROPPED = 0.6  # share of a document's words that may go
 
 _U = np.uint64
@@ -109,9 +110,11 @@ def _groups(lines: DataFrame, docs: DataFrame, scratch: Scratch, min_documents:
     joined = None
     for _ in range(TEMPLATES_PER_LEAF):
         top = left.groupBy("leaf").agg(F.max(F.struct("n", "template", "tokens")).alias("top"))
-        same = F.size(F.filter(F.zip_with("tokens", "top.tokens", lambda a, b: a == b), lambda x: x))
+        same = F.size(F.filter(F.zip_with("tokens", "top.tokens", lambda a, b: a == b), lambda x: x)) - LEADING_WORDS
+        rest = F.size("tokens") - LEADING_WORDS
+        needed = F.greatest(MIN_AGREEMENT * rest, F.least(rest, F.lit(MIN_AGREEING)))
         compared = scratch.keep(left.join(top, "leaf").select(
-            *left.columns, F.col("top.template").alias("shared"), (same >= MIN_AGREEMENT * F.size("tokens")).alias("joins")))
+            *left.columns, F.col("top.template").alias("shared"), (same >= needed).alias("joins")))
         found = compared.where("joins").select("leaf", "template", "shared")
         joined = found if joined is None else joined.union(found)
         left = compared.where("not joins").select(*left.columns)
