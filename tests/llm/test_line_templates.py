@@ -48,6 +48,21 @@ def test_sentences_with_a_common_opening_stay(spark):
     assert sorted(x.text for x in drop_recurring_lines(df).collect()) == sorted(texts)
 
 
+def test_all_templates_of_a_leaf_are_found(spark):
+    """Lines with the same opening and length: three that recur word for word, two with a name in them."""
+    r = random.Random(6)
+    word = lambda: "".join(r.choices("abcdefghij", k=6))
+    forms = ["All rights reserved by the owners of this page", "All rights reserved for every reader in this country",
+             "All rights reserved until the end of next year", "All rights belong to {} and may be sold",
+             "All rights went from {} to the public domain"]
+    assert {len(f.split()) for f in forms} == {9}
+    own = [" ".join(word() for _ in range(12)) for _ in range(100)]
+    rows = [(i, own[i] + "\n" + forms[i % 5].format(word())) for i in range(100)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {x.doc_id: x.text for x in drop_recurring_lines(df).select("row.doc_id", "text").collect()}
+    assert got == dict(enumerate(own))
+
+
 def test_odd_rows_and_empty_table(spark):
     texts = [None, "", " \n\n\t", "1 2 3 4 5", "a b c d e " * 5_000, "\n", "x\r\ny z w v\r"]
     df = spark.createDataFrame([(i if i else None, t) for i, t in enumerate(texts * 2)], "doc_id long, text string")

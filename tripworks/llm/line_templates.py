@@ -2,11 +2,11 @@
 
 Lines are parsed with a tree of fixed depth, as log lines are.  The first level
 is a line's number of words, the next ones its leading words; a word with a
-digit counts as a variable field throughout.  Within a leaf, the most frequent
-line becomes a template.  Lines that agree with it in most other words join it, and
-the words in which they differ become fields as well.  The rest of the leaf
-takes its next most frequent line as a template, and what still remains stands
-for itself.
+digit counts as a variable field throughout.  What is fixed in a leaf's
+templates recurs at its place in the line, and what fills their fields does so
+less often.  So each line gives a series of templates, with ever more of its
+rarest words left out as fields, as long as most words stay.  All templates of
+a leaf are found at once, however many it has.
 
 A template that recurs in many documents is boilerplate, and its lines are
 dropped.  A document that consists mostly of such lines is a copy of others
@@ -30,7 +30,6 @@ from tripworks.llm.storage import Scratch, prepare
 from tripworks.llm.words import Words, mix, slices
 
 LEADING_WORDS = 2
-TEMPLATES_PER_LEAF = 2
 MIN_DOCUMENTS = 10  # documents that a template recurs in
 MIN_WORDS = 4  # shorter lines recur by nature
 MIN_AGREEMENT = 0.6  # share of the words after the leading ones that lines of a template have in common
@@ -101,24 +100,22 @@ def _tokens(docs: DataFrame, leaves: Sieve) -> DataFrame:
 
 
 def _groups(lines: DataFrame, docs: DataFrame, scratch: Scratch, min_documents: int) -> DataFrame:
-    """(leaf, template, shared): the template that each distinct line of a busy leaf has joined."""
+    """(leaf, template, shared): every template that a distinct line of a busy leaf fits and that may recur."""
     busy = scratch.keep(lines.groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf"))
     leaves = Sieve(busy)
     counts = lines.where(leaves.column("leaf")).groupBy("leaf", "template").agg(F.count("*").alias("n"))
-    words = _tokens(docs, leaves).groupBy("leaf", "template").agg(F.min("tokens").alias("tokens"))
-    left = scratch.keep(counts.join(busy, "leaf").join(words, ["leaf", "template"]))
-    joined = None
-    for _ in range(TEMPLATES_PER_LEAF):
-        top = left.groupBy("leaf").agg(F.max(F.struct("n", "template", "tokens")).alias("top"))
-        same = F.size(F.filter(F.zip_with("tokens", "top.tokens", lambda a, b: a == b), lambda x: x)) - LEADING_WORDS
-        rest = F.size("tokens") - LEADING_WORDS
-        needed = F.greatest(MIN_AGREEMENT * rest, F.least(rest, F.lit(MIN_AGREEING)))
-        compared = scratch.keep(left.join(top, "leaf").select(
-            *left.columns, F.col("top.template").alias("shared"), (same >= needed).alias("joins")))
-        found = compared.where("joins").select("leaf", "template", "shared")
-        joined = found if joined is None else joined.union(found)
-        left = compared.where("not joins").select(*left.columns)
-    return joined.union(left.select("leaf", "template", F.col("template").alias("shared")))
+    tokens = _tokens(docs, leaves).groupBy("leaf", "template").agg(F.min("tokens").alias("tokens"))
+    distinct = scratch.keep(counts.join(busy, "leaf").join(tokens, ["leaf", "template"]))
+    words = distinct.select("leaf", "template", "n", F.posexplode(F.slice("tokens", LEADING_WORDS + 1, F.size("tokens"))).alias("place", "word"))
+    often = words.groupBy("leaf", "place", "word").agg(F.sum("n").alias("often")).where(F.col("often") >= min_documents)
+    fixed = (words.join(often, ["leaf", "place", "word"]).groupBy("leaf", "template")
+             .agg(F.sort_array(F.collect_list(F.struct("place", "word", "often"))).alias("fixed")))
+    rest = F.size("tokens") - LEADING_WORDS
+    needed = F.greatest(MIN_AGREEMENT * rest, F.least(rest, F.lit(MIN_AGREEING)))
+    levels = (distinct.join(fixed, ["leaf", "template"])
+              .select("leaf", "template", "fixed", needed.alias("needed"), F.explode(F.array_distinct("fixed.often")).alias("least"))
+              .withColumn("fixed", F.filter("fixed", lambda w: w["often"] >= F.col("least"))).where(F.size("fixed") >= F.col("needed")))
+    return levels.select("leaf", "template", F.xxhash64(F.transform("fixed", lambda w: F.struct(w["place"], w["word"]))).alias("shared"))
 
 
 def _edit(batch: pa.RecordBatch) -> dict[str, pa.Array]:
