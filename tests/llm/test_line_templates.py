@@ -63,6 +63,22 @@ def test_all_templates_of_a_leaf_are_found(spark):
     assert got == dict(enumerate(own))
 
 
+def test_short_pages_lose_boilerplate_and_edited_copies_stay(spark):
+    r = random.Random(7)
+    word = lambda: "".join(r.choices("abcdefghij", k=6))
+    line = lambda n: " ".join(word() for _ in range(n))
+    head, foot = line(9), line(12)
+    own = [line(5 if i < 20 else 60) for i in range(40)]  # the first twenty pages are mostly boilerplate
+    rows, want = [(i, f"{head}\n{x}\n{foot}") for i, x in enumerate(own)], dict(enumerate(own))
+    page = [line(12) for _ in range(8)]
+    for i in range(100, 160):
+        edited = [line(12) if at == i % 8 else x for at, x in enumerate(page)]
+        rows.append((i, "\n".join([head, *edited])))
+        want[i] = "\n".join(edited)
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {x.doc_id: x.text for x in drop_recurring_lines(df).select("row.doc_id", "text").collect()} == want
+
+
 def test_odd_rows_and_empty_table(spark):
     texts = [None, "", " \n\n\t", "1 2 3 4 5", "a b c d e " * 5_000, "\n", "x\r\ny z w v\r"]
     df = spark.createDataFrame([(i if i else None, t) for i, t in enumerate(texts * 2)], "doc_id long, text string")

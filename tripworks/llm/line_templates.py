@@ -9,9 +9,9 @@ rarest words left out as fields, as long as most words stay.  All templates of
 a leaf are found at once, however many it has.
 
 A template that recurs in many documents is boilerplate, and its lines are
-dropped.  A document that consists mostly of such lines is a copy of others
-rather than a carrier of boilerplate, and is left whole for near-duplicate
-removal to judge.
+dropped from all of them.  Copies of a document would make each of its lines
+recur.  So documents that consist mostly of recurring lines count as one where
+these are the same, even if a few words or lines were edited.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ MIN_DOCUMENTS = 10  # documents that a template recurs in
 MIN_WORDS = 4  # shorter lines recur by nature
 MIN_AGREEMENT = 0.6  # share of the words after the leading ones that lines of a template have in common
 MIN_AGREEING = 3  # number of these words, or all if there are fewer
-MAX_DROPPED = 0.6  # share of a document's words that may go
+COPIED = 0.6  # share of a document's words in recurring lines from which it may be a copy
 
 _U = np.uint64
 _DIGIT = np.zeros(256, bool)
@@ -72,15 +72,20 @@ class Lines:
 
 
 def _all_lines(docs: DataFrame) -> DataFrame:
+    """The distinct lines of each document, with their share of its words."""
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             found = Lines.of(batch.column("text"))
-            long = found.size >= MIN_WORDS
-            row = found.row[long]
+            at = np.flatnonzero(found.size >= MIN_WORDS)
+            at = at[np.lexsort((found.template[at], found.row[at]))]
+            first = np.flatnonzero((np.diff(found.row[at], prepend=-1) != 0) | (np.diff(found.template[at], prepend=0) != 0))
+            words = np.add.reduceat(found.size[at], first) if len(first) else np.zeros(0)
+            row = found.row[at[first]]
             yield pa.record_batch({"id": batch.column("id").to_numpy()[row], "mark": batch.column("mark").to_numpy()[row],
-                                   "leaf": found.leaf[long], "template": found.template[long]})
+                                   "leaf": found.leaf[at[first]], "template": found.template[at[first]],
+                                   "share": words / np.diff(found.words.first)[row]})
 
-    return docs.select("id", "mark", "text").mapInArrow(lines, "id long, mark long, leaf long, template long")
+    return docs.select("id", "mark", "text").mapInArrow(lines, "id long, mark long, leaf long, template long, share double")
 
 
 def _tokens(docs: DataFrame, leaves: Sieve) -> DataFrame:
@@ -118,6 +123,12 @@ def _groups(lines: DataFrame, docs: DataFrame, scratch: Scratch, min_documents:
     return levels.select("leaf", "template", F.xxhash64(F.transform("fixed", lambda w: F.struct(w["place"], w["word"]))).alias("shared"))
 
 
+def _recurring(placed: DataFrame, *document: str, min_documents: int) -> DataFrame:
+    """(leaf, shared): the templates found in enough documents, which the columns ``document`` tell apart."""
+    return (placed.select("leaf", "shared", *document).distinct().groupBy("leaf", "shared").count()
+            .where(F.col("count") >= min_documents).select("leaf", "shared"))
+
+
 def _edit(batch: pa.RecordBatch) -> dict[str, pa.Array]:
     lines = Lines.of(batch.column("text"))
     bounds = np.searchsorted(lines.row, np.arange(batch.num_rows + 1))
@@ -126,10 +137,9 @@ def _edit(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         if found:
             own = slice(bounds[i], bounds[i + 1])
             gone = np.isin(lines.template[own], found) & (lines.size[own] >= MIN_WORDS)
-            if lines.size[own][gone].sum() <= MAX_DROPPED * lines.size[own].sum():
-                marks = iter(gone.tolist())
-                texts[i] = "\n".join(x for x in texts[i].split("\n") if not (x.strip(" \t\v\f\r") and next(marks)))
-                dropped[i] = gone.sum()
+            marks = iter(gone.tolist())
+            texts[i] = "\n".join(x for x in texts[i].split("\n") if not (x.strip(" \t\v\f\r") and next(marks)))
+            dropped[i] = gone.sum()
     return {"text": pa.array(texts, pa.string()), "n_lines": pa.array(np.diff(bounds)), "n_dropped": pa.array(dropped)}
 
 
@@ -139,16 +149,18 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) ->
     Returns (row, text, n_lines, n_dropped), one row per row of ``docs``: all
     its columns but the text as a struct, the text without those lines, its
     lines with a word, and how many of them went.  Lines of fewer than
-    ``MIN_WORDS`` words stay, and so do documents that would lose over
-    ``MAX_DROPPED`` of their words.  Null and empty texts stay as they are.
-    Equal rows count as one document.
+    ``MIN_WORDS`` words stay.  Copies of a document count as one, also with
+    small edits.  Null and empty texts stay as they are.
     """
     scratch = Scratch(prepare(docs.sparkSession), "line-templates")
     docs = keyed(docs)
     lines = scratch.keep(_all_lines(docs))
     groups = scratch.keep(_groups(lines, docs, scratch, min_documents))
     placed = scratch.keep(lines.join(groups, ["leaf", "template"]))
-    recurring = (placed.select("leaf", "shared", "id", "mark").distinct().groupBy("leaf", "shared").count()
-                 .where(F.col("count") >= min_documents).select("leaf", "shared"))
-    found = scratch.keep(placed.join(recurring, ["leaf", "shared"]).groupBy("id", "mark").agg(F.collect_set("template").alias("found")))
-    return rewrite(docs, found, _edit, "text string, n_lines long, n_dropped long")
+    found = scratch.keep(placed.join(_recurring(placed, "id", "mark", min_documents=min_documents), ["leaf", "shared"]))
+    sources = (found.groupBy("id", "mark", "template").agg(F.first("share").alias("share"), F.min("shared").alias("least"))
+               .groupBy("id", "mark").agg(F.sum("share").alias("share"), F.min("least").alias("least"))
+               .select("id", "mark", F.when(F.col("share") > COPIED, F.col("least")).otherwise(F.xxhash64("id", "mark")).alias("source")))
+    recurring = _recurring(found.join(sources, ["id", "mark"]), "source", min_documents=min_documents)
+    gone = scratch.keep(found.join(recurring, ["leaf", "shared"]).groupBy("id", "mark").agg(F.collect_set("template").alias("found")))
+    return rewrite(docs, gone, _edit, "text string, n_lines long, n_dropped long")
