@@ -44,7 +44,18 @@ def test_same_bytes_as_counting_all_strings(spark, group_rows):
     assert len(rows) == len(texts)
     for i, kept in enumerate(want):
         assert bytes(rows[i].kept) == kept, i
-        assert rows[i].n_bytes - len(kept) == sum(s.end - s.start for s in rows[i].removed)
+        assert rows[i].n_bytes - len(kept) == sum(s.end - s.start for s in rows[i].removed) == rows[i].n_repeated
+
+
+@pytest.mark.parametrize("group_rows", [20_000, 3])
+def test_shorter_repeats_are_counted_and_stay(spark, group_rows):
+    texts = made_up_texts()
+    data = [(t or "").encode() for t in texts]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    rows = {x.row.doc_id: x for x in remove_repeats(df, length=140, reported=70, group_rows=group_rows).collect()}
+    for i, (kept, unique) in enumerate(zip(by_counting(data, 140), by_counting(data, 70), strict=True)):
+        assert bytes(rows[i].kept) == kept, i
+        assert rows[i].n_repeated == len(data[i]) - len(unique), i
 
 
 def test_order_is_sorted():

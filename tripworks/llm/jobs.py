@@ -79,8 +79,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What removing all repeated strings of 400 bytes leaves of every document, as sizes and a digest."""
-    edited = remove_repeats(_table(spark, data_dir, "documents"), length=400)
+    """What removing all repeated strings of 400 bytes leaves of every document, as sizes and a digest.
+
+    ``n_repeated`` also counts what lies in shorter repeats, from 200 bytes on: passages of a paragraph's length.
+    """
+    edited = remove_repeats(_table(spark, data_dir, "documents"), length=400, reported=200)
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return edited.select("row.doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
-                         F.sha2("kept", 256).alias("kept_sha256"))
+                         F.sha2("kept", 256).alias("kept_sha256"), "n_repeated")

@@ -1,36 +1,45 @@
-"""A bitmap of fixed size that keeps rows without a partner out of a join's shuffle."""
+"""A bitmap of bounded size that keeps rows without a partner out of a join's shuffle."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BITS = 1 << 27  # 16 MB, at any size of the input
+MAX_BITS = 1 << 27  # 16 MB, at any size of the input
+BITS_A_KEY = 32
 _BITS_A_ROW = 32_768  # of Spark's bitmap functions
+_scopes: list[list[Sieve]] = []
 
 
 class Sieve:
     """Which keys may be in a set: every key that is passes, and few of those that aren't.
 
-    The join that follows decides.  A set too large for the bitmap lets more
-    rows through to it, and loses none.
+    The join that follows decides.  A set too large for the largest bitmap lets
+    more rows through to it, and loses none.
     """
 
     def __init__(self, keys: DataFrame):
-        """``keys`` has one column of whole numbers, evenly spread in their low bits."""
-        at = F.col(keys.columns[0]).bitwiseAND(F.lit(BITS - 1)) + 1
+        """``keys`` has one column of whole numbers, evenly spread in their low bits; a stored table is best, as it is read twice."""
+        wanted = max(BITS_A_KEY * keys.count(), _BITS_A_ROW)
+        self.bits = min(1 << (wanted - 1).bit_length(), MAX_BITS)
+        at = F.col(keys.columns[0]).bitwiseAND(F.lit(self.bits - 1)) + 1
         rows = (keys.select(at.alias("at")).groupBy(F.bitmap_bucket_number("at").alias("row"))
                 .agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits")).toArrow())
-        bitmap = np.zeros((BITS // _BITS_A_ROW, _BITS_A_ROW // 8), np.uint8)
+        bitmap = np.zeros((self.bits // _BITS_A_ROW, _BITS_A_ROW // 8), np.uint8)
         for row, bits in zip(rows["row"].to_pylist(), rows["bits"].to_pylist(), strict=True):
             bitmap[row - 1] = np.frombuffer(bits, np.uint8)
         self.bitmap = keys.sparkSession.sparkContext.broadcast(bitmap.ravel())
+        if _scopes:
+            _scopes[-1].append(self)
 
     def passes(self, values: np.ndarray) -> np.ndarray:
         """For use within tasks: whether each key may be in the set."""
-        at = values.astype(np.int64) & (BITS - 1)
+        at = values.astype(np.int64) & (self.bits - 1)
         return (self.bitmap.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
 
     def column(self, key: str) -> Column:
@@ -39,3 +48,14 @@ class Sieve:
             return pd.Series(self.passes(values.fillna(0).to_numpy())) & values.notna().to_numpy()
 
         return F.pandas_udf(passes, "boolean")(F.col(key))
+
+
+@contextmanager
+def released() -> Iterator[None]:
+    """Free the bitmaps made within the block, on the driver and the executors; results that need them must be stored by its end."""
+    _scopes.append([])
+    try:
+        yield
+    finally:
+        for sieve in _scopes.pop():
+            sieve.bitmap.destroy()

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from bisect import bisect, insort
 from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tripworks.llm.edits import keyed, rewrite
 from tripworks.llm.sieve import Sieve
+from tripworks.llm.skew import having
 from tripworks.llm.storage import Scratch, prepare
 from tripworks.llm.words import SpanHashes, mix, slices, utf8
 
@@ -102,8 +104,8 @@ def deep_shallow(texts: list[bytes]) -> list[int]:
     return order
 
 
-def repeats(before: list[bytes], after: list[bytes], length: int) -> list[tuple[int, int]]:
-    """How far each anchor's repeated strings of ``length`` bytes or more reach to its left and right.
+def repeats(before: list[bytes], after: list[bytes], *lengths: int) -> list[list[tuple[int, int]]]:
+    """For each of ``lengths``, how far each anchor's repeated strings of as many bytes or more reach to its left and right.
 
     ``before`` holds the bytes left of each anchor, nearest first.  Anchors
     are joined in falling order of the prefix that neighbours in suffix order
@@ -115,7 +117,7 @@ def repeats(before: list[bytes], after: list[bytes], length: int) -> list[tuple[
     rank = [0] * len(back)
     for place, row in enumerate(back):
         rank[row] = place
-    reach = [(0, 0)] * len(order)
+    reaches = [[(0, 0)] * len(order) for _ in lengths]
     groups = [[rank[row]] for row in order]
     ends = list(range(len(order)))  # the other end of the group that begins or ends here
     joins = sorted(((common(after[a], after[b]), i) for i, (a, b) in enumerate(zip(order, order[1:], strict=False))), reverse=True)
@@ -129,19 +131,24 @@ def repeats(before: list[bytes], after: list[bytes], length: int) -> list[tuple[
             for y in large[max(at - 1, 0) : at + 1]:
                 a, b = back[x], back[y]
                 left = common(before[a], before[b])
-                if left + right >= length:
-                    reach[a] = max(reach[a][0], left), max(reach[a][1], right)
-                    reach[b] = max(reach[b][0], left), max(reach[b][1], right)
+                for length, reach in zip(lengths, reaches, strict=True):
+                    if left + right >= length:
+                        reach[a] = max(reach[a][0], left), max(reach[a][1], right)
+                        reach[b] = max(reach[b][0], left), max(reach[b][1], right)
         for x in small:
             insort(large, x)
         groups[first] = large
         ends[first], ends[last] = last, first
-    return reach
+    return reaches
 
 
-def _anchors(docs: DataFrame, length: int) -> DataFrame:
-    """Every anchor of every text, with hashes of its first bytes and of all bytes that a repeat around it could cover."""
-    span = length - ANCHOR_BYTES + 1
+def _anchors(docs: DataFrame, shortest: int, longest: int) -> DataFrame:
+    """Every anchor of every text, with hashes of its first bytes and of all bytes around it.
+
+    Each string of ``shortest`` bytes has an anchor.  The bytes around it hold
+    every string of up to ``longest`` bytes that begins with such a string.
+    """
+    span, length = shortest - ANCHOR_BYTES + 1, shortest
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, size=ANCHORED_BYTES):
@@ -159,7 +166,7 @@ def _anchors(docs: DataFrame, length: int) -> DataFrame:
             row = np.repeat(np.arange(batch.num_rows), np.diff(offsets))
             at = np.unique(least[row[: len(data) - length + 1] == row[length - 1 :]] & np.uint64(0xFFFFFFFF)).astype(np.int64)
             row = row[at]
-            low, high = np.maximum(offsets[row], at - span + 1), np.minimum(offsets[row + 1], at + length)
+            low, high = np.maximum(offsets[row], at - span + 1), np.minimum(offsets[row + 1], at + longest)
             around = mix(hashes.of(low, at) * np.uint64(3) + hashes.of(at, high))
             yield pa.record_batch({
                 "id": batch.column("id").to_numpy()[row], "mark": batch.column("mark").to_numpy()[row],
@@ -169,7 +176,7 @@ def _anchors(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(anchors, "id long, mark long, at long, left long, right long, gram long, around long")
 
 
-def _sorted_repeats(contexts: DataFrame, length: int) -> DataFrame:
+def _sorted_repeats(contexts: DataFrame, lengths: tuple[int, ...]) -> DataFrame:
     """Repeated spans around anchors, from the suffix order of each group of anchors."""
     def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group: list[dict] = []
@@ -177,8 +184,9 @@ def _sorted_repeats(contexts: DataFrame, length: int) -> DataFrame:
         def close() -> list[tuple]:
             before = [x["bytes"][: x["left"]][::-1] for x in group]
             after = [x["bytes"][x["left"] :] for x in group]
-            return [(x["id"], x["mark"], x["at"] - left, x["at"] + right)
-                    for x, (left, right) in zip(group, repeats(before, after, length), strict=True) if right]
+            return [(x["id"], x["mark"], x["at"] - left, x["at"] + right, length)
+                    for length, reach in zip(lengths, repeats(before, after, *lengths), strict=True)
+                    for x, (left, right) in zip(group, reach, strict=True) if right]
 
         for batch in batches:
             out = []
@@ -191,15 +199,15 @@ def _sorted_repeats(contexts: DataFrame, length: int) -> DataFrame:
         yield _spans(close())
 
     return (contexts.repartition("gram").sortWithinPartitions("gram")
-            .mapInArrow(spans, "id long, mark long, start long, end long"))
+            .mapInArrow(spans, "id long, mark long, start long, end long, length long"))
 
 
 def _spans(rows: list[tuple]) -> pa.RecordBatch:
-    columns = zip(*rows, strict=True) if rows else [()] * 4
-    return pa.record_batch([pa.array(c, pa.int64()) for c in columns], names=["id", "mark", "start", "end"])
+    columns = zip(*rows, strict=True) if rows else [()] * 5
+    return pa.record_batch([pa.array(c, pa.int64()) for c in columns], names=["id", "mark", "start", "end", "length"])
 
 
-def _counted_repeats(contexts: DataFrame, length: int) -> DataFrame:
+def _counted_repeats(contexts: DataFrame, length: int, scratch: Scratch) -> DataFrame:
     """The same spans for groups of any size: every string of ``length`` bytes around an anchor is counted by its hash."""
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "bytes", ANCHORED_BYTES // 16):
@@ -215,61 +223,84 @@ def _counted_repeats(contexts: DataFrame, length: int) -> DataFrame:
                 "window": SpanHashes(data).of(start, start + length).view(np.int64)})
 
     found = contexts.mapInArrow(windows, "id long, mark long, gram long, start long, window long")
-    again = found.groupBy("gram", "window").count().where("count > 1").drop("count")
-    return found.join(again, ["gram", "window"]).select("id", "mark", "start", (F.col("start") + length).alias("end"))
+    place = F.struct("id", "mark", "start")  # a string with two anchors of the same first bytes is found twice
+    again = scratch.keep(found.groupBy("gram", "window").agg(F.count("*").alias("n"), F.min(place).alias("low"), F.max(place).alias("high"))
+                         .where("low < high").select("gram", "window", "n"))
+    return having(found, again, "gram", "window").select(
+        "id", "mark", "start", (F.col("start") + length).alias("end"), F.lit(length).cast("long").alias("length"))
+
 
+def repeated_spans(docs: DataFrame, scratch: Scratch, lengths: tuple[int, ...], group_rows: int = GROUP_ROWS) -> DataFrame:
+    """Byte spans (id, mark, start, end, length) that strings of ``length`` bytes found elsewhere cover.
 
-def repeated_spans(docs: DataFrame, scratch: Scratch, length: int, group_rows: int = GROUP_ROWS) -> DataFrame:
-    """Byte spans (id, mark, start, end) that strings of ``length`` bytes found elsewhere cover; spans may overlap."""
-    anchors = scratch.keep(_anchors(docs, length))
+    ``length`` is one of ``lengths``.  Spans may overlap, and those of the
+    greatest length need not be given for the others as well.
+    """
+    shortest, longest = min(lengths), max(lengths)
+    anchors = scratch.keep(_anchors(docs, shortest, longest))
     shared = scratch.keep(anchors.groupBy("gram").count().where("count > 1").select("gram"))
-    anchors = scratch.keep(anchors.where(Sieve(shared).column("gram")).join(shared, "gram"))
+    anchors = scratch.keep(anchors.where(Sieve(shared).column("gram")))
     alike = scratch.keep(anchors.groupBy("gram", "around").agg(
         F.count("*").alias("n"), F.min(F.struct("id", "mark", "at", "left", "right")).alias("one")))
-    whole = anchors.join(alike.where("n > 1").select("gram", "around"), ["gram", "around"]).select(
-        "id", "mark", (F.col("at") - F.col("left")).alias("start"), (F.col("at") + F.col("right")).alias("end"))
+    size = F.when(F.col("left") + F.col("right") >= longest, longest).otherwise(shortest).cast("long")
+    whole = having(anchors, alike.where("n > 1").select("gram", "around", "n"), "gram", "around").select(
+        "id", "mark", (F.col("at") - F.col("left")).alias("start"), (F.col("at") + F.col("right")).alias("end"), size.alias("length"))
 
     sizes = alike.groupBy("gram").agg(F.count("*").alias("rows")).where("rows > 1")
     asked = scratch.keep(alike.join(sizes, "gram").select("gram", "rows", "one.*"))
     texts = docs.where(Sieve(asked.select("mark")).column("mark"))
     part = F.substring(F.col("text").cast("binary"), (F.col("at") - F.col("left") + 1).cast("int"), (F.col("left") + F.col("right")).cast("int"))
     contexts = scratch.keep(asked.join(texts, ["id", "mark"]).select("gram", "rows", "id", "mark", "at", "left", part.alias("bytes")))
-    return (whole.union(_sorted_repeats(contexts.where(F.col("rows") <= group_rows), length))
-            .union(_counted_repeats(contexts.where(F.col("rows") > group_rows), length)))
+    spans = whole.union(_sorted_repeats(contexts.where(F.col("rows") <= group_rows), lengths))
+    large = contexts.where(F.col("rows") > group_rows)
+    if large.isEmpty():
+        return spans
+    return reduce(DataFrame.union, (_counted_repeats(large, length, scratch) for length in lengths), spans)
+
+
+def _covered(spans: list[tuple[int, int]]) -> list[list[int]]:
+    """Spans joined where they touch or overlap."""
+    merged: list[list[int]] = []
+    for start, end in sorted(spans):
+        if merged and start <= merged[-1][1]:
+            merged[-1][1] = max(merged[-1][1], end)
+        else:
+            merged.append([start, end])
+    return merged
 
 
-def _cut(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+def _cut(batch: pa.RecordBatch, length: int) -> dict[str, pa.Array]:
     texts = batch.column("text").cast(pa.binary()).fill_null(b"").to_pylist()
-    kept, removed, readable = [], [], []
+    kept, removed, readable, repeated = [], [], [], []
     for text, found in zip(texts, batch.column("found").to_pylist(), strict=True):
-        merged: list[list[int]] = []
-        for start, end in sorted((s["start"], s["end"]) for s in found or ()):
-            if merged and start <= merged[-1][1]:
-                merged[-1][1] = max(merged[-1][1], end)
-            else:
-                merged.append([start, end])
+        merged = _covered([(s["start"], s["end"]) for s in found or () if s["length"] >= length])
         starts = [0, *(end for _, end in merged)]
         parts = [text[a:b] for a, b in zip(starts, [*(start for start, _ in merged), len(text)], strict=True)]
         kept.append(b"".join(parts))
         readable.append("".join(part.decode(errors="ignore") for part in parts))
         removed.append([{"start": a, "end": b} for a, b in merged])
+        repeated.append(sum(b - a for a, b in _covered([(s["start"], s["end"]) for s in found or ()])))
     return {"n_bytes": pa.array(map(len, texts), pa.int64()), "kept": pa.array(kept, pa.binary()), "text": pa.array(readable, pa.string()),
-            "removed": pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))}
+            "removed": pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
+            "n_repeated": pa.array(repeated, pa.int64())}
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, group_rows: int = GROUP_ROWS) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400, reported: int | None = None, group_rows: int = GROUP_ROWS) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts elsewhere in the corpus.
 
     Texts are UTF-8 bytes; a match never spans two documents, but may overlap
     itself.  All occurrences go, as judged on the input.  Returns (row,
-    n_bytes, kept, text, removed), one row per row of ``docs``: all its columns
-    but the text as a struct, the text's size, its remaining bytes, the same as
-    text without characters cut in two, and the spans taken out, which neither
-    touch nor overlap.  Null reads as empty.  Equal
-    rows count as copies of each other.
+    n_bytes, kept, text, removed, n_repeated), one row per row of ``docs``: all
+    its columns but the text as a struct, the text's size, its remaining bytes,
+    the same as text without characters cut in two, and the spans taken out,
+    which neither touch nor overlap.  ``n_repeated`` counts the bytes in repeats
+    of ``reported`` bytes or more, which may be shorter than what is removed.
+    Null reads as empty.  Equal rows count as copies of each other.
     """
     scratch = Scratch(prepare(docs.sparkSession), "suffix-dedup")
     docs = keyed(docs)
-    spans = scratch.keep(repeated_spans(docs.select("id", "mark", "text"), scratch, length, group_rows)
-                         .groupBy("id", "mark").agg(F.collect_set(F.struct("start", "end")).alias("found")))
-    return rewrite(docs, spans, _cut, "n_bytes long, kept binary, text string, removed array<struct<start:long,end:long>>")
+    lengths = tuple({length, min(reported or length, length)})
+    spans = scratch.keep(repeated_spans(docs.select("id", "mark", "text"), scratch, lengths, group_rows)
+                         .groupBy("id", "mark").agg(F.collect_set(F.struct("start", "end", "length")).alias("found")))
+    return rewrite(docs, spans, partial(_cut, length=length),
+                   "n_bytes long, kept binary, text string, removed array<struct<start:long,end:long>>, n_repeated long")
