@@ -16,6 +16,8 @@ from tripworks.llm.line_templates import drop_recurring_lines
 from tripworks.llm.ngram_join import near_duplicates
 from tripworks.llm.packing import pack
 from tripworks.llm.quality_rules import keep_good
+from tripworks.llm.sieve import released
+from tripworks.llm.skew import having
 from tripworks.llm.storage import Scratch, prepare
 from tripworks.llm.suffix_dedup import remove_repeats
 
@@ -31,27 +33,40 @@ def _with_text(edited: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def quality_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
+    """Documents that pass the quality rules; those without text don't."""
     return keep_good(docs)
 
 
 def line_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, without lines of recurring templates."""
+    """All documents, without lines of recurring templates; a null text stays null."""
     return _with_text(drop_recurring_lines(docs), docs)
 
 
 def near_duplicate_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document, that with the smallest doc_id, of each group of near duplicates."""
-    return without(docs, near_duplicates(docs).where("doc_id <> component_id").select("doc_id"))
+    """One document, that with the smallest doc_id, of each group of near duplicates.
+
+    Rows count one by one, so of several equal rows one stays, whatever their
+    doc_id.  A document without a doc_id stays only where none of its group has
+    one.  Texts without words are no duplicates of each other.
+    """
+    scratch = Scratch(prepare(spark), "near-duplicate-stage")
+    rows = scratch.keep(docs.select(F.monotonically_increasing_id().alias("doc_id"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")))
+    groups = near_duplicates(rows.select("doc_id", "row.text")).where("n_shingles > 0").select("doc_id", "component_id")
+    ranked = groups.join(rows.select("doc_id", F.col("row.doc_id").alias("own")), "doc_id")
+    first = F.min(F.struct(F.col("own").isNull(), "own", "doc_id"))["doc_id"]
+    kept = ranked.groupBy("component_id").agg(F.count("*").alias("n"), first.alias("first"))
+    repeated = scratch.keep(kept.where("n > 1").select("component_id", "first", "n"))
+    gone = having(groups, repeated, "component_id").join(repeated.select(F.col("first").alias("doc_id")), "doc_id", "left_anti")
+    return without(rows, scratch.keep(gone.select("doc_id"))).select("row.*")
 
 
 def suffix_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, without passages of ``PASSAGE_BYTES`` or more that occur elsewhere."""
+    """All documents, without passages of ``PASSAGE_BYTES`` or more that occur elsewhere; a null text becomes empty."""
     return _with_text(remove_repeats(docs, PASSAGE_BYTES), docs)
 
 
 def packing_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pieces of training sequences of 1,024 tokens, with their token ids."""
+    """Pieces of training sequences of 1,024 tokens, with their token ids; a document without text is one end token."""
     return pack(docs, ranks_path())
 
 
@@ -69,5 +84,6 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     scratch = Scratch(prepare(spark), "corpus-pipeline")
     docs = spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet")
     for _, stage in STAGES:
-        docs = scratch.keep(stage(spark, docs, data_dir))
+        with released():
+            docs = scratch.keep(stage(spark, docs, data_dir))
     return docs
