@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripworks.llm import byte_bpe, language_model, quality_rules, token_counts
+from tripworks.llm.fill_in_middle import fill_in_middle, restored
 from tripworks.llm.line_templates import drop_recurring_lines
 from tripworks.llm.neighbours import nearest
 from tripworks.llm.ngram_join import near_duplicates
@@ -87,3 +88,10 @@ def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return edited.select("row.doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
                          F.sha2("kept", 256).alias("kept_sha256"), "n_repeated")
+
+
+def fill_in_middle_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document is cut at line ends and rearranged to train filling in its middle, with digests of the result and of what it reads back as."""
+    made = fill_in_middle(_table(spark, data_dir, "documents"))
+    return made.select("row.doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
