@@ -17,6 +17,7 @@ from tripworks.llm.line_templates import drop_recurring_lines
 from tripworks.llm.neighbours import nearest
 from tripworks.llm.ngram_join import near_duplicates
 from tripworks.llm.packing import pack
+from tripworks.llm.passage_trees import remove_passages
 from tripworks.llm.storage import prepare
 from tripworks.llm.suffix_dedup import remove_repeats
 
@@ -95,3 +96,9 @@ def fill_in_middle_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     made = fill_in_middle(_table(spark, data_dir, "documents"))
     return made.select("row.doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
                        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def repeated_wording_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document lie in passages of 35 words that also occur elsewhere, with a digest of the other words."""
+    return remove_passages(_table(spark, data_dir, "documents"), window=35).select(
+        "row.doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

@@ -103,6 +103,12 @@ class Words:
         ends = np.flatnonzero(word[:-1] & (~word[1:] | edge))
         return cls(data, offsets, starts, ends, SpanHashes(data, lower).of(starts, ends), np.searchsorted(starts, offsets))
 
+    def runs(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes of runs of words; equal runs have equal hashes wherever they stand."""
+        up, down = _Powers.to(len(self.hashes) + 1)
+        total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(self.hashes * up[: len(self.hashes)])])
+        return mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Runs of ``size`` words within a text: their hashes, each text's first run, and each run's first word."""
         n = len(self.hashes)
