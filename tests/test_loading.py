@@ -1,8 +1,12 @@
 """Loading monthly files: what counts as new, what a stop leaves behind, and what fails."""
 
 import datetime as dt
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
+
+from tests.conftest import rows_of
 
 from tripworks.plans.loader import MonthlyLoader
 from tripworks.plans.incremental import backfill_fact, refresh_fact
@@ -37,6 +41,37 @@ def test_equal_fingerprints_load_once_across_months(spark):
     assert again.target().count() == 4
 
 
+def test_one_pass_over_many_files_equals_loading_them_in_turn(spark):
+    def trip(minute, distance=1.0):
+        return NOON, NOON + dt.timedelta(minutes=minute), distance
+
+    files = {"a.csv.gz": [trip(1), trip(1), trip(2)], "b.csv.gz": [trip(2), trip(3), trip(3)], "c.csv": [trip(1), trip(3), trip(4), (None, None, None)],
+             "d.csv": [(None, None, None)] * 2}
+    one, turn = (MonthlyLoader(spark, "green", new_run_dir(spark, "t")) for _ in range(2))
+    for loader in (one, turn):
+        loader.load_file(green(spark, trip(4)), "0.csv")
+    rows = [green(spark, *trips).selectExpr("*", f"'{name}' AS source_file") for name, trips in files.items()]
+    together = one.load_files(reduce(DataFrame.union, rows), [*files, "empty.csv"])
+    apart = [turn.load_file(green(spark, *trips), name) for name, trips in files.items()]
+    assert together[:-1] == apart
+    assert [(r.file, r.rows_read, r.rows_inserted) for r in together] == [("a.csv.gz", 3, 3), ("b.csv.gz", 3, 2), ("c.csv", 4, 1), ("d.csv", 2, 0), ("empty.csv", 0, 0)]
+    assert rows_of(one.target()) == rows_of(turn.target())
+    assert all(r.rows_inserted == 0 for r in MonthlyLoader(spark, "green", one.root).load_files(reduce(DataFrame.union, rows)))
+
+
+def test_the_number_of_jobs_does_not_depend_on_the_number_of_files(spark):
+    def jobs_for(count):
+        trips = [green(spark, (NOON, NOON, float(i))).selectExpr("*", f"'{i}.csv' AS source_file") for i in range(count)]
+        rows, loader = reduce(DataFrame.union, trips).coalesce(1), MonthlyLoader(spark, "green", new_run_dir(spark, "t"))
+        loader.ensure_target()
+        spark.sparkContext.setJobGroup(f"files-{count}", "load")
+        loader.load_files(rows)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"files-{count}"))
+
+    assert jobs_for(2) == jobs_for(9) > 0
+
+
 def test_a_load_that_stopped_before_its_record_counts_for_nothing(spark, monkeypatch):
     loader = MonthlyLoader(spark, "green", new_run_dir(spark, "t"))
     loader.ensure_target()
@@ -59,6 +94,7 @@ def test_stream_loads_each_file_once_and_only_new_rows_of_a_republished_one(spar
         (landing / name).write_text(header + line.format(1) * 2)
     assert sorted(r.rows_inserted for r in ArrivalLoader(spark, "green", str(landing), state).run()) == [0, 2]
     assert ArrivalLoader(spark, "green", str(landing), state).run() == []
+    (landing / "yellow_tripdata_2019-03.csv").write_text("VendorID,pickup\n1,not a green trip\n")
     (landing / "republished.csv").write_text(header + line.format(1) * 2 + line.format(7))
     stream = ArrivalLoader(spark, "green", str(landing), state)
     assert [r.rows_inserted for r in stream.run()] == [1]
@@ -70,7 +106,7 @@ def test_a_bad_field_fails_the_load_and_adds_nothing(spark, tmp_path):
     path.write_text(",".join(name for name, _ in GREEN_RAW_FIELDS) + "\n2,noon" + "," * (len(GREEN_RAW_FIELDS) - 2) + "\n")
     loader = MonthlyLoader(spark, "green", new_run_dir(spark, "t"))
     with pytest.raises(Exception, match="noon|MALFORMED"):
-        loader.load_csv(str(path))
+        loader.load_csv([str(path)])
     assert loader.target().count() == 0
 
 

@@ -443,14 +443,13 @@ def _load_all_months_twice(spark: SparkSession, data_dir: str, service: str) ->
     configure(spark)
     raw = read_feed(spark, data_dir, service)
     monthly = loader.MonthlyLoader(spark, service, new_run_dir(spark, f"load-{service}"))
-    names = loader.file_names(raw)
-    loader.load_months(monthly, raw, names)
-    loader.load_months(monthly, raw, names)
+    monthly.load_files(raw)
+    monthly.load_files(raw)
     return monthly.target()
 
 
 def load_yellow_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every yellow monthly file in name order, then load them all again;
+    """Load all yellow monthly files in one pass, then load them all again;
     the second pass adds nothing.  Returns the loaded table."""
     return _load_all_months_twice(spark, data_dir, "yellow")
 
