@@ -24,6 +24,7 @@ from tripworks.plans.checks import BuiltWarehouse
 from tripworks.session import configure, new_run_dir
 from tripworks.sinks import jdbc
 from tripworks.sinks.layout import read_partitioned, read_partitioned_range, write_partitioned_clustered
+from tripworks.sinks.months import replace_months
 from tripworks.sinks.tables import Warehouse
 from tripworks.sources import catalog, files
 from tripworks.sources.pages import fetch_pages
@@ -539,7 +540,7 @@ def upsert_fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = warehouse_inputs(spark, data_dir)
     w = open_warehouse(spark, "upsert-fact", EXAMPLES)
     target = _fact_of_files(inputs, _file_month() <= F.lit(dt.date(2019, 6, 1)))
-    w.replace(target, FCT_TRIPS)
+    replace_months(w, FCT_TRIPS, target, "pickup_datetime")
     batch = filter_time_range(wh.fact_from_raw(inputs), "pickup_datetime", dt.datetime(2019, 6, 1), dt.datetime(2019, 8, 1))
     return incremental.upsert_fact(w, FCT_TRIPS, batch)
 
@@ -550,7 +551,7 @@ def fact_add_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = warehouse_inputs(spark, data_dir)
     w = open_warehouse(spark, "fact-add-columns", EXAMPLES)
     target = _fact_of_files(inputs, _file_month() <= F.lit(dt.date(2019, 6, 1)))
-    w.replace(target.drop("trip_duration_minutes", "payment_type_description"), FCT_TRIPS)
+    replace_months(w, FCT_TRIPS, target.drop("trip_duration_minutes", "payment_type_description"), "pickup_datetime")
     batch = filter_time_range(wh.fact_from_raw(inputs), "pickup_datetime", dt.datetime(2019, 6, 1), dt.datetime(2019, 8, 1))
     return incremental.upsert_fact(w, FCT_TRIPS, batch)
 

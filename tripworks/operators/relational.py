@@ -90,13 +90,14 @@ def after_high_water_mark(df: DataFrame, target: DataFrame | None, col: str) ->
     """Rows strictly later than the target's latest ``col``.
 
     A missing or empty target gives no mark and every row passes (a first run).
+    Nothing is later than a target whose rows all lack ``col``.
     The mark is one aggregate over the target, fetched as a scalar and pushed
     down into the batch's scan as a literal filter.
     """
     if target is None:
         return df
-    mark = target.agg(F.max(col)).first()[0]
-    if mark is None:
+    mark, rows = target.agg(F.max(col), F.count(F.lit(1))).first()
+    if not rows:
         return df
     return df.where(F.col(col) > F.lit(mark).cast(target.schema[col].dataType))
 

@@ -10,7 +10,8 @@
 - :func:`upsert_fact` merges any batch on ``trip_id``: matches are replaced,
   the rest inserted, and batch columns the table lacks are appended.
 
-An upsert writes the merged table to a new folder and repoints the table name.
+The fact is kept by pickup month.  An upsert writes the months of its batch to
+new folders and repoints the table name; the other months stay where they are.
 """
 
 from __future__ import annotations
@@ -21,34 +22,37 @@ from pyspark.sql import types as T
 
 from tripworks.functions.timefns import month_start
 from tripworks.operators.joins import anti_join
-
 from tripworks.operators.relational import after_high_water_mark
 from tripworks.sinks.merge import merge_upsert
+from tripworks.sinks.months import append_months, in_months, months_of, replace_months
 from tripworks.sinks.tables import Warehouse
 
 FACT_KEY = "trip_id"
 
 
-def upsert_fact(w: Warehouse, name: str, batch: DataFrame, key: str = FACT_KEY) -> DataFrame:
-    """Merge ``batch`` into table ``name`` on ``key``; a missing table is created from the batch."""
+def upsert_fact(w: Warehouse, name: str, batch: DataFrame, key: str = FACT_KEY, ts: str = "pickup_datetime") -> DataFrame:
+    """Merge ``batch`` into table ``name`` on ``key``; a missing table is created from the batch.
+
+    ``key`` settles ``ts``, as the trip key does, so matches lie in the batch's
+    own months.  Only these are read and written anew.
+    """
     if not w.exists(name):
-        return w.replace(batch, name)
-    stored = w.replace(batch, f"{name}_batch")  # the merge reads it twice
-    return w.replace(merge_upsert(w.table(name), stored, key), name)
+        return replace_months(w, name, batch, ts)
+    stored = w.spark.read.schema(batch.schema).parquet(w.write(batch, f"{name}_batch"))  # the merge reads it twice
+    months = months_of(stored, ts)
+    return replace_months(w, name, merge_upsert(w.table(name).where(in_months(ts, months)), stored, key), ts, months)
 
 
 def refresh_fact(w: Warehouse, name: str, fact: DataFrame, ts: str = "pickup_datetime") -> DataFrame:
     """Incremental run: add the rows of ``fact`` later than the table's latest ``ts``.
 
     The trip key contains the pickup time, so no such row has a match in the
-    table.  They are appended, and stored rows aren't read again.
+    table.  They are appended, and stored rows aren't rewritten, unless
+    ``fact`` has columns that the table lacks.  These are added to it.
     """
-    if not w.exists(name):
-        return w.replace(fact, name)
-    current = w.table(name)
-    if current.isEmpty():
-        return w.replace(fact, name)
-    return w.append(after_high_water_mark(fact, current, ts), name)
+    if not w.exists(name) or w.table(name).isEmpty():
+        return replace_months(w, name, fact, ts)
+    return append_months(w, name, after_high_water_mark(fact, w.table(name), ts), ts)
 
 
 def _mark(current: DataFrame, ts: str) -> F.Column | None:

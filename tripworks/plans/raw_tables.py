@@ -29,7 +29,7 @@ def month_list(years: list[int]) -> list[dt.date]:
 
 def converted_months(spark: SparkSession, out: str) -> set[dt.date]:
     """Months already present under ``out`` (from file paths; no data is read)."""
-    stored = read_if_present(spark.read.parquet, out)
+    stored = read_if_present(spark.read.parquet, spark, out)
     paths = [] if stored is None else stored.inputFiles()
     months = set()
     for p in paths:

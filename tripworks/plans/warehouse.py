@@ -204,6 +204,30 @@ def monthly_zone_revenue(fact: DataFrame) -> DataFrame:
     )
 
 
+_MEANS = (("passenger_count", "avg_monthly_passenger_count"), ("trip_distance", "avg_monthly_trip_distance"))
+
+
+def zone_revenue_parts(fact: DataFrame) -> DataFrame:
+    """What trips add to the monthly revenue: sums and counts per zone, month and service, which add up over batches of trips."""
+    sums = [F.sum(c).cast(MONEY_SUM).alias(name) for c, name in REVENUE_SUMS]
+    means = [x for c, _ in _MEANS for x in (F.sum(c).cast(MONEY_SUM).alias(f"{c}_sum"), F.count(c).alias(f"{c}_count"))]
+    return fact.groupBy("pickup_zone", month_start(F.col("pickup_datetime")).alias("revenue_month"), "service_type").agg(
+        *sums, F.count(F.lit(1)).alias("total_monthly_trips"), *means)
+
+
+def add_zone_revenue_parts(parts: DataFrame) -> DataFrame:
+    """Parts of several batches added up to one row per zone, month and service."""
+    keys = ["pickup_zone", "revenue_month", "service_type"]
+    return parts.groupBy(*keys).agg(*[F.sum(f.name).cast(f.dataType).alias(f.name) for f in parts.schema if f.name not in keys])
+
+
+def zone_revenue_of_parts(parts: DataFrame) -> DataFrame:
+    """The report that :func:`monthly_zone_revenue` makes of all trips behind ``parts``, which are added up."""
+    means = [F.try_divide(F.col(f"{c}_sum").cast(T.DoubleType()), F.col(f"{c}_count")).alias(name) for c, name in _MEANS]
+    return parts.select(F.coalesce(F.col("pickup_zone"), F.lit(UNKNOWN_ZONE)).alias("pickup_zone"), "revenue_month", "service_type",
+                        *[name for _, name in REVENUE_SUMS], "total_monthly_trips", *means)
+
+
 def borough_monthly_revenue(fact: DataFrame) -> DataFrame:
     """The monthly revenue measures per pickup borough, month and service.
 

@@ -14,22 +14,25 @@ version are never disturbed by the next one.
 from __future__ import annotations
 
 import json
+import os
 import time
 import uuid
+from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_if_present(load, path: str) -> DataFrame | None:
-    """``load(path)``, or None when nothing has been written there; any other fault is raised."""
-    try:
-        return load(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
+def _located(spark: SparkSession, path: str):
+    """A path and its file system, as Spark's own readers and writers find them."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), place
+
+
+def read_if_present(load, spark: SparkSession, path: str) -> DataFrame | None:
+    """``load(path)``, or None when nothing has been written there."""
+    files, place = _located(spark, path)
+    return load(path) if files.exists(place) else None
 
 
 class EntryLog:
@@ -40,7 +43,7 @@ class EntryLog:
         self.path = path
 
     def entries(self) -> list[dict]:
-        rows = read_if_present(self.spark.read.schema("at string, entry string").json, self.path)
+        rows = read_if_present(self.spark.read.schema("at string, entry string").json, self.spark, self.path)
         return [] if rows is None else [json.loads(r["entry"]) for r in sorted(rows.collect(), key=lambda r: r["at"])]
 
     def add(self, **entry) -> None:
@@ -54,6 +57,15 @@ def _quote(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
 
 
+def one_pattern(paths: Sequence[str]) -> str:
+    """One path that names all of ``paths``, so that a table is a single scan however many folders it has."""
+    if len(paths) == 1:
+        return paths[0]
+    shared = os.path.commonprefix(paths)
+    shared = shared[: shared.rfind("/") + 1]
+    return f"{shared}{{{','.join(p.removeprefix(shared) for p in paths)}}}"
+
+
 class Warehouse:
     """Named Parquet tables under ``root``, published in schema ``schema``."""
 
@@ -89,25 +101,39 @@ class Warehouse:
         A view of that name is replaced.  A table that this warehouse didn't
         make is left alone, and the call fails.
         """
-        rows = " UNION ALL ".join(f"SELECT * FROM parquet.`{path}`" for path in paths)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {_quote(self.qualified(name))} AS {rows}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {_quote(self.qualified(name))} AS SELECT * FROM parquet.`{one_pattern(paths)}`")
         return self.spark.table(self.qualified(name))
 
-    def _write(self, df: DataFrame, name: str, before: list[str], partition_by: list[str] | None = None) -> DataFrame:
+    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
+        """Write rows to a new folder for table ``name``, which doesn't belong to it until published."""
         path = f"{self.root}/{self.schema}/{name}__v{uuid.uuid4().hex[:10]}"
         writer = df.write.mode("errorifexists")
         (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
-        self._log(name).add(paths=[*before, path])
-        return self.register(name, *before, path)
+        return path
+
+    def publish(self, name: str, paths: list[str]) -> DataFrame:
+        """Make these folders the new version of ``name``."""
+        self._log(name).add(paths=paths)
+        return self.register(name, *paths)
 
     def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Full refresh: write ``df`` as the new content of ``name`` and return the stored table."""
-        return self._write(df, name, [], partition_by)
+        return self.publish(name, [self.write(df, name, partition_by)])
 
     def append(self, df: DataFrame, name: str) -> DataFrame:
-        """Add rows with the table's columns, without rewriting those it has."""
+        """Add rows without rewriting those the table has, unless ``df`` brings new columns; no rows add no folder."""
         before = self.current_paths(name)
-        return self._write(df.select(*self.table(name).columns) if before else df, name, before)
+        if not before:
+            return self.replace(df, name)
+        table = self.table(name)
+        if set(df.columns) - set(table.columns):
+            return self.replace(table.unionByName(df, allowMissingColumns=True), name)
+        path = self.write(table.limit(0).unionByName(df, allowMissingColumns=True), name)
+        if self.spark.read.schema(table.schema).parquet(path).isEmpty():
+            files, place = _located(self.spark, path)
+            files.delete(place, True)  # written just above
+            return self.register(name, *before)
+        return self.publish(name, [*before, path])
 
     def view(self, df: DataFrame, name: str) -> DataFrame:
         """Publish a transform by name without storing rows."""
