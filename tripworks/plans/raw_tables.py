@@ -20,7 +20,10 @@ from pyspark.sql import types as T
 
 from tripworks.sinks.tables import EntryLog, Warehouse, read_if_present
 from tripworks.sources.catalog import list_files
-from tripworks.sources.files import MissingFileError, file_month, monthly_file_name, scan_csv_inferred, scan_parquet_by_name
+from tripworks.sources.files import MissingFileError, csv_headers, file_month, infer_csv_types, monthly_file_name, scan_csv_text, scan_parquet_by_name
+
+
+FILE_FOLDER = "csv_file"
 
 
 def month_list(years: list[int]) -> list[dt.date]:
@@ -80,21 +83,37 @@ def build_raw_tables(spark: SparkSession, feeds: dict[str, DataFrame], root: str
     return result
 
 
-_NAMES = {T.IntegerType: "bigint", T.LongType: "bigint", T.DoubleType: "double", T.TimestampType: "timestamp_ntz",
-          T.TimestampNTZType: "timestamp_ntz"}
-
-
-def convert_csv(spark: SparkSession, path: str, out: str) -> dict[str, list]:
-    """Write one CSV file as Parquet, with types that follow from its values.
+def convert_csv(spark: SparkSession, landed: dict[str, str], out: str) -> dict[str, dict]:
+    """Write CSV files (path by name) as Parquet, one folder each, with types that follow from their values.
 
-    Returns each column's type (bigint, double, timestamp_ntz or string) and
-    its number of filled values, in the file's order.
+    Files with the same columns and types are written in one step.  Returns
+    each file's folder, None if it has no rows, and its columns in the file's
+    order, each with its type (bigint, double, timestamp_ntz or string) and its
+    number of filled values.
     """
-    raw = scan_csv_inferred(spark, path)
-    types = {f.name: _NAMES.get(type(f.dataType), "string") for f in raw.schema}
-    typed, filled = raw.select(*[F.col(f"`{c}`").cast(t).alias(c) for c, t in types.items()]), Observation()
-    typed.observe(filled, *[F.count(F.col(f"`{c}`")).alias(c) for c in types]).write.parquet(out)
-    return {c: [t, filled.get[c]] for c, t in types.items()}
+    if not landed:
+        return {}
+    named = {path.rsplit("/", 1)[-1]: name for name, path in landed.items()}
+    headers: dict[tuple[str, ...], list[str]] = {}
+    for file, columns in csv_headers(spark, list(landed.values())).items():
+        headers.setdefault(columns, []).append(landed[named[file]])
+    texts = {columns: scan_csv_text(spark, paths, columns) for columns, paths in headers.items()}
+    found = infer_csv_types(list(texts.values()))
+    done, alike = {}, {}
+    for columns, paths in headers.items():
+        for file in (path.rsplit("/", 1)[-1] for path in paths):
+            types = found.get(file) or dict.fromkeys(columns, ("string", 0))
+            done[named[file]] = {"path": None, "columns": {c: list(types[c]) for c in columns}}
+            if file in found:
+                alike.setdefault((columns, tuple(types[c][0] for c in columns)), []).append(file)
+    for (columns, types), files in alike.items():
+        folder = f"{out}/{uuid.uuid4().hex}"
+        typed = [F.col(f"`{c}`").cast(t).alias(c) for c, t in zip(columns, types, strict=True)]
+        (texts[columns].where(F.col("source_file").isin(files)).select(*typed, F.col("source_file").alias(FILE_FOLDER))
+         .write.partitionBy(FILE_FOLDER).parquet(folder))
+        for file in files:
+            done[named[file]]["path"] = f"{folder}/{FILE_FOLDER}={file}"
+    return done
 
 
 def common_type(types: set[str]) -> str:
@@ -112,22 +131,27 @@ def build_from_csv(w: Warehouse, landing: str, service: str, years: list[int]) -
     in its type.  Returns (table_name, column_name, data_type, filled_rows).
     """
     log = EntryLog(w.spark, f"{w.root}/converted/{service}/_log")
-    done = {entry["file"]: entry for entry in log.entries()}
+    done = {file["file"]: file for entry in log.entries() for file in entry["files"]}
     landed = {r["file_name"].removesuffix(".gz"): r["path"] for r in list_files(w.spark, landing, f"{service}_tripdata_*.csv*").collect()}
     wanted = [monthly_file_name(service, m.year, m.month, ".csv") for m in month_list(years)]
     if missing := [name for name in wanted if name not in done and name not in landed]:
         raise MissingFileError(f"no file for {missing}")
-    for name in wanted:
-        if name not in done:
-            out = f"{w.root}/converted/{service}/{name.removesuffix('.csv')}-{uuid.uuid4().hex[:8]}"
-            done[name] = {"file": name, "path": out, "columns": convert_csv(w.spark, landed[name], out)}
-            log.add(**done[name])
+    new = convert_csv(w.spark, {name: landed[name] for name in wanted if name not in done}, f"{w.root}/converted/{service}")
+    for name, entry in new.items():
+        done[name] = {"file": name} | entry
+    if new:
+        log.add(files=[done[name] for name in new])
     files = [done[name] for name in wanted]
     columns = dict.fromkeys(c for f in files for c in f["columns"])
     for c in columns:
         seen = {f["columns"][c][0] for f in files if c in f["columns"] and f["columns"][c][1]}
         columns[c] = common_type(seen or {"string"})
-    frames = [w.spark.read.parquet(f["path"]).select(*[F.col(f"`{c}`").cast(columns[c]).alias(c) for c in f["columns"]]) for f in files]
+    alike: dict[str, list[str]] = {}  # files with the same schema are one scan
+    for f in files:
+        schema = ", ".join(f"`{c}` {t}" for c, (t, _) in f["columns"].items())
+        alike.setdefault(schema, []).extend([f["path"]] if f["path"] else [])
+    frames = [(w.spark.read.schema(schema).parquet(*paths) if paths else w.spark.createDataFrame([], schema)) for schema, paths in alike.items()]
+    frames = [df.select(*[F.col(f"`{c}`").cast(columns[c]).alias(c) for c in df.columns]) for df in frames]
     table = f"{service}_tripdata"
     w.replace(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames).select(*[f"`{c}`" for c in columns]), table)
     rows = [(table, c, t, sum(f["columns"][c][1] for f in files if c in f["columns"])) for c, t in columns.items()]

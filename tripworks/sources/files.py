@@ -5,10 +5,11 @@ Monthly trip files are named ``<service>_tripdata_<YYYY>-<MM>.<ext>``.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -115,15 +116,51 @@ def scan_csv_typed(spark: SparkSession, paths: str | Sequence[str], schema: T.St
     return spark.read.schema(schema).options(**CSV_OPTIONS).csv(paths)
 
 
-def scan_csv_inferred(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Plain or gzip CSV with a header; column types inferred from the data."""
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    return (
-        spark.read.option("header", True).option("inferSchema", True)
-        .option("enforceSchema", False).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
-        .option("preferDate", False)
-        .csv(paths)
-    )
+def csv_headers(spark: SparkSession, paths: Sequence[str]) -> dict[str, tuple[str, ...]]:
+    """Column names in the first line of each CSV file, by file name, read in one job."""
+    lines = spark.read.text(list(paths)).where("_metadata.file_block_start = 0").select(
+        F.col("_metadata.file_name").alias("file_name"), F.monotonically_increasing_id().alias("nth"), "value")
+    rows = lines.groupBy("file_name").agg(F.min_by("value", "nth").alias("line")).collect()
+    return {r["file_name"]: tuple(next(csv.reader([r["line"]]))) for r in rows}
+
+
+def scan_csv_text(spark: SparkSession, paths: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Plain or gzip CSV with a header and these columns, as the text that is stored, with each row's ``source_file``."""
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
+    return scan_csv_typed(spark, paths, schema).select("*", F.col("_metadata.file_name").alias("source_file"))
+
+
+_WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+
+
+def _evidence(column: str) -> Column:
+    """Aggregate: how many values a column has, and how many of them read as each type."""
+    c = F.col(f"`{column}`")
+    fits = {"bigint": c.rlike(_WHOLE_NUMBER) & c.try_cast("bigint").isNotNull(), "double": c.rlike(_NUMBER),
+            "timestamp_ntz": c.rlike(_TIME) & c.try_cast("timestamp_ntz").isNotNull()}
+    return F.struct(F.count(c).alias("filled"), *[F.count_if(test).alias(name) for name, test in fits.items()])
+
+
+def infer_csv_types(texts: Sequence[DataFrame]) -> dict[str, dict[str, tuple[str, int]]]:
+    """Each file's columns with the type that all its values have and how many are filled, in one job over all files.
+
+    A column is bigint if every value is a whole number that fits, else double
+    if all are numbers, timestamp_ntz if all are times, and else string.
+    ``texts`` come from :func:`scan_csv_text`.  The counts add up over tasks, so
+    large files are typed in parallel.  A file without rows isn't in the result.
+    """
+    def kind(seen: Row) -> str:
+        return next((t for t in ("bigint", "double", "timestamp_ntz") if seen["filled"] and seen[t] == seen["filled"]), "string")
+
+    frames = []
+    for text in texts:
+        columns = [c for c in text.columns if c != "source_file"]
+        seen = F.array(*[F.struct(F.lit(c).alias("name"), _evidence(c).alias("seen")) for c in columns])
+        frames.append(text.groupBy("source_file").agg(seen.alias("columns")))
+    return {r["source_file"]: {c["name"]: (kind(c["seen"]), c["seen"]["filled"]) for c in r["columns"]}
+            for r in reduce(DataFrame.union, frames).collect()}
 
 
 def count_rows_per_file(spark: SparkSession, paths: Sequence[str], header_lines: int = 1) -> DataFrame:
