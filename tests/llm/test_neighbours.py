@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tripworks.llm import neighbours
 from tripworks.llm.neighbours import nearest
 
 
@@ -59,6 +60,18 @@ def test_recall_on_a_large_table(spark, centres):
     assert found >= 0.9 * 10 * len(want)
 
 
+@pytest.mark.parametrize("count", [500, 2_000])
+def test_recall_with_few_queries(spark, monkeypatch, count):
+    monkeypatch.setattr(neighbours, "PART_ROWS", 1)  # leaves in parts
+    monkeypatch.setattr(neighbours, "SAMPLE_ROWS", count // 2)
+    rows = [(i, v.tolist()) for i, v in enumerate(np.random.default_rng(count).normal(size=(count, 16)))]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    plan = nearest(df, df.where("vec_id % 100 = 0"))
+    got, want = answers(plan), brute_force(rows, rows[::100], 10)
+    assert sum(len({i for i, _ in got[q]} & {i for i, _ in want[q]}) for q in want) >= 9 * len(want)
+    assert "FlatMapCoGroups" in plan._jdf.queryExecution().toString()
+
+
 def test_few_and_odd_vectors(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(1, [1.0, 0.0]), (2, [0.0, 1.0]), (3, [1.0, 0.0]), (4, None), (5, []), (6, [0.0, 0.0]), (7, [nan, 1.0]),

@@ -4,17 +4,18 @@ Every tree halves the space again and again, each time by the plane midway
 between two random vectors.  Its leaves hold vectors that lie close together.
 A query walks all trees at once: one priority queue holds the branches not yet
 taken, ordered by how far the query lies on their side, so the most promising
-leaf of any tree is opened next.  Distances to the vectors of the opened leaves
-are then computed exactly.
-
-The planes are fitted on a bounded sample.  Every vector is indexed, by a join
-on leaves; nothing but the planes and the sample's leaves is broadcast.
-
-How many leaves a query must open depends on the vectors.  Some queries are
-therefore compared with all vectors first, and the others open as many leaves
-as it takes to find nearly all of these true neighbours.  Where vectors are so
-evenly spread that this is a large part of the table, trees save no work, and
-every query is compared with all vectors, block by block.
+leaf of any tree is opened next.  A leaf's vectors and all queries that opened it
+are then compared at once, as one matrix product, and the nearest are measured
+exactly.
+
+The planes are fitted on a bounded sample.  Every vector is indexed; nothing
+but the planes and the sample's leaves is broadcast.  Leaves that grow with the
+table are dealt out in parts of bounded size.
+
+How many leaves a query must open depends on the vectors.  So a few queries are
+first compared with all vectors, and all queries open as many leaves as it
+takes to find nearly all of these true neighbours.  The more evenly vectors are
+spread, the more leaves that is, up to all of a tree's.
 """
 
 from __future__ import annotations
@@ -22,22 +23,24 @@ from __future__ import annotations
 import heapq
 import math
 from collections.abc import Iterator
+from functools import partial
+from itertools import takewhile
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripworks.llm.storage import Scratch, prepare
 
 SAMPLE_ROWS = 50_000  # vectors that the planes are fitted on; their leaves grow with the table beyond it
-TREES = 12
-LEAF_ROWS = 24
-RECALL = 0.95  # share of the trial queries' true neighbours that lie in opened leaves
+TREES = 8
+LEAF_ROWS = 64
+PART_ROWS = 4_096  # vectors of a leaf that are compared at once, on average
+RECALL = 0.96  # share of the trial queries' true neighbours that lie in opened leaves
 TRIALS = 256  # queries compared with all vectors
-MAX_OPENED = 0.05  # share of the sample in opened leaves from which comparing blocks of vectors is quicker
-BLOCK_BYTES = 4 << 20  # vectors compared at once
 
 
 @dataclass
@@ -93,34 +96,34 @@ class Forest:
             node[row, tree] = children[at, right.astype(int)]
         return -node - 1
 
-    def search(self, margins: list[float], rows: int) -> dict[int, int]:
-        """Leaves to open for a query, best first, until they hold ``rows`` sample vectors or none is left.
-
-        Each comes with the number of sample vectors in the leaves before it.
-        """
+    def best_first(self, margins: list[float]) -> Iterator[tuple[int, int]]:
+        """A query's leaves, best first, each with the number of sample vectors in the leaves before it."""
         queue = [(-np.inf, root) for root in self.roots]
         heapq.heapify(queue)
-        opened, seen = {}, set()
-        while queue and len(seen) < rows:
+        seen: set[int] = set()
+        while queue:
             worst, node = heapq.heappop(queue)
             while node >= 0:
                 margin, (left, right) = margins[node], self.children[node]
                 near, far = (right, left) if margin > 0 else (left, right)
                 heapq.heappush(queue, (max(worst, abs(margin)), far))
                 node = near
-            opened[-node - 1] = len(seen)
+            yield -node - 1, len(seen)
             seen.update(self.leaves[-node - 1])
-        return opened
 
+    def search(self, margins: list[float], rows: int) -> list[int]:
+        """Leaves to open for a query until they hold ``rows`` sample vectors or none is left."""
+        return [leaf for leaf, _ in takewhile(lambda opened: opened[1] < rows, self.best_first(margins))]
 
-    def rows_needed(self, queries: np.ndarray, neighbours: list[np.ndarray], recall: float, most: int) -> int | None:
-        """Sample vectors to open per query to find the share ``recall`` of the given neighbours; None if over ``most``."""
-        needed = []
-        for query, near in zip(queries, neighbours, strict=True):
-            opened = self.search(self.margins(query).tolist(), most)
-            needed += [min(opened.get(leaf, most) for leaf in leaves) + 1 for leaves in self.leaves_of(near).tolist()]
-        rows = sorted(needed)[math.ceil(recall * len(needed)) - 1] if needed else 1
-        return rows if rows <= most else None
+    def rows_needed(self, query: np.ndarray, neighbours: np.ndarray) -> list[int]:
+        """Sample vectors to open until the query reaches a leaf with each of ``neighbours``."""
+        missing, needed = [set(leaves) for leaves in self.leaves_of(neighbours).tolist()], []
+        for leaf, before in self.best_first(self.margins(query).tolist()):
+            needed += [before + 1 for leaves in missing if leaf in leaves]
+            missing = [leaves for leaves in missing if leaf not in leaves]
+            if not missing:
+                return needed
+        return needed
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -136,47 +139,33 @@ def usable(vectors: DataFrame) -> DataFrame:
     return rows.where(F.size("embedding") == (sizes["size"] if sizes else 0))
 
 
-def _blocks(vectors: DataFrame, key: str, values: str) -> DataFrame:
-    """Vectors packed into few rows: their first column's numbers and their embeddings, each as the bytes of an array."""
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, rows, size = [], [], 0
-        for batch in batches:
-            if batch.num_rows:
-                keys.append(batch.column(0).to_numpy())
-                rows.append(_matrix(batch.column(1)))
-                size += rows[-1].nbytes
-            if size >= BLOCK_BYTES:
-                yield pa.record_batch({key: [np.concatenate(keys).tobytes()], values: [np.concatenate(rows).tobytes()]})
-                keys, rows, size = [], [], 0
-        if size:
-            yield pa.record_batch({key: [np.concatenate(keys).tobytes()], values: [np.concatenate(rows).tobytes()]})
+def _nearest_of(asked: np.ndarray, a: np.ndarray, point: np.ndarray, b: np.ndarray, k: int) -> dict[str, np.ndarray]:
+    """The ``k`` points nearest to each question, from one matrix product."""
+    found = [(asked[:0], point[:0], np.zeros(0))]
+    for start in range(0, len(a), 256):
+        part = a[start : start + 256]
+        sizes = (part**2).sum(1)[:, None] + (b**2).sum(1)
+        rough = sizes - 2 * part @ b.T  # rounded otherwise than the score, so it only narrows the choice
+        limits = np.partition(rough, min(k, len(b)) - 1, axis=1)[:, min(k, len(b)) - 1] + 1e-12 * sizes.max(1)
+        for i, limit in enumerate(limits):
+            near = np.flatnonzero(~(rough[i] > limit))
+            apart = part[i] - b[near]
+            score = np.sqrt(np.einsum("ij,ij->i", apart, apart))
+            best = np.lexsort((point[near], score))[:k]
+            found.append((np.full(len(best), asked[start + i]), point[near[best]], score[best]))
+    return dict(zip(("asked", "point", "score"), map(np.concatenate, zip(*found, strict=True)), strict=True))
 
-    return vectors.mapInArrow(pack, f"{key} binary, {values} binary")
 
+def _true_neighbours(trial: pa.Table, points: DataFrame, k: int) -> DataFrame:
+    """(asked, point, score): the ``k`` nearest points of each of up to ``TRIALS`` questions, from comparing all."""
+    asked = points.sparkSession.sparkContext.broadcast((trial["asked"].to_numpy(), _matrix(trial["embedding"].combine_chunks())))
 
-def _compare_all(questions: DataFrame, points: DataFrame, k: int) -> DataFrame:
-    """(asked, point, score): the ``k`` nearest points of each question within each block of points, by comparing all."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for pair in batch.to_pylist():
-                asked, point = np.frombuffer(pair["asked"], np.int64), np.frombuffer(pair["point"], np.int64)
-                a, b = np.frombuffer(pair["a"]).reshape(len(asked), -1), np.frombuffer(pair["b"]).reshape(len(point), -1)
-                found = []
-                for start in range(0, len(a), 256):
-                    part = a[start : start + 256]
-                    sizes = (part**2).sum(1)[:, None] + (b**2).sum(1)
-                    rough = sizes - 2 * part @ b.T  # rounded otherwise than the score, so it only narrows the choice
-                    limits = np.partition(rough, min(k, len(b)) - 1, axis=1)[:, min(k, len(b)) - 1] + 1e-12 * sizes.max(1)
-                    for i, limit in enumerate(limits):
-                        near = np.flatnonzero(~(rough[i] > limit))
-                        apart = part[i] - b[near]
-                        score = np.sqrt(np.einsum("ij,ij->i", apart, apart))
-                        best = np.lexsort((point[near], score))[:k]
-                        found.append((np.full(len(best), asked[start + i]), point[near[best]], score[best]))
-                yield pa.record_batch(dict(zip(("asked", "point", "score"), map(np.concatenate, zip(*found, strict=True)), strict=True)))
-
-    pairs = _blocks(points.select("point", "embedding"), "point", "b").crossJoin(_blocks(questions.select("asked", "embedding"), "asked", "a"))
-    return pairs.mapInArrow(compare, "asked long, point long, score double")
+            if batch.num_rows:
+                yield pa.record_batch(_nearest_of(*asked.value, batch.column("point").to_numpy(), _matrix(batch.column("embedding")), k))
+
+    return _best(points.mapInArrow(compare, "asked long, point long, score double"), k)
 
 
 def _best(scored: DataFrame, k: int) -> DataFrame:
@@ -184,15 +173,27 @@ def _best(scored: DataFrame, k: int) -> DataFrame:
     return scored.withColumn("nth", order).where(F.col("nth") <= k).drop("nth")
 
 
-def _rows_to_open(forest: Forest, exact: DataFrame, trial: DataFrame, points: DataFrame, recall: float, most: int) -> int | None:
-    """Sample vectors that queries must open, from the true neighbours ``exact`` of the queries in ``trial``."""
-    near = (exact.where("asked <> point").join(points, "point").groupBy("asked").agg(F.flatten(F.collect_list("embedding")).alias("near"))
-            .join(trial, "asked").select("embedding", "near").toArrow())
-    if not near.num_rows:
-        return 1
-    queries = _matrix(near["embedding"].combine_chunks())
-    neighbours = [np.array(x.as_py(), float).reshape(-1, queries.shape[1]) for x in near["near"]]
-    return forest.rows_needed(queries, neighbours, recall, most)
+def _rows_to_open(forest: Broadcast[Forest], trial: pa.Table, points: DataFrame, k: int, recall: float) -> int:
+    """Sample vectors that queries must open to find the share ``recall`` of the true neighbours of those in ``trial``."""
+    true = _true_neighbours(trial, points, k).where("asked <> point").join(points.withColumnRenamed("embedding", "near"), "point")
+    near = true.groupBy("asked").agg(F.flatten(F.collect_list("near")).alias("near"))  # k vectors
+    asked = near.join(points.sparkSession.createDataFrame(trial), "asked").repartition(TRIALS // 8)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for near, query in zip(batch.column("near").to_pylist(), batch.column("embedding").to_pylist(), strict=True):
+                yield pa.record_batch({"needed": pa.array(forest.value.rows_needed(np.array(query, float), np.array(near, float).reshape(-1, len(query))), pa.int64())})
+
+    needed = sorted(asked.mapInArrow(measure, "needed long").toArrow()["needed"].to_pylist())
+    return needed[math.ceil(recall * len(needed)) - 1] if needed else 1
+
+
+def _compare_leaf(asked: pa.Table, points: pa.Table, k: int) -> pa.Table:
+    """One leaf's part: the vectors in it, and the questions that opened it."""
+    if not asked.num_rows or not points.num_rows:
+        return pa.table({"asked": pa.array([], pa.int64()), "point": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
+    a, b = (_matrix(t["embedding"].combine_chunks()) for t in (asked, points))
+    return pa.table(_nearest_of(asked["asked"].to_numpy(), a, points["point"].to_numpy(), b, k))
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, recall: float = RECALL) -> DataFrame:
@@ -220,46 +221,39 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, recall: float =
                          .join(points, "embedding").select("query_id", F.col("point").alias("asked"), "embedding"))
 
     questions = scratch.keep(asked.select("asked", "embedding").dropDuplicates(["asked"]))
-    trial = scratch.keep(questions.orderBy(F.xxhash64("asked"), "asked").limit(TRIALS))
-    exact = scratch.keep(_best(_compare_all(trial, points, k + 1), k + 1))
-    if trial.count() < TRIALS:  # these are all
-        return _ranked(exact, asked, members, k)
-
     sample = points.orderBy(F.xxhash64("point"), "point").limit(SAMPLE_ROWS).select("embedding").toArrow()
-    fitted = Forest.fit(_matrix(sample["embedding"].combine_chunks()))
-    rows_opened = _rows_to_open(fitted, exact, trial, points, recall, int(MAX_OPENED * sample.num_rows))
-    if rows_opened is None:
-        return _ranked(_best(_compare_all(questions, points, k + 1), k + 1), asked, members, k)
-    forest = spark.sparkContext.broadcast(fitted)
+    trial = questions.orderBy(F.xxhash64("asked"), "asked").limit(TRIALS).toArrow()
+    if not trial.num_rows:
+        return _ranked(spark.createDataFrame([], "asked long, point long, score double"), asked, members, k)
+    forest = spark.sparkContext.broadcast(Forest.fit(_matrix(sample["embedding"].combine_chunks())))
+    rows_opened = _rows_to_open(forest, trial, points, k + 1, recall)
+    parts = -(-points.count() * LEAF_ROWS // (SAMPLE_ROWS * PART_ROWS))  # of a leaf
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 leaves = forest.value.leaves_of(_matrix(batch.column("embedding")))
-                yield pa.record_batch({"leaf": leaves.ravel(), "point": np.repeat(batch.column("point").to_numpy(), leaves.shape[1])})
+                row = np.repeat(np.arange(len(leaves)), leaves.shape[1])
+                yield pa.record_batch({"leaf": pa.array(leaves.ravel()), "point": batch.column("point").take(pa.array(row)),
+                                       "embedding": batch.column("embedding").take(pa.array(row))})
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for start in range(0, whole.num_rows, 64):
                 batch = whole.slice(start, 64)
                 margins = forest.value.margins(_matrix(batch.column("embedding")))
-                opened = [list(forest.value.search(m.tolist(), rows_opened)) for m in margins]
-                yield pa.record_batch({"leaf": np.concatenate(opened).astype(np.int64),
-                                       "asked": np.repeat(batch.column("asked").to_numpy(), [len(o) for o in opened])})
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                apart = _matrix(batch.column("a")) - _matrix(batch.column("b"))
-                yield pa.record_batch({"asked": batch.column("asked"), "point": batch.column("point"),
-                                       "score": np.sqrt(np.einsum("ij,ij->i", apart, apart))})
-
-    leaves = points.mapInArrow(index, "leaf long, point long")
-    pairs = questions.mapInArrow(probe, "leaf long, asked long").join(leaves, "leaf").select("asked", "point").distinct()
-    scored = (pairs.join(points.withColumnRenamed("embedding", "b"), "point")
-              .join(questions.withColumnRenamed("embedding", "a"), "asked")
-              .mapInArrow(measure, "asked long, point long, score double"))
-    return _ranked(_best(scored, k + 1), asked, members, k)
+                opened = [forest.value.search(m.tolist(), rows_opened) for m in margins]
+                row = pa.array(np.repeat(np.arange(len(opened)), [len(o) for o in opened]))
+                yield pa.record_batch({"leaf": pa.array(np.concatenate(opened).astype(np.int64)), "asked": batch.column("asked").take(row),
+                                       "embedding": batch.column("embedding").take(row)})
+
+    number = points.schema["embedding"].dataType.simpleString()
+    leaves = points.mapInArrow(index, f"leaf long, point long, embedding {number}").withColumn("part", F.pmod(F.xxhash64("point"), F.lit(parts)))
+    opened = questions.mapInArrow(probe, f"leaf long, asked long, embedding {number}").withColumn(
+        "part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)).cast("array<long>")))
+    scored = (opened.groupBy("leaf", "part").cogroup(leaves.groupBy("leaf", "part"))
+              .applyInArrow(partial(_compare_leaf, k=k + 1), "asked long, point long, score double"))
+    return _ranked(_best(scored.dropDuplicates(["asked", "point"]), k + 1), asked, members, k)
 
 
 def _ranked(scored: DataFrame, asked: DataFrame, members: DataFrame, k: int) -> DataFrame:
