@@ -6,7 +6,8 @@ A query walks all trees at once: one priority queue holds the branches not yet
 taken, ordered by how far the query lies on their side, so the most promising
 leaf of any tree is opened next.  A leaf's vectors and all queries that opened it
 are then compared at once, as one matrix product, and the nearest are measured
-exactly.
+exactly.  What a query has seen of the sample bounds how far its neighbours can
+be, so few vectors of each leaf are left to rank.
 
 The planes are fitted on a bounded sample.  Every vector is indexed; nothing
 but the planes and the sample's leaves is broadcast.  Leaves that grow with the
@@ -52,6 +53,7 @@ class Forest:
     children: list[tuple[int, int]]
     roots: list[int]
     leaves: list[list[int]] = field(default_factory=list)
+    sample: np.ndarray = field(default_factory=lambda: np.zeros((0, 0)))
 
     @classmethod
     def fit(cls, sample: np.ndarray, trees: int = TREES, leaf_rows: int = LEAF_ROWS, seed: int = 1) -> Forest:
@@ -79,7 +81,7 @@ class Forest:
 
         roots = [grow(np.arange(len(sample))) for _ in range(trees)]
         width = sample.shape[1]
-        return cls(np.array(normals).reshape(-1, width), np.array(offsets), children, roots, leaves)
+        return cls(np.array(normals).reshape(-1, width), np.array(offsets), children, roots, leaves, sample)
 
     def margins(self, vectors: np.ndarray) -> np.ndarray:
         """How far each vector lies on the right of each plane."""
@@ -115,6 +117,12 @@ class Forest:
         """Leaves to open for a query until they hold ``rows`` sample vectors or none is left."""
         return [leaf for leaf, _ in takewhile(lambda opened: opened[1] < rows, self.best_first(margins))]
 
+    def reach(self, query: np.ndarray, leaves: list[int], k: int) -> float:
+        """A distance within which ``k`` vectors lie for sure, from the sample vectors in ``leaves``."""
+        apart = self.sample[np.unique(np.concatenate([self.leaves[leaf] for leaf in leaves]))] - query
+        squares = np.einsum("ij,ij->i", apart, apart)
+        return float(np.sqrt(np.partition(squares, k - 1)[k - 1])) * (1 + 1e-9) if len(squares) >= k else np.inf
+
     def rows_needed(self, query: np.ndarray, neighbours: np.ndarray) -> list[int]:
         """Sample vectors to open until the query reaches a leaf with each of ``neighbours``."""
         missing, needed = [set(leaves) for leaves in self.leaves_of(neighbours).tolist()], []
@@ -139,16 +147,20 @@ def usable(vectors: DataFrame) -> DataFrame:
     return rows.where(F.size("embedding") == (sizes["size"] if sizes else 0))
 
 
-def _nearest_of(asked: np.ndarray, a: np.ndarray, point: np.ndarray, b: np.ndarray, k: int) -> dict[str, np.ndarray]:
-    """The ``k`` points nearest to each question, from one matrix product."""
+def _nearest_of(asked: np.ndarray, a: np.ndarray, point: np.ndarray, b: np.ndarray, k: int, reach: np.ndarray | None = None) -> dict[str, np.ndarray]:
+    """The ``k`` points nearest to each question, from one matrix product; none that is further than its ``reach``."""
     found = [(asked[:0], point[:0], np.zeros(0))]
     for start in range(0, len(a), 256):
         part = a[start : start + 256]
         sizes = (part**2).sum(1)[:, None] + (b**2).sum(1)
         rough = sizes - 2 * part @ b.T  # rounded otherwise than the score, so it only narrows the choice
         limits = np.partition(rough, min(k, len(b)) - 1, axis=1)[:, min(k, len(b)) - 1] + 1e-12 * sizes.max(1)
+        if reach is not None:
+            limits = np.minimum(limits, reach[start : start + 256] ** 2 + 1e-12 * sizes.max(1))
         for i, limit in enumerate(limits):
             near = np.flatnonzero(~(rough[i] > limit))
+            if not len(near):
+                continue
             apart = part[i] - b[near]
             score = np.sqrt(np.einsum("ij,ij->i", apart, apart))
             best = np.lexsort((point[near], score))[:k]
@@ -193,7 +205,7 @@ def _compare_leaf(asked: pa.Table, points: pa.Table, k: int) -> pa.Table:
     if not asked.num_rows or not points.num_rows:
         return pa.table({"asked": pa.array([], pa.int64()), "point": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
     a, b = (_matrix(t["embedding"].combine_chunks()) for t in (asked, points))
-    return pa.table(_nearest_of(asked["asked"].to_numpy(), a, points["point"].to_numpy(), b, k))
+    return pa.table(_nearest_of(asked["asked"].to_numpy(), a, points["point"].to_numpy(), b, k, asked["reach"].to_numpy()))
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, recall: float = RECALL) -> DataFrame:
@@ -241,15 +253,16 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, recall: float =
         for whole in batches:
             for start in range(0, whole.num_rows, 64):
                 batch = whole.slice(start, 64)
-                margins = forest.value.margins(_matrix(batch.column("embedding")))
-                opened = [forest.value.search(m.tolist(), rows_opened) for m in margins]
+                vectors = _matrix(batch.column("embedding"))
+                opened = [forest.value.search(m.tolist(), rows_opened) for m in forest.value.margins(vectors)]
+                reach = np.array([forest.value.reach(v, o, k + 1) for v, o in zip(vectors, opened, strict=True)])
                 row = pa.array(np.repeat(np.arange(len(opened)), [len(o) for o in opened]))
                 yield pa.record_batch({"leaf": pa.array(np.concatenate(opened).astype(np.int64)), "asked": batch.column("asked").take(row),
-                                       "embedding": batch.column("embedding").take(row)})
+                                       "embedding": batch.column("embedding").take(row), "reach": pa.array(reach).take(row)})
 
     number = points.schema["embedding"].dataType.simpleString()
     leaves = points.mapInArrow(index, f"leaf long, point long, embedding {number}").withColumn("part", F.pmod(F.xxhash64("point"), F.lit(parts)))
-    opened = questions.mapInArrow(probe, f"leaf long, asked long, embedding {number}").withColumn(
+    opened = questions.mapInArrow(probe, f"leaf long, asked long, embedding {number}, reach double").withColumn(
         "part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)).cast("array<long>")))
     scored = (opened.groupBy("leaf", "part").cogroup(leaves.groupBy("leaf", "part"))
               .applyInArrow(partial(_compare_leaf, k=k + 1), "asked long, point long, score double"))
