@@ -1,13 +1,16 @@
 """Document scores by cross-entropy difference between two matched language models.
 
-One model is fitted to target texts, one to the whole corpus.  Both are n-gram
-models over the same vocabulary of character classes, smoothed alike, so a
-document's per-character losses can be subtracted: below zero, it reads more
-like the target than like the corpus.
-
-The vocabulary has 32 symbols, so a table of all four-grams has about a million
-entries at any size of the corpus.  That bounds what is broadcast; counts are
-taken over all texts.
+One model is fitted to target texts, one to the whole corpus.  Both are word
+bigram models over the same vocabulary, smoothed alike, so a document's losses
+per token can be subtracted: below zero, it reads more like the target than
+like the corpus.  A document is scored by the models of all other documents, so
+those of the target gain nothing from having been counted themselves.
+
+The counts are a distributed table that grows with the corpus.  Texts are put
+into blocks of bounded size.  A block sends each of its distinct n-grams once
+to be counted, and gets back the counts of those that also occur elsewhere.  Its
+documents are then scored by its own part of the table, so no task and no
+broadcast holds the whole model.
 """
 
 from __future__ import annotations
@@ -16,88 +19,181 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripworks.llm.sieve import Sieve
-from tripworks.llm.storage import prepare
-from tripworks.llm.words import SPACE, slices, utf8
+from tripworks.llm.storage import Scratch, prepare
+from tripworks.llm.words import SPACE, SpanHashes, mix, slices, utf8
 
-ORDER = 4
-SYMBOLS = 32
+BLOCK_BYTES = 16 << 20
 SMOOTHING = 5.0  # weight of the shorter n-gram's estimate, in counts
-
-# Letters 0 to 25, white space, digits, sentence marks, other marks in prose, other ASCII, bytes beyond ASCII.
-_CLASS = np.full(256, 30, np.int32)
-_CLASS[128:] = 31
-_CLASS[97:123] = _CLASS[65:91] = np.arange(26)
-_CLASS[SPACE] = 26
-_CLASS[48:58] = 27
-_CLASS[list(b".,!?")] = 28
-_CLASS[list(b"'\"()-:;")] = 29
-
-
-def _grams(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram that ends at each byte of the texts, as a number, and the texts' offsets; a text begins after white space."""
-    data, offsets = utf8(batch.column("text"))
-    row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    padded = np.full(len(data) + (ORDER - 1) * (len(offsets) - 1), _CLASS[32])
-    place = np.arange(len(data)) + (ORDER - 1) * (row + 1)
-    padded[place] = _CLASS[data]
-    gram = np.zeros(len(data), np.int32)
-    for back in range(ORDER - 1, -1, -1):
-        gram = gram * SYMBOLS + padded[place - back]
-    return gram, offsets
-
-
-def _counts(docs: DataFrame) -> np.ndarray:
-    """Count of every n-gram over all texts."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SYMBOLS**ORDER, np.int64)
-        for batch in slices(batches):
-            total += np.bincount(_grams(batch)[0], minlength=len(total))
-        gram = np.flatnonzero(total)
-        yield pa.record_batch({"gram": gram, "n": total[gram]})
-
-    found = docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
-    total = np.zeros(SYMBOLS**ORDER)
-    total[found["gram"].to_numpy()] = found["n"].to_numpy()
-    return total
-
-
-def losses(counts: np.ndarray) -> np.ndarray:
-    """Loss in bits of each n-gram's last symbol after the others, smoothed towards ever shorter n-grams."""
-    probability = np.full(SYMBOLS, 1 / SYMBOLS)
-    for order in range(1, ORDER + 1):
-        seen = counts.reshape(-1, SYMBOLS**order).sum(0).reshape(-1, SYMBOLS)
-        shorter = np.tile(probability.reshape(-1, SYMBOLS), (len(seen) // (probability.size // SYMBOLS), 1))
-        probability = (seen + SMOOTHING * shorter) / (seen.sum(1, keepdims=True) + SMOOTHING)
-    return -np.log2(probability).ravel().astype(np.float32)
+PAIRED = 0.5  # largest share of a probability that comes from pairs, so that a context known for other words costs a bit at most
+UNSEEN = 2.0**-20  # probability of a word before any text is seen
+TOTAL = 0  # key of the number of all tokens
+
+_U = np.uint64
+_EDGE = _U(1)  # stands at the end of a text and before its beginning
+_WORD, _MARK, _SIGN = 1, 2, 3  # letters and digits form words; marks and the signs of scripts without spaces stand alone
+_KIND = np.full(256, _WORD, np.uint8)
+_KIND[:128] = _MARK
+_KIND[[*range(48, 58), *range(65, 91), *range(97, 123)]] = _WORD
+_KIND[0xE3:] = _SIGN
+_KIND[SPACE] = 0
+
+
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the texts' tokens, lower-cased in ASCII and each text's followed by an edge, and how many each text has."""
+    data, offsets = utf8(texts)
+    follows = (data & 0xC0) == 0x80  # later bytes of a character
+    kind = _KIND[data[np.maximum.accumulate(np.where(follows, 0, np.arange(len(data))))]] if len(data) else data
+    edge = np.zeros(len(data) + 1, bool)
+    edge[offsets] = True
+    before = np.concatenate([[0], kind])[:-1]
+    begins = (kind > 0) & ~follows & ((kind != _WORD) | (before != _WORD) | edge[:-1])
+    starts = np.flatnonzero(begins)
+    stops = np.flatnonzero(np.concatenate([begins | (kind == 0), [True]]) | edge)
+    ends = stops[np.searchsorted(stops, starts, "right")]
+    n = np.diff(np.searchsorted(starts, offsets))
+    size = n + (n > 0)
+    tokens = np.full(size.sum(), _EDGE)
+    tokens[np.arange(len(starts)) + np.repeat(np.cumsum(n > 0) - (n > 0), n)] = SpanHashes(data, lower=True).of(starts, ends)
+    return tokens, size
+
+
+def _pairs(tokens: np.ndarray) -> np.ndarray:
+    """Hash of each token with the one before; a text's first token follows the edge of the text before it."""
+    return mix(np.roll(tokens, 1) * _U(0x9E3779B97F4A7C15) + tokens)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number runs of rows with about ``BLOCK_BYTES`` of text."""
+    block, size = TaskContext.get().partitionId() << 32, 0
+    for batch in slices(batches):
+        size += int(utf8(batch.column("text"))[1][-1])
+        yield batch.append_column("block", pa.array(np.full(batch.num_rows, block)))
+        if size >= BLOCK_BYTES:
+            block, size = block + 1, 0
+
+
+def _counted(keys: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    return np.unique(np.concatenate([np.zeros(0, np.uint64), *keys]), return_counts=True)
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block's distinct tokens and pairs, with their counts in all of its texts and in those of the target."""
+    def flush(block: int, found: dict[bool, list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        other, target = _counted(found[False]), _counted(found[True])
+        grams = np.union1d(other[0], target[0])
+        n, t = np.zeros(len(grams), np.int64), np.zeros(len(grams), np.int64)
+        t[np.searchsorted(grams, target[0])] = target[1]
+        n[np.searchsorted(grams, other[0])] = other[1]
+        total = [int(x.sum()) // 2 for x in (n + t, t)]  # every token is also in one pair
+        columns = {"gram": np.append(grams.view(np.int64), TOTAL), "n": np.append(n + t, total[0]), "t": np.append(t, total[1])}
+        yield from pa.table({"block": np.full(len(grams) + 1, block), **columns}).to_batches(1 << 16)
+
+    block, found = None, {False: [], True: []}
+    for batch in batches:
+        for part in _runs(batch, "block"):
+            if block != (block := part.column("block")[0].as_py()) and any(found.values()):
+                yield from flush(last, found)
+                found = {False: [], True: []}
+            last = block
+            tokens, size = _tokens(part.column("text"))
+            target = np.repeat(part.column("target").to_numpy(zero_copy_only=False), size)
+            for keys in (tokens, _pairs(tokens)):
+                found[True].append(keys[target])
+                found[False].append(keys[~target])
+    if any(found.values()):
+        yield from flush(last, found)
+
+
+def _runs(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+    """Cut a batch where ``column`` changes."""
+    values = batch.column(column).to_numpy()
+    cuts = [0, *(np.flatnonzero(np.diff(values)) + 1), len(values)]
+    for first, last in zip(cuts, cuts[1:]):
+        if first < last:
+            yield batch.slice(first, last - first)
+
+
+class _Model:
+    """A block's part of the table: counts in all texts and in the target, by n-gram."""
+
+    def __init__(self, parts: list[pa.RecordBatch]):
+        gram, n, t = (np.concatenate([p.column(c).to_numpy() for p in parts]) for c in ("gram", "n", "t"))
+        order = np.argsort(gram)
+        self.gram, self.counts = gram[order], np.stack([t[order], n[order]]).astype(float)
+        self.total = self.of(np.array([TOTAL], np.uint64))[:, 0]
+
+    def of(self, keys: np.ndarray) -> np.ndarray:
+        keys = keys.view(np.int64)
+        at = np.minimum(np.searchsorted(self.gram, keys), len(self.gram) - 1)
+        return np.where(self.gram[at] == keys, self.counts[:, at], 0.0)
+
+    def losses(self, texts: pa.Array, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's tokens, and its summed losses in bits under the target's and the corpus' model of all other texts."""
+        tokens, size = _tokens(texts)
+        row = np.repeat(np.arange(len(size)), size)
+        counted = np.stack([target[row], np.ones(len(row), bool)])  # whether a model counted this text
+
+        def own(keys: np.ndarray) -> np.ndarray:
+            _, at, n = np.unique(keys + mix(row.astype(np.uint64) + _U(1)), return_inverse=True, return_counts=True)
+            return n[at]
+
+        pairs, mine = _pairs(tokens), own(tokens)
+        seen = self.of(tokens)
+        word = np.maximum(seen - mine * counted, 0)
+        context = np.maximum(np.roll(seen, 1, axis=1) - np.roll(mine, 1) * counted, 0)
+        pair = np.maximum(self.of(pairs) - own(pairs) * counted, 0)
+        others = np.maximum(self.total[:, None] - size[row] * counted, 0)
+        shorter = (word + SMOOTHING * UNSEEN) / (others + SMOOTHING)
+        loss = -np.log2((PAIRED * pair + (SMOOTHING + (1 - PAIRED) * context) * shorter) / (context + SMOOTHING))
+        return size, np.stack([np.bincount(row, one, len(size)) for one in loss])
+
+
+def _score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Score the texts of each block, which follow the counts of its n-grams."""
+    parts, model = [], None
+    for batch in batches:
+        for part in _runs(batch, "is_text"):
+            for rows in _runs(part, "block"):
+                if not rows.column("is_text")[0].as_py():
+                    if model is not None:
+                        parts, model = [], None
+                    parts.append(rows.select(["gram", "n", "t"]))
+                    continue
+                model = model or _Model(parts)
+                for texts in slices(iter([rows])):
+                    size, total = model.losses(texts.column("text"), texts.column("target").to_numpy(zero_copy_only=False).astype(bool))
+                    target, corpus = total / np.maximum(size, 1)
+                    columns = {name: pa.array(values, mask=size == 0)
+                               for name, values in (("target_loss", target), ("corpus_loss", corpus), ("difference", target - corpus))}
+                    yield pa.record_batch({"doc_id": texts.column("doc_id"), "n_tokens": size, **columns})
 
 
 def score(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
-    """Mean losses per document: (doc_id, n_symbols, target_loss, corpus_loss, difference).
+    """Mean losses per token of every document: (doc_id, n_tokens, target_loss, corpus_loss, difference).
 
     The target is every document whose id is in ``target_ids`` (doc_id).  The
-    lower the difference of the losses, the closer a document is to it.  Texts
-    are read as bytes; a null or empty text has no symbols and null losses.
-    Ids that are null, repeated or unknown change nothing.  If the target is
-    empty, its model is uniform.  Other columns are ignored.
+    lower the difference of the losses, the closer a document is to it.  Words
+    and marks are tokens, as is every sign of scripts that don't put spaces
+    between words, and the end of a text.  A text without tokens, null or empty
+    ones included, counts 0 and has null losses.  Repeated rows are scored one
+    by one.  Ids that are null, repeated or unknown change nothing.  If the
+    target is empty, its model knows no word.  Other columns are ignored.
     """
-    spark = prepare(docs.sparkSession)
-    docs, ids = docs.select("doc_id", "text"), target_ids.select("doc_id").where("doc_id is not null").distinct()
-    target = docs.where(Sieve(ids).column("doc_id")).join(ids, "doc_id", "left_semi")
-    models = spark.sparkContext.broadcast((losses(_counts(target)), losses(_counts(docs))))
-
-    def means(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            gram, offsets = _grams(batch)
-            size = np.diff(offsets)
-            none = pa.array(size == 0)
-            target, corpus = (np.diff(np.concatenate([[0], np.cumsum(model[gram], dtype=float)])[offsets]) / np.maximum(size, 1)
-                              for model in models.value)
-            columns = {name: pa.compute.if_else(none, None, pa.array(values))
-                       for name, values in (("target_loss", target), ("corpus_loss", corpus), ("difference", target - corpus))}
-            yield pa.record_batch({"doc_id": batch.column("doc_id").cast(pa.int64()), "n_symbols": size, **columns})
-
-    return docs.mapInArrow(means, "doc_id long, n_symbols long, target_loss double, corpus_loss double, difference double")
+    scratch = Scratch(prepare(docs.sparkSession), "language-model")
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text"))
+    ids = scratch.keep(target_ids.select(F.col("doc_id").cast("long")).where("doc_id is not null").distinct())
+    maybe = Sieve(ids).column("doc_id")
+    marked = docs.where(maybe).join(ids.withColumn("target", F.lit(True)), "doc_id", "left").select("doc_id", "text", F.col("target").isNotNull().alias("target"))
+    marked = marked.union(docs.where(~maybe).withColumn("target", F.lit(False)))
+    blocks = scratch.keep(marked.mapInArrow(_blocks, "doc_id long, text string, target boolean, block long"))
+    same = Window.partitionBy("gram")
+    grams = blocks.select("text", "target", "block").mapInArrow(_count, "block long, gram long, n long, t long")
+    counts = grams.select("block", "gram", F.sum("n").over(same).alias("n"), F.sum("t").over(same).alias("t")).where("n > 1")
+    rows = counts.withColumn("is_text", F.lit(0)).unionByName(blocks.withColumn("is_text", F.lit(1)), allowMissingColumns=True)
+    return (rows.repartition("block").sortWithinPartitions("block", "is_text")
+            .mapInArrow(_score, "doc_id long, n_tokens long, target_loss double, corpus_loss double, difference double"))
