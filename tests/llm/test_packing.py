@@ -18,9 +18,8 @@ def test_every_token_lies_in_one_piece(spark):
     from tokenizers import Tokenizer
 
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    library.encode_special_tokens = True
     r = random.Random(1)
-    texts = [None, "", "end", "<|endoftext|> \n  a", "word " * 5_000]  # made up, with odd rows
+    texts = [None, "", "end", "<|endoftext|> \n  a", "b <|endoftext|><|endoftext|>c <|endoftext", "word " * 5_000]  # made up, with odd rows
     texts += [" ".join(r.choices(["alpha", "Beta.\n", "  x", "größer", "12"], k=r.randrange(1, 900))) for _ in range(700)]
     df = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, start string").repartition(2)
     pieces = pack(df, ranks_path()).collect()

@@ -30,6 +30,7 @@ from tripworks.llm.storage import prepare
 from tripworks.llm.words import slices
 
 GROUP_RESTS = 256  # documents whose rests are dealt together
+SPECIAL_TOKENS = ("<|endoftext|>",)
 PIECES_PER_SEQUENCE = 4  # a rest is cut into pieces of at most this share of a sequence
 
 
@@ -112,22 +113,28 @@ class _Sequences:
                                 for name, column in zip(names, columns, strict=True)})
 
 
-def pack(docs: DataFrame, ranks_path: str, size: int = 1024, end_id: int = 0) -> DataFrame:
+def pack(docs: DataFrame, ranks_path: str, size: int = 1024, end_id: int = 0, special: tuple[str, ...] = SPECIAL_TOKENS) -> DataFrame:
     """Pack all documents into sequences of at most ``size`` tokens.
 
     One row per piece: doc_id, start (its document's tokens before it), length,
     doc_tokens, sequence_id, offset (in the sequence, without gaps) and ids
-    (little-endian 32-bit).  Each document is followed by ``end_id``, so a null
-    or empty text is one token.  Every token lies in exactly one piece.  Rows
+    (little-endian 32-bit).  A text's ``special`` tokens keep their own ids,
+    which follow those of the ranks.  Each document is followed by ``end_id``,
+    so a null or empty text is one token.  Every token lies in exactly one piece.  Rows
     with equal or missing doc_ids are packed one by one.  Other columns are
     ignored; an empty table gives no rows.
     """
     spark = prepare(docs.sparkSession)
     ranks = {token: i for i, token in enumerate(read_ranks(spark, ranks_path))}
-    library = spark.sparkContext.broadcast(tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}))
+    library = spark.sparkContext.broadcast(tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
+                                                              special_tokens={token: len(ranks) + i for i, token in enumerate(special)}))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = library.value.encode_ordinary
+        def encode(text: str) -> list[int]:
+            if any(token in text for token in special):
+                return library.value.encode(text, allowed_special="all")
+            return library.value.encode_ordinary(text)
+
         sequences = _Sequences(size, TaskContext.get().partitionId())
         for batch in slices(batches):
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
