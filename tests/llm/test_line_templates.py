@@ -79,6 +79,19 @@ def test_short_pages_lose_boilerplate_and_edited_copies_stay(spark):
     assert {x.doc_id: x.text for x in drop_recurring_lines(df).select("row.doc_id", "text").collect()} == want
 
 
+def test_a_header_over_a_few_words_goes(spark):
+    r = random.Random(8)
+    line = lambda n: " ".join("".join(r.choices("abcdefghij", k=6)) for _ in range(n))
+    head, paragraph = line(12), line(60).split()
+    own = [line(5) for _ in range(200)]
+    rows, want = [(i, f"{head}\n{x}") for i, x in enumerate(own)], dict(enumerate(own))
+    for i in range(300, 340):  # copies of one paragraph, each with another word changed
+        want[i] = " ".join([*paragraph[: i - 290], line(1), *paragraph[i - 289 :]])
+        rows.append((i, want[i]))
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {x.doc_id: x.text for x in drop_recurring_lines(df).select("row.doc_id", "text").collect()} == want
+
+
 def test_odd_rows_and_empty_table(spark):
     texts = [None, "", " \n\n\t", "1 2 3 4 5", "a b c d e " * 5_000, "\n", "x\r\ny z w v\r"]
     df = spark.createDataFrame([(i if i else None, t) for i, t in enumerate(texts * 2)], "doc_id long, text string")

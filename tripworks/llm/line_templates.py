@@ -35,6 +35,7 @@ MIN_WORDS = 4  # shorter lines recur by nature
 MIN_AGREEMENT = 0.6  # share of the words after the leading ones that lines of a template have in common
 MIN_AGREEING = 3  # number of these words, or all if there are fewer
 COPIED = 0.6  # share of a document's words in recurring lines from which it may be a copy
+COPIED_LINE = 0.9  # the same if only one of its lines recurs, which may be a header over a short text
 
 _U = np.uint64
 _DIGIT = np.zeros(256, bool)
@@ -159,8 +160,8 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) ->
     placed = scratch.keep(lines.join(groups, ["leaf", "template"]))
     found = scratch.keep(placed.join(_recurring(placed, "id", "mark", min_documents=min_documents), ["leaf", "shared"]))
     sources = (found.groupBy("id", "mark", "template").agg(F.first("share").alias("share"), F.min("shared").alias("least"))
-               .groupBy("id", "mark").agg(F.sum("share").alias("share"), F.min("least").alias("least"))
-               .select("id", "mark", F.when(F.col("share") > COPIED, F.col("least")).otherwise(F.xxhash64("id", "mark")).alias("source")))
+               .groupBy("id", "mark").agg(F.sum("share").alias("share"), F.min("least").alias("least"), F.count("*").alias("n"))
+               .select("id", "mark", F.when(F.col("share") > F.when(F.col("n") > 1, COPIED).otherwise(COPIED_LINE), F.col("least")).otherwise(F.xxhash64("id", "mark")).alias("source")))
     recurring = _recurring(found.join(sources, ["id", "mark"]), "source", min_documents=min_documents)
     gone = scratch.keep(found.join(recurring, ["leaf", "shared"]).groupBy("id", "mark").agg(F.collect_set("template").alias("found")))
     return rewrite(docs, gone, _edit, "text string, n_lines long, n_dropped long")
