@@ -12,6 +12,8 @@ ARROW_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
 }
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the library's session settings and the Arrow batch bounds."""
@@ -25,7 +27,8 @@ class Scratch:
     """Intermediate tables of one run, written to the session's shared storage.
 
     A stored table is computed once and read back, which cuts the lineage: a
-    lost executor costs only the tasks it was running.
+    lost executor costs only the tasks it was running.  The shuffle files that
+    led to it are deleted as soon as it is stored.
     """
 
     def __init__(self, spark: SparkSession, label: str):
@@ -37,5 +40,10 @@ class Scratch:
         """Store ``df`` and return it as read back."""
         self._count += 1
         path = f"{self.root}/{self._count:03d}"
-        df.write.parquet(path)
+        before = self.spark.conf.get(FREE_SHUFFLES, "false")
+        self.spark.conf.set(FREE_SHUFFLES, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            self.spark.conf.set(FREE_SHUFFLES, before)
         return self.spark.read.schema(df.schema).parquet(path)
