@@ -16,9 +16,8 @@ from tripworks.llm.line_templates import drop_recurring_lines
 from tripworks.llm.ngram_join import near_duplicates
 from tripworks.llm.packing import pack
 from tripworks.llm.quality_rules import keep_good
-from tripworks.llm.sieve import released
 from tripworks.llm.skew import having
-from tripworks.llm.storage import Scratch, prepare
+from tripworks.llm.storage import Scratch, prepare, released
 from tripworks.llm.suffix_dedup import remove_repeats
 
 PASSAGE_BYTES = 200  # nearly every passage of over 50 words is longer, whatever the language

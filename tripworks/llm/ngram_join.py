@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from tripworks.llm.components import components
 from tripworks.llm.sieve import Sieve
-from tripworks.llm.storage import Scratch, prepare
+from tripworks.llm.storage import Scratch, prepare, released
 from tripworks.llm.words import Words, slices, utf8
 
 PIVOT_PASSES = 2
@@ -215,7 +215,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         pairs = scratch.keep(_bounded(pairs, blocks, percent))
         if pairs.isEmpty():
             continue
-        found = scratch.keep(_linked(pairs, docs, words, percent, scratch))
+        with released():
+            found = scratch.keep(_linked(pairs, docs, words, percent, Scratch(spark, "candidate-texts")))
         edges = found if edges is None else edges.union(found)
         groups = components(edges, scratch)
 

@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripworks.llm.storage import on_release
+
 MAX_BITS = 1 << 27  # 16 MB, at any size of the input
 BITS_A_KEY = 32
 _BITS_A_ROW = 32_768  # of Spark's bitmap functions
-_scopes: list[list[Sieve]] = []
 
 
 class Sieve:
@@ -34,8 +32,7 @@ class Sieve:
         for row, bits in zip(rows["row"].to_pylist(), rows["bits"].to_pylist(), strict=True):
             bitmap[row - 1] = np.frombuffer(bits, np.uint8)
         self.bitmap = keys.sparkSession.sparkContext.broadcast(bitmap.ravel())
-        if _scopes:
-            _scopes[-1].append(self)
+        on_release(self.bitmap.destroy)
 
     def passes(self, values: np.ndarray) -> np.ndarray:
         """For use within tasks: whether each key may be in the set."""
@@ -48,14 +45,3 @@ class Sieve:
             return pd.Series(self.passes(values.fillna(0).to_numpy())) & values.notna().to_numpy()
 
         return F.pandas_udf(passes, "boolean")(F.col(key))
-
-
-@contextmanager
-def released() -> Iterator[None]:
-    """Free the bitmaps made within the block, on the driver and the executors; results that need them must be stored by its end."""
-    _scopes.append([])
-    try:
-        yield
-    finally:
-        for sieve in _scopes.pop():
-            sieve.bitmap.destroy()
