@@ -193,7 +193,7 @@ def score(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
     blocks = scratch.keep(marked.mapInArrow(_blocks, "doc_id long, text string, target boolean, block long"))
     same = Window.partitionBy("gram")
     grams = blocks.select("text", "target", "block").mapInArrow(_count, "block long, gram long, n long, t long")
-    counts = grams.select("block", "gram", F.sum("n").over(same).alias("n"), F.sum("t").over(same).alias("t")).where("n > 1")
+    counts = scratch.keep(grams.select("block", "gram", F.sum("n").over(same).alias("n"), F.sum("t").over(same).alias("t")).where("n > 1"))
     rows = counts.withColumn("is_text", F.lit(0)).unionByName(blocks.withColumn("is_text", F.lit(1)), allowMissingColumns=True)
     return (rows.repartition("block").sortWithinPartitions("block", "is_text")
             .mapInArrow(_score, "doc_id long, n_tokens long, target_loss double, corpus_loss double, difference double"))
