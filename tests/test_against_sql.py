@@ -8,7 +8,7 @@ import pytest
 
 from tests.conftest import assert_same_rows, duck
 from tripworks import jobs
-from tripworks.plans import checks_sql, reports_sql, rides_sql, warehouse_sql
+from tripworks.plans import checks_sql, demand_sql, reports_sql, rides_sql, warehouse_sql
 from tripworks.plans import loader_sql
 
 CASES = {
@@ -26,6 +26,8 @@ CASES = {
     "zone_pair_trip_counts": (jobs.zone_pair_trip_counts, warehouse_sql.ZONE_PAIR_TRIP_COUNTS_SQL),
     "payment_mix_by_month": (jobs.payment_mix_by_month, warehouse_sql.PAYMENT_MIX_BY_MONTH_SQL),
     "trips_by_hour_of_day": (jobs.trips_by_hour_of_day, warehouse_sql.TRIPS_BY_HOUR_OF_DAY_SQL),
+    "daily_zone_demand": (jobs.daily_zone_demand, demand_sql.DAILY_ZONE_DEMAND_SQL),
+    "peak_trips_under_way": (jobs.peak_trips_under_way, demand_sql.PEAK_TRIPS_UNDER_WAY_SQL),
     "build_trip_warehouse": (jobs.build_trip_warehouse, warehouse_sql.MONTHLY_ZONE_REVENUE_SQL),
     "refresh_fact_trips": (jobs.refresh_fact_trips, warehouse_sql.REFRESH_FACT_TRIPS_SQL),
     "late_arriving_trips": (jobs.late_arriving_trips, warehouse_sql.LATE_ARRIVING_TRIPS_SQL),
@@ -67,7 +69,7 @@ CASES = {
 # The full warehouse chain is also checked on the plain small tables.
 SMALL = ["trips_enriched", "fact_trips", "monthly_zone_revenue", "load_api_rides", "yellow_row_fingerprints",
          "late_arriving_trips", "borough_monthly_revenue",
-         "zone_pair_trip_counts", "payment_mix_by_month", "trips_by_hour_of_day"]
+         "zone_pair_trip_counts", "payment_mix_by_month", "trips_by_hour_of_day", "daily_zone_demand", "peak_trips_under_way"]
 
 
 @pytest.mark.parametrize("name", list(CASES))

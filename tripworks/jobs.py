@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tripworks.operators.ordering import preview
 from tripworks.operators.relational import filter_time_range, project
-from tripworks.plans import checks, incremental, loader, raw_tables, reports, rides
+from tripworks.plans import checks, demand, incremental, loader, raw_tables, reports, rides
 from tripworks.plans import warehouse as wh
 from tripworks.plans.checks import BuiltWarehouse
 from tripworks.session import configure, new_run_dir
@@ -148,6 +148,17 @@ def trips_by_hour_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.trips_by_hour_of_day(wh.fact_from_raw(warehouse_inputs(spark, data_dir)))
 
 
+def daily_zone_demand(spark: SparkSession, data_dir: str, first: dt.date = dt.date(2019, 1, 1), last: dt.date = dt.date(2020, 12, 31)) -> DataFrame:
+    """Daily pickups per service and zone, idle days included, against the same weekday of the four weeks before."""
+    inputs = warehouse_inputs(spark, data_dir)
+    return demand.daily_zone_demand(wh.fact_from_raw(inputs), wh.dim_zones(inputs.zones), first, last)
+
+
+def peak_trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most trips under way at one moment, per service and day: how many cabs are needed."""
+    return demand.peak_trips_under_way(wh.fact_from_raw(warehouse_inputs(spark, data_dir)))
+
+
 def quarterly_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and revenue per service and quarter, against the same quarter a year earlier."""
     return wh.quarterly_revenue_growth(wh.fact_from_raw(warehouse_inputs(spark, data_dir)))
