@@ -8,7 +8,7 @@ import pytest
 
 from tests.conftest import assert_same_rows, duck
 from tripworks import jobs
-from tripworks.plans import checks_sql, demand_sql, reports_sql, rides_sql, warehouse_sql
+from tripworks.plans import checks_sql, demand_sql, file_audit_sql, reports_sql, rides_sql, warehouse_sql
 from tripworks.plans import loader_sql
 
 CASES = {
@@ -28,6 +28,8 @@ CASES = {
     "trips_by_hour_of_day": (jobs.trips_by_hour_of_day, warehouse_sql.TRIPS_BY_HOUR_OF_DAY_SQL),
     "daily_zone_demand": (jobs.daily_zone_demand, demand_sql.DAILY_ZONE_DEMAND_SQL),
     "peak_trips_under_way": (jobs.peak_trips_under_way, demand_sql.PEAK_TRIPS_UNDER_WAY_SQL),
+    "trace_rows_to_fact": (jobs.trace_rows_to_fact, file_audit_sql.TRACE_ROWS_SQL),
+    "profile_monthly_files": (jobs.profile_monthly_files, file_audit_sql.PROFILE_FILES_SQL),
     "build_trip_warehouse": (jobs.build_trip_warehouse, warehouse_sql.MONTHLY_ZONE_REVENUE_SQL),
     "refresh_fact_trips": (jobs.refresh_fact_trips, warehouse_sql.REFRESH_FACT_TRIPS_SQL),
     "late_arriving_trips": (jobs.late_arriving_trips, warehouse_sql.LATE_ARRIVING_TRIPS_SQL),
@@ -69,7 +71,8 @@ CASES = {
 # The full warehouse chain is also checked on the plain small tables.
 SMALL = ["trips_enriched", "fact_trips", "monthly_zone_revenue", "load_api_rides", "yellow_row_fingerprints",
          "late_arriving_trips", "borough_monthly_revenue",
-         "zone_pair_trip_counts", "payment_mix_by_month", "trips_by_hour_of_day", "daily_zone_demand", "peak_trips_under_way"]
+         "zone_pair_trip_counts", "payment_mix_by_month", "trips_by_hour_of_day", "daily_zone_demand", "peak_trips_under_way",
+         "trace_rows_to_fact", "profile_monthly_files"]
 
 
 @pytest.mark.parametrize("name", list(CASES))

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from tripworks.operators.ordering import preview
 from tripworks.operators.relational import filter_time_range, project
-from tripworks.plans import checks, demand, incremental, loader, raw_tables, reports, rides
+from tripworks.plans import checks, demand, file_audit, incremental, loader, raw_tables, reports, rides
 from tripworks.plans import warehouse as wh
 from tripworks.plans.checks import BuiltWarehouse
+from tripworks.plans.feed import follow_feed
 from tripworks.session import configure, new_run_dir
 from tripworks.sinks import jdbc
 from tripworks.sinks.layout import read_partitioned, read_partitioned_range, write_partitioned_clustered
@@ -170,6 +171,18 @@ def route_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.route_travel_times(_unioned(inputs), wh.dim_zones(inputs.zones))
 
 
+def trace_rows_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows, and how much money, of each monthly file reach the trip fact, and where the rest goes."""
+    inputs = warehouse_inputs(spark, data_dir)
+    return file_audit.trace_rows(inputs.green, inputs.yellow)
+
+
+def profile_monthly_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of every monthly file, with the values that no earlier file had: changed formats and new codes show there."""
+    inputs = warehouse_inputs(spark, data_dir)
+    return file_audit.profile_files(inputs.green, "Green").unionByName(file_audit.profile_files(inputs.yellow, "Yellow"))
+
+
 def quarantine_invalid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips with values outside their documented domains, and the columns at fault.
 
@@ -427,6 +440,13 @@ def fetch_api_rides(spark: SparkSession, url: str, token: str | None = None, pag
     return w.replace(rides.rides_from_pages(fetched), "rides")
 
 
+def follow_ride_feed(spark: SparkSession, url: str, root: str, token: str | None = None, page_param: str = "page",
+                     base_page: int = 1) -> DataFrame:
+    """Add what the ride feed has gained since the last run to the ``rides`` table below ``root``, and return the table."""
+    configure(spark)
+    return follow_feed(Warehouse(spark, root, "followed_rides"), url, token=token, page_param=page_param, base_page=base_page)
+
+
 def ride_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return rides.ride_date_range(load_api_rides(spark, data_dir))
 

@@ -10,6 +10,7 @@ driver): the end is the smallest of the empty pages and the first gap.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -65,10 +66,11 @@ def page_records(pages: DataFrame, record_schema: T.StructType = RIDE_RECORD) ->
     return parsed.select("page", F.inline(F.col("records")))
 
 
-def normalize_records(records: DataFrame, time_format: str = RIDE_TIME_FORMAT, drop_empty: bool = True) -> DataFrame:
+def normalize_records(records: DataFrame, time_format: str = RIDE_TIME_FORMAT, drop_empty: bool = True, keep: Sequence[str] = ()) -> DataFrame:
     """snake_case column names, typed times; columns NULL in every record are dropped.
 
-    The all-NULL test is one aggregation pass over the records.
+    The all-NULL test is one aggregation pass over the records.  Columns in
+    ``keep`` follow unchanged.
     """
     cols = [c for c in records.columns if c != "page"]
     renamed = []
@@ -77,10 +79,10 @@ def normalize_records(records: DataFrame, time_format: str = RIDE_TIME_FORMAT, d
         if isinstance(records.schema[c].dataType, T.StringType) and "DateTime" in c:
             col = F.to_timestamp_ntz(col, F.lit(time_format))
         renamed.append(col.alias(snake_case(c)))
-    out = records.select(*renamed)
+    out = records.select(*renamed, *keep)
     if drop_empty:
         counts = out.agg(*[F.count(F.col(c)).alias(c) for c in out.columns]).first().asDict()
-        out = out.select(*[c for c in out.columns if counts[c] > 0])
+        out = out.select(*[c for c in out.columns if counts[c] > 0 or c in keep])
     return out
 
 

@@ -9,6 +9,13 @@ _RECORD = (
     '"surcharge": "DOUBLE", "Tip_Amt": "DOUBLE", "Tolls_Amt": "DOUBLE", "Total_Amt": "DOUBLE"}]'
 )
 
+RIDE_COLUMNS = """r.vendor_name AS vendor_name,
+         strptime(r.Trip_Pickup_DateTime, '%Y-%m-%d %H:%M:%S') AS trip_pickup_date_time,
+         strptime(r.Trip_Dropoff_DateTime, '%Y-%m-%d %H:%M:%S') AS trip_dropoff_date_time,
+         r.Passenger_Count AS passenger_count, r.Trip_Distance AS trip_distance, r.Payment_Type AS payment_type,
+         r.Fare_Amt AS fare_amt, r.surcharge AS surcharge, r.Tip_Amt AS tip_amt, r.Tolls_Amt AS tolls_amt,
+         r.Total_Amt AS total_amt"""
+
 RIDES_CTES = f"""
 WITH pages AS (SELECT page, min(body) AS body FROM ride_pages GROUP BY page),
 stops AS (
@@ -19,14 +26,9 @@ stops AS (
   SELECT 1 WHERE 1 NOT IN (SELECT page FROM pages)
 ),
 feed AS (SELECT * FROM pages WHERE page < (SELECT min(stop) FROM stops)),
-records AS (SELECT unnest(from_json(body, '{_RECORD}')) AS r FROM feed),
+records AS (SELECT page, unnest(from_json(body, '{_RECORD}')) AS r FROM feed),
 rides AS (
-  SELECT r.vendor_name AS vendor_name,
-         strptime(r.Trip_Pickup_DateTime, '%Y-%m-%d %H:%M:%S') AS trip_pickup_date_time,
-         strptime(r.Trip_Dropoff_DateTime, '%Y-%m-%d %H:%M:%S') AS trip_dropoff_date_time,
-         r.Passenger_Count AS passenger_count, r.Trip_Distance AS trip_distance, r.Payment_Type AS payment_type,
-         r.Fare_Amt AS fare_amt, r.surcharge AS surcharge, r.Tip_Amt AS tip_amt, r.Tolls_Amt AS tolls_amt,
-         r.Total_Amt AS total_amt
+  SELECT {RIDE_COLUMNS}
   FROM records
 )
 """

@@ -15,6 +15,7 @@ once instead of recomputing it.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -90,6 +91,7 @@ def stage_trips(
     target: str = "prod",
     dev_start: dt.datetime = DEV_START,
     dev_end: dt.datetime = DEV_END,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Stage a raw feed: drop rows with no vendor, rename and type the trip columns.
 
@@ -97,9 +99,11 @@ def stage_trips(
     accepted, other text fails the job); with ``lenient`` the vendor, trip
     type and payment codes give NULL instead of failing, and ``'2.0'`` is not
     an integer literal.  Money and distance become ``decimal(18,3)``.  On the
-    ``dev`` target only pickups in ``[dev_start, dev_end)`` are kept.
+    ``dev`` target only pickups in ``[dev_start, dev_end)`` are kept.  The text
+    columns in ``keep`` follow the staged ones under their own names.
     """
-    staged = conform_columns(filter_not_null(raw, "VendorID"), _staging_spec(service, lenient))
+    spec = _staging_spec(service, lenient) + [(c, c, S, False) for c in keep]
+    staged = conform_columns(filter_not_null(raw, "VendorID"), spec)
     return dev_sample(staged, target, "pickup_datetime", dev_start, dev_end)
 
 

@@ -15,6 +15,7 @@ number counts once downstream, so retries add nothing.
 
 from __future__ import annotations
 
+import json
 import time
 import urllib.error
 import urllib.parse
@@ -126,3 +127,26 @@ def fetch_pages(
         start, size, round_no = start + size, min(size * 2, max_round), round_no + 1
     rounds = spark.read.schema(PAGE_SCHEMA).parquet(*[f"{out}/round={r:05d}" for r in range(round_no + 1)])
     return rounds.select((F.col("page") - base_page + 1).alias("page"), "body")
+
+
+def fetch_next_pages(spark: SparkSession, url: str, start: int, most: int, page_param: str = "page", token: str | None = None,
+                     timeout: float = 30.0) -> DataFrame:
+    """The pages from ``start`` on that hold records, up to the first empty or missing one, at most ``most`` of them.
+
+    Nothing past that page is requested, so the pages come one after another
+    in a single task; the feed's speed sets the pace, and a page at a time is in
+    memory.  A page that isn't a JSON array fails the task.  Each evaluation
+    fetches anew: write the result once and go on from there.
+    """
+    def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for first in batch["id"].tolist():
+                for page in range(first, first + most):
+                    body = fetch_page(page_url(url, page, page_param), token, timeout)
+                    records = [] if body is None else json.loads(body)
+                    if not isinstance(records, list):
+                        raise ValueError(f"not an array of records: page {page}")
+                    if not records:
+                        break
+                    yield pd.DataFrame({"page": [page], "body": [body]})
+    return spark.range(start, start + 1, numPartitions=1).mapInPandas(fetch, PAGE_SCHEMA)
