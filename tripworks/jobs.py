@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tripworks.operators.ordering import preview
 from tripworks.operators.relational import filter_time_range, project
-from tripworks.plans import checks, demand, file_audit, incremental, loader, raw_tables, reports, rides
+from tripworks.plans import checks, demand, fares, file_audit, incremental, loader, raw_tables, reports, rides
 from tripworks.plans import warehouse as wh
 from tripworks.plans.checks import BuiltWarehouse
 from tripworks.plans.feed import follow_feed
@@ -183,6 +183,15 @@ def profile_monthly_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_audit.profile_files(inputs.green, "Green").unionByName(file_audit.profile_files(inputs.yellow, "Yellow"))
 
 
+def estimate_fares(spark: SparkSession, data_dir: str, learn_from: int = 2019, estimate: int = 2020) -> DataFrame:
+    """Upfront fares for the trips of one year, learned from those of another."""
+    w = open_warehouse(spark, "fares")
+    trips = w.replace(wh.fact_from_raw(warehouse_inputs(spark, data_dir)), FCT_TRIPS)
+    year = F.year("pickup_datetime")
+    learned = w.replace(fares.learn_fares(trips.where(year == learn_from)), "fare_rates")
+    return fares.estimate_fares(trips.where(year == estimate), learned)
+
+
 def quarantine_invalid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips with values outside their documented domains, and the columns at fault.
 
