@@ -25,7 +25,7 @@ FACT, REVENUE = "fct_trips", "fct_monthly_zone_revenue"
 
 def replace_files(w: Warehouse, name: str, rows: DataFrame, files: Iterable[str]) -> DataFrame:
     """Replace the rows of ``files`` in a raw table by ``rows``; those of other files stay where they are."""
-    by_file = rows.withColumn(FILE_FOLDER, F.col("source_file")).hint("rebalance", FILE_FOLDER)
+    by_file = rows.withColumn(FILE_FOLDER, F.col("source_file"))
     path = w.write(by_file, name, [FILE_FOLDER])
     written = {r[0] for r in w.spark.read.schema(by_file.schema).parquet(path).select(FILE_FOLDER).distinct().collect()}
     gone = {f"{FILE_FOLDER}={file}" for file in {*files, *written}}
