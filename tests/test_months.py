@@ -7,11 +7,12 @@ import pytest
 from tests.conftest import rows_of
 from tripworks.operators.relational import after_high_water_mark
 from tripworks.plans import warehouse as wh
+from tripworks.plans.corrections import replace_files
 from tripworks.plans.incremental import refresh_fact, upsert_fact
 from tripworks.plans.recurring import refresh_warehouse
 from tripworks.schemas import GREEN_RAW_FIELDS
 from tripworks.session import new_run_dir
-from tripworks.sinks.months import in_months, months_of
+from tripworks.sinks.months import in_months, months_of, replace_months
 from tripworks.sinks.tables import Warehouse
 
 SCHEMA = "trip_id string, pickup_datetime timestamp_ntz, v int"
@@ -102,3 +103,14 @@ def test_recurring_run_touches_only_the_months_in_new_files(spark, tmp_path):
     assert rows_of(w.table("int_trips")) == rows_of(wh.trips_enriched(trips, w.table("payment_type_lookup")))
     assert rows_of(revenue) == rows_of(wh.monthly_zone_revenue(w.table("fct_trips")))
     assert w.table("fct_trips").count() == 5
+
+
+def test_a_busy_month_or_file_is_written_by_all_tasks(spark):
+    w = Warehouse(spark, new_run_dir(spark, "t"), "busy_month")
+    rows = spark.range(0, 40, 1, 4).selectExpr("id", "TIMESTAMP_NTZ'2019-03-05 12:00:00' AS at", "'a.csv' AS source_file")
+    assert len(replace_months(w, "by_month", rows, "at").inputFiles()) == 4
+    assert len(replace_files(w, "by_file", rows, ["a.csv"]).inputFiles()) == 4
+
+
+def test_rows_are_not_sorted_before_they_are_written_by_month(spark):
+    assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 24

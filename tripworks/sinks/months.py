@@ -41,9 +41,13 @@ def in_months(ts: str, months: Iterable[dt.date | None]) -> Column:
     return F.coalesce(reduce(or_, tests, time.isNull() if None in months else F.lit(False)), F.lit(False))
 
 
-def _month_folders(w: Warehouse, name: str, df: DataFrame, ts: str) -> list[str]:
-    """Write rows by month and return the new folders."""
-    by_month = df.withColumn(MONTH_FOLDER, month_start(F.col(ts))).hint("rebalance", MONTH_FOLDER)
+def month_folders(w: Warehouse, name: str, df: DataFrame, ts: str) -> list[str]:
+    """Write rows by month and return the new folders.
+
+    Each task adds its rows to the folders of their months, so no row moves
+    between tasks for it, and a busy month isn't left to one of them.
+    """
+    by_month = df.withColumn(MONTH_FOLDER, month_start(F.col(ts)))
     path = w.write(by_month, name, [MONTH_FOLDER])
     written = w.spark.read.schema(by_month.schema).parquet(path).select(MONTH_FOLDER).distinct().collect()
     return [f"{path}/{MONTH_FOLDER}={r[0] or _NO_MONTH}" for r in written]
@@ -61,14 +65,14 @@ def replace_months(w: Warehouse, name: str, df: DataFrame, ts: str, months: Iter
     """
     before = w.current_paths(name)
     if months is None or not before:
-        folders = _month_folders(w, name, df, ts)
+        folders = month_folders(w, name, df, ts)
         return w.publish(name, folders) if folders else w.replace(df, name)
     table = w.table(name)
     if not _kept_by_month(before) or set(df.columns) != set(table.columns):
         return replace_months(w, name, table.where(~in_months(ts, months)).unionByName(df, allowMissingColumns=True), ts)
     gone = {f"{MONTH_FOLDER}={m or _NO_MONTH}" for m in months}
     kept = [p for p in before if p.rsplit("/", 1)[1] not in gone]
-    folders = kept + _month_folders(w, name, df.select(*table.columns), ts)
+    folders = kept + month_folders(w, name, df.select(*table.columns), ts)
     return w.publish(name, folders) if folders else w.replace(df, name)
 
 
@@ -82,5 +86,5 @@ def append_months(w: Warehouse, name: str, df: DataFrame, ts: str) -> DataFrame:
         if df.isEmpty():
             return w.register(name, *before)
         return replace_months(w, name, table.unionByName(df, allowMissingColumns=True), ts)
-    folders = _month_folders(w, name, table.limit(0).unionByName(df, allowMissingColumns=True), ts)
+    folders = month_folders(w, name, table.limit(0).unionByName(df, allowMissingColumns=True), ts)
     return w.publish(name, before + folders) if folders else w.register(name, *before)
