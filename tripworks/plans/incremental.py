@@ -24,7 +24,7 @@ from tripworks.functions.timefns import month_start
 from tripworks.operators.joins import anti_join
 from tripworks.operators.relational import after_high_water_mark
 from tripworks.sinks.merge import merge_upsert
-from tripworks.sinks.months import append_months, in_months, months_of, replace_months
+from tripworks.sinks.months import append_months, in_months, month_folders, months_of, replace_months
 from tripworks.sinks.tables import Warehouse
 
 FACT_KEY = "trip_id"
@@ -98,14 +98,30 @@ def backfill_fact(w: Warehouse, name: str, full: DataFrame, ts: str = "pickup_da
     """Bring table ``name`` to what a full build gives: ``full``, and any trip that only the table has.
 
     Returns (service_type, pickup_month, trips_before, trips_added,
-    trips_after).  A second backfill adds nothing.
+    trips_after).  A second backfill adds nothing.  The two are compared by a
+    16-byte hash of ``key``.  Whole rows are written once and don't move for it.
     """
     def counted(df: DataFrame, as_name: str) -> DataFrame:
         return df.select("service_type", month_start(F.col(ts)).alias("pickup_month"), F.lit(as_name).alias("what"))
 
+    def hashed(df: DataFrame) -> DataFrame:
+        return df.withColumn("key_hash", F.unhex(F.md5(F.col(key).cast("string"))))
+
     before = w.table(name)
-    added = anti_join(full, before.select(key), key)
-    after = w.replace(merge_upsert(before, full, key), name)
-    rows = counted(before, "before").union(counted(added, "added")).union(counted(after, "after"))
-    return rows.groupBy("service_type", "pickup_month").agg(
-        *[F.count_if(F.col("what") == what).alias(f"trips_{what}") for what in ("before", "added", "after")])
+    rows = before.limit(0).unionByName(full, allowMissingColumns=True)
+    folders = month_folders(w, name, rows, ts)
+    built = w.spark.read.schema(rows.schema).parquet(*folders) if folders else rows.limit(0)
+    new = hashed(built).select("service_type", ts, "key_hash", F.lit(True).alias("in_full"))
+    old = hashed(before).select(F.col("key_hash").alias("old_hash"), F.lit(True).alias("in_table"))
+    one_sided = new.join(old, F.col("key_hash") == F.col("old_hash"), "full").where("in_full IS NULL OR in_table IS NULL").drop("key_hash")
+    compared = w.spark.read.schema(one_sided.schema).parquet(w.write(one_sided, f"{name}_compared"))
+    added, only_before = compared.where("in_full"), compared.where("in_table")
+    if not only_before.isEmpty():
+        kept = hashed(before).join(only_before.select("old_hash"), F.col("key_hash").eqNullSafe(F.col("old_hash")), "left_semi")
+        folders += month_folders(w, name, rows.limit(0).unionByName(kept.drop("key_hash"), allowMissingColumns=True), ts)
+    after = w.spark.read.schema(rows.schema).parquet(*folders) if folders else built
+    if folders:
+        w.publish(name, folders)
+    what = counted(before, "before").union(counted(added, "added")).union(counted(after, "after"))
+    return what.groupBy("service_type", "pickup_month").agg(
+        *[F.count_if(F.col("what") == step).alias(f"trips_{step}") for step in ("before", "added", "after")])
