@@ -72,6 +72,15 @@ def test_the_number_of_jobs_does_not_depend_on_the_number_of_files(spark):
     assert jobs_for(2) == jobs_for(9) > 0
 
 
+def test_whole_rows_do_not_move_to_find_the_new_ones(spark):
+    loader = MonthlyLoader(spark, "green", new_run_dir(spark, "t"))
+    loader.load_file(green(spark, (NOON, NOON, 1.0)), "a.csv")
+    staged = loader.stage(green(spark, (NOON, NOON, 1.0), (NOON, NOON, 2.0)).selectExpr("*", "'b.csv' AS source_file"))
+    new = loader._new_rows(staged, loader._stored(), ["b.csv"])
+    assert [r.trip_distance for r in new.collect()] == [2.0]
+    assert "hashpartitioning" not in new._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_load_that_stopped_before_its_record_counts_for_nothing(spark, monkeypatch):
     loader = MonthlyLoader(spark, "green", new_run_dir(spark, "t"))
     loader.ensure_target()
@@ -93,6 +102,7 @@ def test_stream_loads_each_file_once_and_only_new_rows_of_a_republished_one(spar
     for name in ("green_tripdata_2019-03.csv", "again.csv"):  # the same file, offered twice before the first run
         (landing / name).write_text(header + line.format(1) * 2)
     assert sorted(r.rows_inserted for r in ArrivalLoader(spark, "green", str(landing), state).run()) == [0, 2]
+    assert len(list((tmp_path / "state/loaded/staging").glob("*.parquet"))) > 1  # several tasks share a file's rows
     assert ArrivalLoader(spark, "green", str(landing), state).run() == []
     (landing / "yellow_tripdata_2019-03.csv").write_text("VendorID,pickup\n1,not a green trip\n")
     (landing / "republished.csv").write_text(header + line.format(1) * 2 + line.format(7))
@@ -132,6 +142,7 @@ def test_refresh_appends_and_backfill_completes(spark):
     assert [tuple(r)[2:] for r in backfill_fact(reopened, "fact", full).collect()] == [(3, 1, 4)]
     assert {(r.trip_id, r.v) for r in reopened.table("fact").collect()} == {("a", 2), ("b", 1), ("late", 2), ("c", 2)}
     assert [tuple(r)[2:] for r in backfill_fact(reopened, "fact", full).collect()] == [(4, 0, 4)]
+    assert all("stored_month=2019-01-01" in p for p in reopened.current_paths("fact"))  # still kept by month
 
 
 def test_view_names_stay_distinct():
