@@ -7,7 +7,7 @@ import pytest
 from tripworks.plans.raw_tables import build_from_csv, common_type
 from tripworks.session import new_run_dir
 from tripworks.sinks.tables import Warehouse
-from tripworks.sources.files import MissingFileError
+from tripworks.sources.files import MissingFileError, csv_kinds, infer_csv_types
 
 COLUMNS = ["flag", "big", "code", "n", "x", "at", "none", "a, b"]
 
@@ -42,3 +42,14 @@ def test_types_follow_from_all_values(spark, tmp_path):
 def test_mixed_types():
     assert common_type({"bigint", "double"}) == "double"
     assert common_type({"bigint", "timestamp_ntz"}) == common_type({"string", "double"}) == "string"
+
+
+def test_each_value_is_typed_once(spark):
+    values = ["+7", "12345678901234567890", ".5", "1.e-3", "2019-01-01T00:00:00.5", "2019-02-30 00:00:00", "1.2.3", "e5", " 1", ""]
+    text = spark.createDataFrame([(v, f"{i}.csv") for i, v in enumerate(values)] + [(None, "0.csv")], "`a.b` string, source_file string")
+    found = infer_csv_types([text])
+    assert [found[f"{i}.csv"]["a.b"][0] for i in range(len(values))] == ["bigint", "double", "double", "double", "timestamp_ntz", *["string"] * 5]
+    assert found["0.csv"]["a.b"][1] == 1
+    plan = csv_kinds(text)._jdf.queryExecution().optimizedPlan().toString()
+    aggregate = next(line for line in plan.splitlines() if "Aggregate" in line)
+    assert "RLIKE" not in aggregate and plan.count("Project") == 1
