@@ -15,6 +15,7 @@ from tripworks.functions.codes import map_codes, vendor_name
 from tripworks.functions.hashing import double_text, row_fingerprint, surrogate_key, timestamp_text
 from tripworks.functions.timefns import duration_minutes, month_start
 from tripworks.plans.rides import snake_case
+from tripworks.session import configure
 from tripworks.sources.catalog import assign_view_names, view_name
 
 
@@ -131,3 +132,8 @@ def test_view_names():
     names = assign_view_names(["a_b.parquet", "a-b.parquet", "A-B.parquet", "2024-a.parquet"])
     assert names == [("2024-a.parquet", "t_2024_a"), ("A-B.parquet", "a_b"), ("a-b.parquet", "a_b_2"),
                      ("a_b.parquet", "a_b_3")]
+
+
+def test_long_expressions_stay_in_methods_that_the_jvm_compiles(spark):
+    configure(spark)
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
