@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from math import log2
 
+import pyarrow as pa
 import pytest
 
 from tripworks.llm import language_model
@@ -79,3 +80,14 @@ def test_odd_rows_and_empty_tables(spark):
     got = score(rows, nobody).collect()
     assert len(got) == 5 and sum(x.difference is None for x in got) == 2
     assert score(rows.where("doc_id = 9"), nobody).collect() == []
+
+
+def test_counts_return_to_a_block_without_its_ngrams():
+    r = random.Random(5)
+    texts = [made_up(r, ["ta", "ki", "mor", "ten", "al", "ush"], 2000) for _ in range(4)]
+    rows = pa.record_batch({"text": texts, "target": [True, False] * 2, "block": [0, 0, 1, 1]})
+    sent = pa.Table.from_batches(language_model._count(iter([rows]), 3)).sort_by("share")
+    back = pa.Table.from_batches(language_model._sum(iter(sent.to_batches())))
+    ngrams = [len({*t, *zip(["", *t], [*t, ""])}) for t in (" ".join(texts[i : i + 2]).split() for i in (0, 2))]
+    assert sum(back["own_n"].to_pylist()) == 2 * 4 * 2001
+    assert sum(map(len, back["n"].to_pylist() + back["t"].to_pylist())) < 5 * sum(ngrams)

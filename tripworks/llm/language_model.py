@@ -8,19 +8,20 @@ those of the target gain nothing from having been counted themselves.
 
 The counts are a distributed table that grows with the corpus.  Texts are put
 into blocks of bounded size.  A block sends each of its distinct n-grams once
-to be counted, and gets back the counts of those that also occur elsewhere.  Its
-documents are then scored by its own part of the table, so no task and no
-broadcast holds the whole model.
+to be counted, in order and cut into ranges, and gets back their summed counts
+in the same order, without the n-grams.  Its documents are then scored by its
+own part of the table, so no task and no broadcast holds the whole model.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripworks.llm.sieve import Sieve
@@ -31,7 +32,6 @@ BLOCK_BYTES = 16 << 20
 SMOOTHING = 5.0  # weight of the shorter n-gram's estimate, in counts
 PAIRED = 0.5  # largest share of a probability that comes from pairs, so that a context known for other words costs a bit at most
 UNSEEN = 2.0**-20  # probability of a word before any text is seen
-TOTAL = 0  # key of the number of all tokens
 
 _U = np.uint64
 _EDGE = _U(1)  # stands at the end of a text and before its beginning
@@ -77,36 +77,83 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             block, size = block + 1, 0
 
 
-def _counted(keys: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    return np.unique(np.concatenate([np.zeros(0, np.uint64), *keys]), return_counts=True)
+def _grams(tokens: np.ndarray) -> np.ndarray:
+    return np.concatenate([tokens, _pairs(tokens)])
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each block's distinct tokens and pairs, with their counts in all of its texts and in those of the target."""
-    def flush(block: int, found: dict[bool, list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        other, target = _counted(found[False]), _counted(found[True])
-        grams = np.union1d(other[0], target[0])
-        n, t = np.zeros(len(grams), np.int64), np.zeros(len(grams), np.int64)
-        t[np.searchsorted(grams, target[0])] = target[1]
-        n[np.searchsorted(grams, other[0])] = other[1]
-        total = [int(x.sum()) // 2 for x in (n + t, t)]  # every token is also in one pair
-        columns = {"gram": np.append(grams.view(np.int64), TOTAL), "n": np.append(n + t, total[0]), "t": np.append(t, total[1])}
-        yield from pa.table({"block": np.full(len(grams) + 1, block), **columns}).to_batches(1 << 16)
-
-    block, found = None, {False: [], True: []}
+def _by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
+    """Each block's rows, which follow each other."""
+    block, parts = None, []
     for batch in batches:
         for part in _runs(batch, "block"):
-            if block != (block := part.column("block")[0].as_py()) and any(found.values()):
-                yield from flush(last, found)
-                found = {False: [], True: []}
-            last = block
-            tokens, size = _tokens(part.column("text"))
-            target = np.repeat(part.column("target").to_numpy(zero_copy_only=False), size)
-            for keys in (tokens, _pairs(tokens)):
-                found[True].append(keys[target])
-                found[False].append(keys[~target])
-    if any(found.values()):
-        yield from flush(last, found)
+            if parts and part.column("block")[0].as_py() != block:
+                yield block, pa.Table.from_batches(parts)
+                parts = []
+            block = part.column("block")[0].as_py()
+            parts.append(part)
+    if parts:
+        yield block, pa.Table.from_batches(parts)
+
+
+def _count(batches: Iterator[pa.RecordBatch], shares: int) -> Iterator[pa.RecordBatch]:
+    """Each block's distinct n-grams in order, cut into ``shares`` ranges, with their counts in all of its texts and in those of the target."""
+    def found(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        tokens, size = _tokens(part.column("text"))
+        target = np.repeat(part.column("target").to_numpy(zero_copy_only=False), size)
+        return _grams(tokens), np.tile(target, 2)
+
+    for block, rows in _by_block(batches):
+        keys, target = (np.concatenate(x) for x in zip(*map(found, slices(iter(rows.to_batches()))), strict=True))
+        grams, n = np.unique(keys, return_counts=True)
+        of_target, t = np.unique(keys[target], return_counts=True)
+        both = np.zeros((2, len(grams)), np.int64)
+        both[0], both[1, np.searchsorted(grams, of_target)] = n, t
+        cuts = np.searchsorted(grams, _limits(shares)).tolist()
+        ranges = [slice(first, last) for first, last in zip([0, *cuts], [*cuts, len(grams)], strict=True)]
+        yield pa.record_batch({"block": [block] * shares, "share": range(shares), "grams": [_packed(np.diff(grams[x], prepend=_U(0))) for x in ranges],
+                               "n": [_packed(both[0, x]) for x in ranges], "t": [_packed(both[1, x]) for x in ranges]})
+
+
+def _limits(shares: int) -> np.ndarray:
+    """Where the ranges of n-grams after the first begin."""
+    return np.array([(i << 64) // shares for i in range(1, shares)], np.uint64)
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """Whole numbers in as few bytes as the largest needs, after that number of bytes; the first bytes of all come before the second ones."""
+    width = max(1, -(-int(values.max(initial=0)).bit_length() // 8))
+    return bytes([width]) + values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    width = packed[0]
+    values = np.zeros(((len(packed) - 1) // width, 8), np.uint8)
+    values[:, :width] = np.frombuffer(packed, np.uint8, offset=1).reshape(width, -1).T
+    return values.view("<u8").ravel()
+
+
+def _sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each block's n-grams of a range, in their order, the counts summed over all blocks; and how many the block itself has."""
+    def sums(rows: list[dict]) -> pa.RecordBatch:
+        parts = [np.cumsum(_unpacked(x["grams"]), dtype=np.uint64) for x in rows]
+        grams, at = np.unique(np.concatenate(parts), return_inverse=True)
+        own = np.split(at, np.cumsum([len(p) for p in parts])[:-1])
+        columns = {c: [x[c] for x in rows] for c in ("block", "share")}
+        for c in ("n", "t"):
+            counts = [_unpacked(x[c]) for x in rows]
+            total = np.bincount(at, np.concatenate(counts), len(grams)).astype(np.int64)
+            columns |= {c: [_packed(total[x]) for x in own], f"own_{c}": [int(x.sum()) for x in counts]}
+        return pa.record_batch(columns)
+
+    rows: list[dict] = []
+    for batch in batches:
+        for x in batch.to_pylist():
+            if rows and rows[0]["share"] != x["share"]:
+                yield sums(rows)
+                rows = []
+            rows.append(x)
+    if rows:
+        yield sums(rows)
 
 
 def _runs(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
@@ -119,22 +166,16 @@ def _runs(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
 
 
 class _Model:
-    """A block's part of the table: counts in all texts and in the target, by n-gram."""
+    """A block's part of the table: counts in the target and in all texts, by n-gram."""
 
-    def __init__(self, parts: list[pa.RecordBatch]):
-        gram, n, t = (np.concatenate([p.column(c).to_numpy() for p in parts]) for c in ("gram", "n", "t"))
-        order = np.argsort(gram)
-        self.gram, self.counts = gram[order], np.stack([t[order], n[order]]).astype(float)
-        self.total = self.of(np.array([TOTAL], np.uint64))[:, 0]
+    def __init__(self, grams: np.ndarray, n: np.ndarray, t: np.ndarray, total: np.ndarray):
+        self.grams, self.counts, self.total = grams, np.stack([t, n]).astype(float), total
 
     def of(self, keys: np.ndarray) -> np.ndarray:
-        keys = keys.view(np.int64)
-        at = np.minimum(np.searchsorted(self.gram, keys), len(self.gram) - 1)
-        return np.where(self.gram[at] == keys, self.counts[:, at], 0.0)
+        return self.counts[:, np.searchsorted(self.grams, keys)]
 
-    def losses(self, texts: pa.Array, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's tokens, and its summed losses in bits under the target's and the corpus' model of all other texts."""
-        tokens, size = _tokens(texts)
+    def losses(self, tokens: np.ndarray, size: np.ndarray, target: np.ndarray) -> np.ndarray:
+        """Each text's summed losses in bits under the target's and the corpus' model of all other texts; ``size`` is its number of tokens."""
         row = np.repeat(np.arange(len(size)), size)
         counted = np.stack([target[row], np.ones(len(row), bool)])  # whether a model counted this text
 
@@ -150,27 +191,23 @@ class _Model:
         others = np.maximum(self.total[:, None] - size[row] * counted, 0)
         shorter = (word + SMOOTHING * UNSEEN) / (others + SMOOTHING)
         loss = -np.log2((PAIRED * pair + (SMOOTHING + (1 - PAIRED) * context) * shorter) / (context + SMOOTHING))
-        return size, np.stack([np.bincount(row, one, len(size)) for one in loss])
+        return np.stack([np.bincount(row, one, len(size)) for one in loss])
 
 
-def _score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Score the texts of each block, which follow the counts of its n-grams."""
-    parts, model = [], None
-    for batch in batches:
-        for part in _runs(batch, "is_text"):
-            for rows in _runs(part, "block"):
-                if not rows.column("is_text")[0].as_py():
-                    if model is not None:
-                        parts, model = [], None
-                    parts.append(rows.select(["gram", "n", "t"]))
-                    continue
-                model = model or _Model(parts)
-                for texts in slices(iter([rows])):
-                    size, total = model.losses(texts.column("text"), texts.column("target").to_numpy(zero_copy_only=False).astype(bool))
-                    target, corpus = total / np.maximum(size, 1)
-                    columns = {name: pa.array(values, mask=size == 0)
-                               for name, values in (("target_loss", target), ("corpus_loss", corpus), ("difference", target - corpus))}
-                    yield pa.record_batch({"doc_id": texts.column("doc_id"), "n_tokens": size, **columns})
+def _score(batches: Iterator[pa.RecordBatch], total: list[int]) -> Iterator[pa.RecordBatch]:
+    """Score the texts of each block, which follow the counts of its n-grams in all blocks."""
+    for _, rows in _by_block(batches):
+        is_text = rows["is_text"].to_numpy().astype(bool)
+        counts = rows.select(["n", "t"]).filter(pa.array(~is_text))
+        texts = [(x.column("doc_id"), x.column("target").to_numpy(zero_copy_only=False).astype(bool), *_tokens(x.column("text")))
+                 for x in slices(iter(rows.select(["doc_id", "target", "text"]).filter(pa.array(is_text)).to_batches()))]
+        grams = np.unique(np.concatenate([_grams(tokens) for _, _, tokens, _ in texts]))
+        model = _Model(grams, *(np.concatenate([_unpacked(x) for x in counts[c].to_pylist()]) for c in ("n", "t")), np.array(total[::-1], float))
+        for ids, target, tokens, size in texts:
+            of_target, of_corpus = model.losses(tokens, size, target) / np.maximum(size, 1)
+            columns = {name: pa.array(values, mask=size == 0)
+                       for name, values in (("target_loss", of_target), ("corpus_loss", of_corpus), ("difference", of_target - of_corpus))}
+            yield pa.record_batch({"doc_id": ids, "n_tokens": size, **columns})
 
 
 def score(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
@@ -191,9 +228,11 @@ def score(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
     marked = docs.where(maybe).join(ids.withColumn("target", F.lit(True)), "doc_id", "left").select("doc_id", "text", F.col("target").isNotNull().alias("target"))
     marked = marked.union(docs.where(~maybe).withColumn("target", F.lit(False)))
     blocks = scratch.keep(marked.mapInArrow(_blocks, "doc_id long, text string, target boolean, block long"))
-    same = Window.partitionBy("gram")
-    grams = blocks.select("text", "target", "block").mapInArrow(_count, "block long, gram long, n long, t long")
-    counts = scratch.keep(grams.select("block", "gram", F.sum("n").over(same).alias("n"), F.sum("t").over(same).alias("t")).where("n > 1"))
-    rows = counts.withColumn("is_text", F.lit(0)).unionByName(blocks.withColumn("is_text", F.lit(1)), allowMissingColumns=True)
-    return (rows.repartition("block").sortWithinPartitions("block", "is_text")
-            .mapInArrow(_score, "doc_id long, n_tokens long, target_loss double, corpus_loss double, difference double"))
+    shares = max(1, blocks.select("block").distinct().count())  # as many as blocks, so that neither grows with the corpus
+    grams = blocks.select("text", "target", "block").mapInArrow(partial(_count, shares=shares), "block long, share long, grams binary, n binary, t binary")
+    counts = scratch.keep(grams.repartition("share").sortWithinPartitions("share")
+                          .mapInArrow(_sum, "block long, share long, n binary, own_n long, t binary, own_t long"))
+    total = [(x or 0) // 2 for x in counts.agg(F.sum("own_n"), F.sum("own_t")).first()]  # every token is also in one pair
+    rows = counts.drop("own_n", "own_t").withColumn("is_text", F.lit(0)).unionByName(blocks.withColumn("is_text", F.lit(1)), allowMissingColumns=True)
+    return (rows.repartition("block").sortWithinPartitions("block", "is_text", "share")
+            .mapInArrow(partial(_score, total=total), "doc_id long, n_tokens long, target_loss double, corpus_loss double, difference double"))
