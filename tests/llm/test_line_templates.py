@@ -2,6 +2,7 @@
 
 import random
 
+from tripworks.llm import line_templates
 from tripworks.llm.line_templates import drop_recurring_lines
 
 
@@ -98,3 +99,20 @@ def test_odd_rows_and_empty_table(spark):
     got = drop_recurring_lines(df, min_documents=3)
     assert sorted((str(x.text) for x in got.collect())) == sorted(map(str, texts * 2))
     assert drop_recurring_lines(df.where("doc_id = 99")).collect() == []
+
+
+def test_only_documents_with_lines_that_few_have_are_shuffled(spark, monkeypatch):
+    rows, want = made_up_documents()
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found, rewrite = [], line_templates.rewrite
+
+    def counted(docs, findings, *rest):
+        found.append(findings.count())
+        return rewrite(docs, findings, *rest)
+
+    monkeypatch.setattr(line_templates, "rewrite", counted)
+    for known in (line_templates.KNOWN_LINES, 0):
+        monkeypatch.setattr(line_templates, "KNOWN_LINES", known)
+        got = {x.doc_id: (x.n_dropped, sorted(x.text.split("\n"))) for x in drop_recurring_lines(df).select("row.doc_id", "text", "n_dropped").collect()}
+        assert got == want
+    assert found == [0, 30]

@@ -18,15 +18,18 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripworks.llm.edits import keyed, rewrite
 from tripworks.llm.sieve import Sieve
-from tripworks.llm.storage import Scratch, prepare
+from tripworks.llm.skew import least_count
+from tripworks.llm.storage import Scratch, on_release, prepare, released
 from tripworks.llm.words import Words, mix, slices
 
 LEADING_WORDS = 2
@@ -36,6 +39,7 @@ MIN_AGREEMENT = 0.6  # share of the words after the leading ones that lines of a
 MIN_AGREEING = 3  # number of these words, or all if there are fewer
 COPIED = 0.6  # share of a document's words in recurring lines from which it may be a copy
 COPIED_LINE = 0.9  # the same if only one of its lines recurs, which may be a header over a short text
+KNOWN_LINES = 1_000_000  # dropped lines that every task knows, 8 MB; only documents with others are shuffled
 
 _U = np.uint64
 _DIGIT = np.zeros(256, bool)
@@ -106,22 +110,26 @@ def _tokens(docs: DataFrame, leaves: Sieve) -> DataFrame:
 
 
 def _groups(lines: DataFrame, docs: DataFrame, scratch: Scratch, min_documents: int) -> DataFrame:
-    """(leaf, template, shared): every template that a distinct line of a busy leaf fits and that may recur."""
+    """(leaf, shared, template, n): every template that a distinct line of a busy leaf fits and that may recur, and the line's documents."""
     busy = scratch.keep(lines.groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf"))
     leaves = Sieve(busy)
     counts = lines.where(leaves.column("leaf")).groupBy("leaf", "template").agg(F.count("*").alias("n"))
     tokens = _tokens(docs, leaves).groupBy("leaf", "template").agg(F.min("tokens").alias("tokens"))
     distinct = scratch.keep(counts.join(busy, "leaf").join(tokens, ["leaf", "template"]))
     words = distinct.select("leaf", "template", "n", F.posexplode(F.slice("tokens", LEADING_WORDS + 1, F.size("tokens"))).alias("place", "word"))
-    often = words.groupBy("leaf", "place", "word").agg(F.sum("n").alias("often")).where(F.col("often") >= min_documents)
-    fixed = (words.join(often, ["leaf", "place", "word"]).groupBy("leaf", "template")
+    words = words.withColumn("key", F.xxhash64("leaf", "place", "word"))
+    often = words.groupBy("key").agg(F.sum("n").alias("often")).where(F.col("often") >= min_documents)
+    fixed = (words.join(often, "key").groupBy("leaf", "template")
              .agg(F.sort_array(F.collect_list(F.struct("place", "word", "often"))).alias("fixed")))
     rest = F.size("tokens") - LEADING_WORDS
     needed = F.greatest(MIN_AGREEMENT * rest, F.least(rest, F.lit(MIN_AGREEING)))
     levels = (distinct.join(fixed, ["leaf", "template"])
-              .select("leaf", "template", "fixed", needed.alias("needed"), F.explode(F.array_distinct("fixed.often")).alias("least"))
+              .select("leaf", "template", "n", "fixed", needed.alias("needed"), F.explode(F.array_distinct("fixed.often")).alias("least"))
               .withColumn("fixed", F.filter("fixed", lambda w: w["often"] >= F.col("least"))).where(F.size("fixed") >= F.col("needed")))
-    return levels.select("leaf", "template", F.xxhash64(F.transform("fixed", lambda w: F.struct(w["place"], w["word"]))).alias("shared"))
+    shared = F.xxhash64(F.transform("fixed", lambda w: F.struct(w["place"], w["word"]))).alias("shared")
+    groups = scratch.keep(levels.select("leaf", "template", "n", shared))
+    enough = groups.groupBy("leaf", "shared").agg(F.sum("n").alias("most")).where(F.col("most") >= min_documents)
+    return groups.join(enough.select("leaf", "shared"), ["leaf", "shared"])
 
 
 def _recurring(placed: DataFrame, *document: str, min_documents: int) -> DataFrame:
@@ -130,17 +138,34 @@ def _recurring(placed: DataFrame, *document: str, min_documents: int) -> DataFra
             .where(F.col("count") >= min_documents).select("leaf", "shared"))
 
 
-def _edit(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+def _recurring_lines(lines: DataFrame, docs: DataFrame, scratch: Scratch, min_documents: int) -> DataFrame:
+    """(template, n): the distinct lines to drop, and how many documents have them."""
+    groups = scratch.keep(_groups(lines, docs, scratch, min_documents))
+    placed = scratch.keep(lines.where(Sieve(groups.select("template")).column("template")).join(groups.drop("n"), ["leaf", "template"]))
+    found = scratch.keep(placed.join(_recurring(placed, "id", "mark", min_documents=min_documents), ["leaf", "shared"]))
+    sources = (found.groupBy("id", "mark", "template").agg(F.first("share").alias("share"), F.min("shared").alias("least"))
+               .groupBy("id", "mark").agg(F.sum("share").alias("share"), F.min("least").alias("least"), F.count("*").alias("n"))
+               .select("id", "mark", F.when(F.col("share") > F.when(F.col("n") > 1, COPIED).otherwise(COPIED_LINE), F.col("least")).otherwise(F.xxhash64("id", "mark")).alias("source")))
+    recurring = _recurring(found.join(sources, ["id", "mark"]), "source", min_documents=min_documents)
+    return groups.join(recurring, ["leaf", "shared"]).groupBy("template").agg(F.max("n").alias("n"))
+
+
+def _edit(batch: pa.RecordBatch, known: Broadcast) -> dict[str, pa.Array]:
+    """Drop lines that are in ``known``, a sorted array, or among what was found for their document."""
     lines = Lines.of(batch.column("text"))
     bounds = np.searchsorted(lines.row, np.arange(batch.num_rows + 1))
-    texts, dropped = batch.column("text").to_pylist(), np.zeros(batch.num_rows, np.int64)
-    for i, found in enumerate(batch.column("found").to_pylist()):
-        if found:
-            own = slice(bounds[i], bounds[i + 1])
-            gone = np.isin(lines.template[own], found) & (lines.size[own] >= MIN_WORDS)
-            marks = iter(gone.tolist())
-            texts[i] = "\n".join(x for x in texts[i].split("\n") if not (x.strip(" \t\v\f\r") and next(marks)))
-            dropped[i] = gone.sum()
+    at = np.minimum(np.searchsorted(known.value, lines.template), len(known.value) - 1)
+    gone = known.value[at] == lines.template if len(known.value) else np.zeros(len(at), bool)
+    found = batch.column("found")
+    for i in np.flatnonzero(found.is_valid().to_numpy(zero_copy_only=False)):
+        own = slice(bounds[i], bounds[i + 1])
+        gone[own] |= np.isin(lines.template[own], found[i].as_py())
+    gone &= lines.size >= MIN_WORDS
+    dropped = np.bincount(lines.row[gone], minlength=batch.num_rows)
+    texts = batch.column("text").to_pylist()
+    for i in np.flatnonzero(dropped):
+        marks = iter(gone[bounds[i] : bounds[i + 1]].tolist())
+        texts[i] = "\n".join(x for x in texts[i].split("\n") if not (x.strip(" \t\v\f\r") and next(marks)))
     return {"text": pa.array(texts, pa.string()), "n_lines": pa.array(np.diff(bounds)), "n_dropped": pa.array(dropped)}
 
 
@@ -153,15 +178,15 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) ->
     ``MIN_WORDS`` words stay.  Copies of a document count as one, also with
     small edits.  Null and empty texts stay as they are.
     """
-    scratch = Scratch(prepare(docs.sparkSession), "line-templates")
-    docs = keyed(docs)
-    lines = scratch.keep(_all_lines(docs))
-    groups = scratch.keep(_groups(lines, docs, scratch, min_documents))
-    placed = scratch.keep(lines.join(groups, ["leaf", "template"]))
-    found = scratch.keep(placed.join(_recurring(placed, "id", "mark", min_documents=min_documents), ["leaf", "shared"]))
-    sources = (found.groupBy("id", "mark", "template").agg(F.first("share").alias("share"), F.min("shared").alias("least"))
-               .groupBy("id", "mark").agg(F.sum("share").alias("share"), F.min("least").alias("least"), F.count("*").alias("n"))
-               .select("id", "mark", F.when(F.col("share") > F.when(F.col("n") > 1, COPIED).otherwise(COPIED_LINE), F.col("least")).otherwise(F.xxhash64("id", "mark")).alias("source")))
-    recurring = _recurring(found.join(sources, ["id", "mark"]), "source", min_documents=min_documents)
-    gone = scratch.keep(found.join(recurring, ["leaf", "shared"]).groupBy("id", "mark").agg(F.collect_set("template").alias("found")))
-    return rewrite(docs, gone, _edit, "text string, n_lines long, n_dropped long")
+    spark = prepare(docs.sparkSession)
+    kept, docs = Scratch(spark, "recurring-lines"), keyed(docs)
+    with released():
+        scratch = Scratch(spark, "line-templates")
+        lines = scratch.keep(_all_lines(docs))
+        gone = kept.keep(_recurring_lines(lines, docs, scratch, min_documents))
+        least = least_count(gone, "n", KNOWN_LINES)
+        known = spark.sparkContext.broadcast(np.sort(gone.where(F.col("n") >= least).select("template").toArrow()["template"].to_numpy()))
+        rest = lines.join(gone.where(F.col("n") < least), "template")
+        found = kept.keep(rest.groupBy("id", "mark").agg(F.collect_set("template").alias("found")))
+    on_release(known.destroy)
+    return rewrite(docs, found, partial(_edit, known=known), "text string, n_lines long, n_dropped long")

@@ -8,6 +8,17 @@ from pyspark.sql import functions as F
 MAX_HOT = 10_000  # keys looked up in a broadcast table
 
 
+def least_count(counts: DataFrame, n: str, rows: int) -> int:
+    """The smallest ``n`` from which on the rows of ``counts`` are no more than ``rows``."""
+    held, least = 0, 1
+    for row in counts.groupBy(n).count().orderBy(F.desc(n)).toLocalIterator():
+        held += row["count"]
+        if held > rows:
+            least = row[n] + 1
+            break
+    return least
+
+
 def having(rows: DataFrame, counts: DataFrame, *keys: str) -> DataFrame:
     """``rows`` whose keys are in ``counts``, a stored table of distinct keys with ``n``, how many rows have them.
 
