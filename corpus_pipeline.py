@@ -50,7 +50,8 @@ def near_duplicate_stage(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """
     scratch = Scratch(prepare(spark), "near-duplicate-stage")
     rows = scratch.keep(docs.select(F.monotonically_increasing_id().alias("doc_id"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")))
-    groups = scratch.keep(near_duplicates(rows.select("doc_id", "row.text")).where("n_shingles > 0").select("doc_id", "component_id"))
+    with released():
+        groups = scratch.keep(near_duplicates(rows.select("doc_id", "row.text")).where("n_shingles > 0").select("doc_id", "component_id"))
     ranked = groups.join(rows.select("doc_id", F.col("row.doc_id").alias("own")), "doc_id")
     first = F.min(F.struct(F.col("own").isNull(), "own", "doc_id"))["doc_id"]
     kept = ranked.groupBy("component_id").agg(F.count("*").alias("n"), first.alias("first"))

@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from tripworks.llm.components import components
 from tripworks.llm.sieve import Sieve
+from tripworks.llm.skew import least_count
 from tripworks.llm.storage import Scratch, prepare, released
 from tripworks.llm.words import Words, slices, utf8
 
@@ -47,13 +48,7 @@ Weights = tuple[np.ndarray, np.ndarray]  # frequent n-grams' hashes, sorted, and
 def _weights(counts: DataFrame, scratch: Scratch) -> Weights:
     """The most frequent n-grams of ``counts`` (gram, docs): as low a frequency as keeps them within ``FREQUENT_ROWS``."""
     counts = scratch.keep(counts.where("docs > 1"))
-    rows, least = 0, 2
-    for row in counts.groupBy("docs").count().orderBy(F.desc("docs")).toLocalIterator():
-        rows += row["count"]
-        if rows > FREQUENT_ROWS:
-            least = row["docs"] + 1
-            break
-    found = counts.where(F.col("docs") >= least).toArrow()
+    found = counts.where(F.col("docs") >= least_count(counts, "docs", FREQUENT_ROWS)).toArrow()
     grams = found["gram"].to_numpy().view(np.uint64)
     order = np.argsort(grams)
     return grams[order], found["docs"].to_numpy()[order]

@@ -8,12 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripworks.llm.storage import on_release
+from tripworks.llm.words import mix
 
 MAX_BITS = 1 << 27  # 16 MB, at any size of the input
 BITS_A_KEY = 32
 _BITS_A_ROW = 32_768  # of Spark's bitmap functions
 
 
+def _place(values: np.ndarray, bits: int) -> np.ndarray:
+    """Each key's bit.  Ids may differ in their high bits only, as those that Spark numbers rows with do, so all bits count."""
+    return (mix(values.astype(np.int64).view(np.uint64)) & np.uint64(bits - 1)).astype(np.int64)
+
+
 class Sieve:
     """Which keys may be in a set: every key that is passes, and few of those that aren't.
 
@@ -22,10 +28,11 @@ class Sieve:
     """
 
     def __init__(self, keys: DataFrame):
-        """``keys`` has one column of whole numbers, evenly spread in their low bits; a stored table is best, as it is read twice."""
+        """``keys`` has one column of whole numbers, none of them null; a stored table is best, as it is read twice."""
         wanted = max(BITS_A_KEY * keys.count(), _BITS_A_ROW)
         self.bits = min(1 << (wanted - 1).bit_length(), MAX_BITS)
-        at = F.col(keys.columns[0]).bitwiseAND(F.lit(self.bits - 1)) + 1
+        bits = self.bits
+        at = F.pandas_udf(lambda values: pd.Series(_place(values.to_numpy(), bits) + 1), "long")(F.col(keys.columns[0]))
         rows = (keys.select(at.alias("at")).groupBy(F.bitmap_bucket_number("at").alias("row"))
                 .agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits")).toArrow())
         bitmap = np.zeros((self.bits // _BITS_A_ROW, _BITS_A_ROW // 8), np.uint8)
@@ -36,12 +43,12 @@ class Sieve:
 
     def passes(self, values: np.ndarray) -> np.ndarray:
         """For use within tasks: whether each key may be in the set."""
-        at = values.astype(np.int64) & (self.bits - 1)
+        at = _place(values, self.bits)
         return (self.bitmap.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
 
     def column(self, key: str) -> Column:
         """A filter on column ``key``; null never passes."""
         def passes(values: pd.Series) -> pd.Series:
-            return pd.Series(self.passes(values.fillna(0).to_numpy())) & values.notna().to_numpy()
+            return pd.Series(self.passes(values.to_numpy()))
 
-        return F.pandas_udf(passes, "boolean")(F.col(key))
+        return F.pandas_udf(passes, "boolean")(F.coalesce(F.col(key), F.lit(0))) & F.col(key).isNotNull()

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tripworks.llm.edits import keyed, rewrite
 from tripworks.llm.sieve import Sieve
 from tripworks.llm.skew import having
-from tripworks.llm.storage import Scratch, prepare
+from tripworks.llm.storage import Scratch, prepare, released
 from tripworks.llm.words import SpanHashes, mix, slices, utf8
 
 ANCHOR_BYTES = 32
@@ -297,10 +297,11 @@ def remove_repeats(docs: DataFrame, length: int = 400, reported: int | None = No
     of ``reported`` bytes or more, which may be shorter than what is removed.
     Null reads as empty.  Equal rows count as copies of each other.
     """
-    scratch = Scratch(prepare(docs.sparkSession), "suffix-dedup")
-    docs = keyed(docs)
+    spark = prepare(docs.sparkSession)
+    kept, docs = Scratch(spark, "repeated-spans"), keyed(docs)
     lengths = tuple({length, min(reported or length, length)})
-    spans = scratch.keep(repeated_spans(docs.select("id", "mark", "text"), scratch, lengths, group_rows)
-                         .groupBy("id", "mark").agg(F.collect_set(F.struct("start", "end", "length")).alias("found")))
+    with released():
+        spans = kept.keep(repeated_spans(docs.select("id", "mark", "text"), Scratch(spark, "suffix-dedup"), lengths, group_rows)
+                          .groupBy("id", "mark").agg(F.collect_set(F.struct("start", "end", "length")).alias("found")))
     return rewrite(docs, spans, partial(_cut, length=length),
                    "n_bytes long, kept binary, text string, removed array<struct<start:long,end:long>>, n_repeated long")
